@@ -65,7 +65,12 @@ def oracle_names() -> list[str]:
 
 def oracle_sql(name: str) -> str:
     """The complete DuckDB query for report ``name``."""
-    body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    return with_shared_ctes((SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_shared_ctes(body: str) -> str:
+    """Prefix a query over the raw tables with the shared steps as CTEs."""
+    body = body.strip()
     shared = (SQL_DIR / "shared_ctes.sql").read_text().strip().format(utf8_text=utf8_text_sql())
     if body[:4].upper() == "WITH":
         return f"WITH {shared},\n{body[4:].lstrip()}"
