@@ -12,7 +12,9 @@ code generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Record layout: fields are separated by a tab and a record has three of them.
@@ -90,3 +92,29 @@ def registration_columns(text: Column | str, separator: str = FIELD_SEPARATOR,
         "field_2": F.when(valid, F.get(fields, 2)),
         "channel": F.when(valid, channel_of(code)),
     }
+
+
+def with_registration(df: DataFrame, text: Column, columns: Sequence[str],
+                      keep: Sequence[str] = (), separator: str = FIELD_SEPARATOR,
+                      expected_fields: int = FIELD_COUNT) -> DataFrame:
+    """``keep`` columns plus the requested :func:`registration_columns` of ``text``.
+
+    The line is split once into a column of its own and every derived column
+    reads that array.  Spark keeps the two projections apart because the
+    array is used several times, so the split, trim and UTF-8 repair run once
+    per row instead of once per derived column.
+    """
+    split = df.select(*keep, text.isNull().alias("_null"), record_fields(text, separator).alias("_fields"))
+    fields = F.col("_fields")
+    valid = F.coalesce(F.size(fields) == expected_fields, F.lit(False))
+    code = F.when(valid, F.get(fields, 1))
+    derived = {
+        "valid": valid,
+        "field_count": F.when(~F.col("_null"), F.size(fields).cast("int")),
+        "null_value": F.col("_null"),
+        "field_0": F.when(valid, F.get(fields, 0)),
+        "code": code,
+        "field_2": F.when(valid, F.get(fields, 2)),
+        "channel": F.when(valid, channel_of(F.get(fields, 1))),
+    }
+    return split.select(*keep, *[derived[c].alias(c) for c in columns])

@@ -162,17 +162,26 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
 
     Each map task keeps its own top rows (``TakeOrderedAndProject``), so no
     full sort of the ids happens.  Empty ids are not ranked but count in the
-    total.
+    total.  The total is one extra row unioned to the top rows, so both come
+    from the same per-id aggregate in one plan (its exchange is reused), and
+    the final window sees ``n + 1`` rows.
     """
     per_id = regs.groupBy(F.col(id_col).alias("registrant")).agg(
         F.count(F.lit(1)).alias("registrations"))
-    total = per_id.agg(F.sum("registrations").alias("all_records"))
-    ranked = (per_id.where(F.col("registrant") != "")
-              .orderBy(F.col("registrations").desc(), F.col("registrant").asc())
-              .limit(n))
-    rank = F.row_number().over(Window.orderBy(F.col("registrations").desc(), F.col("registrant").asc()))
-    return ranked.select(rank.cast("int").alias("rank"), "registrant", "registrations",
-                         (F.col("registrations") / total.scalar()).alias("share"))
+    top = (per_id.where(F.col("registrant") != "")
+           .orderBy(F.col("registrations").desc(), F.col("registrant").asc())
+           .limit(n).withColumn("_total", F.lit(False)))
+    total = per_id.agg(F.sum("registrations").alias("registrations")).select(
+        F.lit(None).cast("string").alias("registrant"), "registrations", F.lit(True).alias("_total"))
+    both = top.unionByName(total)
+    every = Window.partitionBy()
+    order = Window.partitionBy("_total").orderBy(F.col("registrations").desc(), F.col("registrant").asc())
+    out = both.select(
+        "registrant", "registrations", "_total",
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.max(F.when(F.col("_total"), F.col("registrations"))).over(every).alias("_all"))
+    return out.where(~F.col("_total")).select(
+        "rank", "registrant", "registrations", (F.col("registrations") / F.col("_all")).alias("share"))
 
 
 def code_profile(regs: DataFrame) -> DataFrame:

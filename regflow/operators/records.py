@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.functions.records import decode_utf8, registration_columns
+from regflow.functions.records import decode_utf8, with_registration
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
 REGISTRATION_COLUMNS = ("field_0", "code", "field_2", "channel")
@@ -28,12 +28,13 @@ def parsed_messages(messages: DataFrame, columns: Sequence[str] = (),
     ``text``, ``field_0``, ``code``, ``field_2`` and ``channel``; ``keep``
     names raw message columns to carry along (for example ``timestamp``).
     """
-    text = decode_utf8("value")
-    derived: dict[str, Column] = {"text": text, "null_value": F.col("value").isNull()}
-    derived.update(registration_columns(text))
-    out = [F.col(c) for c in [*MESSAGE_KEY, *keep]]
-    out += [derived[c].alias(c) for c in columns]
-    return distinct_messages(messages.select(*out))
+    if "text" in columns:
+        text_only = [c for c in columns if c != "text"]
+        if text_only:
+            raise ValueError("text cannot be combined with parse columns")
+        return distinct_messages(messages.select(*MESSAGE_KEY, *keep, decode_utf8("value").alias("text")))
+    parsed = with_registration(messages, decode_utf8("value"), columns, keep=[*MESSAGE_KEY, *keep])
+    return distinct_messages(parsed)
 
 
 def registrations(messages: DataFrame, columns: Sequence[str] = REGISTRATION_COLUMNS,
@@ -42,12 +43,9 @@ def registrations(messages: DataFrame, columns: Sequence[str] = REGISTRATION_COL
 
     Invalid messages are filtered out before the duplicate-removing shuffle.
     """
-    text = decode_utf8("value")
-    derived = registration_columns(text)
-    out = [F.col(c) for c in [*MESSAGE_KEY, *keep]]
-    out += [derived[c].alias(c) for c in columns]
-    valid = messages.where(derived["valid"])
-    return distinct_messages(valid.select(*out))
+    parsed = with_registration(messages, decode_utf8("value"), ["valid", *columns],
+                               keep=[*MESSAGE_KEY, *keep])
+    return distinct_messages(parsed.where(F.col("valid")).drop("valid"))
 
 
 def value_decode(messages: DataFrame) -> DataFrame:
@@ -79,13 +77,13 @@ def malformed_quarantine(messages: DataFrame) -> DataFrame:
     number of fields after trailing tabs are removed (null for null values);
     ``value`` is the raw bytes.  Quarantined plus valid rows are all messages.
     """
-    text = decode_utf8("value")
-    derived = registration_columns(text)
-    bad = messages.where(~derived["valid"])
+    parsed = with_registration(messages, decode_utf8("value"), ["valid", "field_count", "null_value"],
+                               keep=[*MESSAGE_KEY, "value"])
+    bad = parsed.where(~F.col("valid"))
     out = bad.select(
         *MESSAGE_KEY,
-        F.when(F.col("value").isNull(), "null_value").otherwise("field_count").alias("reason"),
-        derived["field_count"].alias("field_count"),
+        F.when(F.col("null_value"), "null_value").otherwise("field_count").alias("reason"),
+        "field_count",
         "value",
     )
     return distinct_messages(out)

@@ -28,9 +28,10 @@ def _messages(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
     return only_topics(read_table(spark, base_dir, "topic_records"), topics)
 
 
-def _registrations(spark: SparkSession, base_dir: str, columns, topics=(REGISTRATION_TOPIC,)) -> DataFrame:
+def _registrations(spark: SparkSession, base_dir: str, columns, topics=(REGISTRATION_TOPIC,),
+                   keep=("timestamp",)) -> DataFrame:
     msgs = _messages(spark, base_dir, list(topics) if topics else None)
-    return records.registrations(msgs, columns, keep=["timestamp"])
+    return records.registrations(msgs, columns, keep=list(keep))
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,13 +111,13 @@ def approx_distinct_registrants(spark: SparkSession, base_dir: str) -> DataFrame
 
 def top_registrants(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 registrant ids with most valid registrations on both topics."""
-    regs = _registrations(spark, base_dir, ["field_0"], topics=ALL_TOPICS)
+    regs = _registrations(spark, base_dir, ["field_0"], topics=ALL_TOPICS, keep=())
     return counts.top_ids(regs, 20)
 
 
 def code_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registrations per raw application code with its channel."""
-    return counts.code_profile(_registrations(spark, base_dir, ["code"]))
+    return counts.code_profile(_registrations(spark, base_dir, ["code"], keep=()))
 
 
 def peak_window_per_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,11 +61,19 @@ def read_archive_stream(spark: SparkSession, path: str, topics: Iterable[str] |
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Rows sharing the key are full copies, so any one of them stands for the
-    message.  Project to the needed columns first: the shuffle then carries
-    only those.
+    Rows sharing the key are full copies, so every column derived from them
+    is equal too and a plain ``distinct`` over the projected columns keeps one
+    row per message.  That plans as a hash aggregate with the columns as keys
+    (no sort), where ``dropDuplicates`` on the key would need ``first()`` over
+    strings and fall back to a sort-based aggregate.
+
+    Copies are rare, so a map-side partial aggregate would only rebuild every
+    input split as a hash table without shrinking the shuffle.  Hash
+    partitioning by the key first satisfies the aggregate's distribution, so
+    the whole duplicate removal runs after the one exchange, in parallel.
+    Project to the needed columns first: the shuffle then carries only those.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.repartition(*MESSAGE_KEY).distinct()
 
 
 def kafka_options(bootstrap_servers: str, extra: dict[str, str] | None = None) -> dict[str, str]:

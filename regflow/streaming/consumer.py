@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.functions.records import decode_utf8, registration_columns
+from regflow.functions.records import decode_utf8, with_registration
 from regflow.sources.storage import BatchTable, VersionedTable
 from regflow.sources.topics import MESSAGE_KEY
 
@@ -47,8 +47,7 @@ STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint
 
 def labelled(messages: DataFrame) -> DataFrame:
     """Message coordinates, timestamp and channel (null when the record is invalid)."""
-    rc = registration_columns(decode_utf8("value"))
-    return messages.select(*MESSAGE_KEY, "timestamp", rc["channel"].alias("channel"))
+    return with_registration(messages, decode_utf8("value"), ["channel"], keep=[*MESSAGE_KEY, "timestamp"])
 
 
 def without_redeliveries(stream: DataFrame, dedup_delay: str = DEDUP_DELAY,
