@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions.timebins import bin_end, bin_start
 from regflow.operators.ordered import chunked_running_sum
+from regflow.session import materialize
 
 DEFAULT_BATCH_SECONDS = 3
 DEFAULT_WINDOW_SECONDS = 60
@@ -120,6 +121,9 @@ def running_totals(regs: DataFrame, batch_seconds: float = DEFAULT_BATCH_SECONDS
         raise ValueError("chunk_seconds must be a multiple of batch_seconds")
     counts = (regs.groupBy(F.unix_micros(bin_end(time_col, batch_seconds)).alias("end_us"), key)
               .agg(F.count(F.lit(1)).alias("n")))
+    # One row per batch and key (bounded by the time span, not the volume);
+    # the grid, the join and the chunk sums all read it, so it is computed once.
+    counts = materialize(counts)
     span = counts.groupBy(key).agg(F.min("end_us").alias("first_us"), F.max("end_us").alias("last_us"))
     # One row per key: the set of keys is small (three channels), so one
     # window over all of them is cheap.
@@ -168,6 +172,9 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
     """
     per_id = regs.groupBy(F.col(id_col).alias("registrant")).agg(
         F.count(F.lit(1)).alias("registrations"))
+    # Both the top rows and the total read the per-id counts (far smaller than
+    # the records); materializing them keeps the records from being parsed twice.
+    per_id = materialize(per_id)
     top = (per_id.where(F.col("registrant") != "")
            .orderBy(F.col("registrations").desc(), F.col("registrant").asc())
            .limit(n).withColumn("_total", F.lit(False)))

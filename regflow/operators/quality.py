@@ -38,17 +38,18 @@ def late_records(messages: DataFrame) -> DataFrame:
 def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
     """Values sent to one partition at two or more distinct offsets.
 
-    Messages are hash-partitioned once by ``(topic, partition, value)``; both
-    the removal of repeated rows and the per-value aggregation then run inside
-    that partitioning without another shuffle of the values.
+    Repeated rows are removed first by a hash exchange on the message key,
+    which spreads evenly whatever the values.  The per-value aggregate is then
+    algebraic (count, min, max) and combines map-side, so a value repeated
+    very often (a stuck producer) reaches its reducer as one partial row per
+    task instead of landing in a single task.
     """
-    msgs = messages.where(F.col("value").isNotNull()).select(*MESSAGE_KEY, "timestamp", "value")
-    msgs = msgs.repartition(*PARTITION_KEY, "value")
-    per_offset = msgs.groupBy(*PARTITION_KEY, "value", "offset").agg(F.min("timestamp").alias("ts"))
-    per_value = per_offset.groupBy(*PARTITION_KEY, "value").agg(
+    msgs = distinct_messages(messages.where(F.col("value").isNotNull())
+                             .select(*MESSAGE_KEY, "timestamp", "value"))
+    per_value = msgs.groupBy(*PARTITION_KEY, "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-        micros_between(F.min("ts"), F.max("ts")).alias("span_us"))
+        micros_between(F.min("timestamp"), F.max("timestamp")).alias("span_us"))
     return per_value.where(F.col("copies") >= 2)
 
 
@@ -68,20 +69,27 @@ def log_line_validation(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Per log file: lines, valid and invalid lines, empty lines, repeated lines.
 
     A line is repeated when its exact text occurs earlier in the same file or
-    anywhere in a file whose name sorts lower.  Each text's first occurrence
-    is found with one aggregation by text, so ``repeated = lines - first
-    occurrences in the file``.
+    anywhere in a file whose name sorts lower.  Every text has exactly one
+    first occurrence, in the lowest-sorting file holding it, so ``repeated =
+    lines - texts first seen in the file``.  Files are numbered in name order
+    (one row per file), and the first file of each text is a ``min`` over that
+    number: a hash aggregate that combines map-side, also for a text repeated
+    very often such as the empty line.
     """
-    checked = lines.select("log_file", "line_no", F.col(line_col).alias("line"),
-                           (field_count(F.col(line_col)) == FIELD_COUNT).alias("valid"))
+    files = lines.select("log_file").distinct()
+    # One row per file: far fewer than lines.
+    files = files.select("log_file", F.row_number().over(Window.orderBy("log_file")).alias("file_no"))
+    checked = lines.join(files, "log_file").select(
+        "log_file", "file_no", F.col(line_col).alias("line"),
+        (field_count(F.col(line_col)) == FIELD_COUNT).alias("valid"))
     per_file = checked.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("valid"), True)).alias("valid_lines"),
         F.count(F.when(~F.col("valid"), True)).alias("invalid_lines"),
         F.count(F.when(F.col("line") == "", True)).alias("empty_lines"))
-    firsts = (checked.groupBy("line").agg(F.min(F.struct("log_file", "line_no")).alias("first"))
-              .groupBy(F.col("first.log_file").alias("log_file"))
-              .agg(F.count(F.lit(1)).alias("first_seen")))
+    firsts = (checked.groupBy("line").agg(F.min("file_no").alias("file_no"))
+              .groupBy("file_no").agg(F.count(F.lit(1)).alias("first_seen")))
+    firsts = firsts.join(files, "file_no").select("log_file", "first_seen")
     out = per_file.join(firsts, "log_file", "left").fillna(0, ["first_seen"])
     return out.select("log_file", "lines", "valid_lines", "invalid_lines", "empty_lines",
                       (F.col("lines") - F.col("first_seen")).alias("repeated_lines"))

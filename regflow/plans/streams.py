@@ -76,11 +76,20 @@ def offset_commit_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.offsets.read(spark)
 
 
-def group_topics(spark: SparkSession, base_dir: str, groupid: str) -> list[str]:
-    """Subscribed topics of one group (a small settings table)."""
+def group_settings(spark: SparkSession, base_dir: str, groupid: str) -> dict:
+    """One group's row of the settings table (five rows; read on the driver)."""
     rows = (read_table(spark, base_dir, "group_subscriptions")
-            .where(F.col("groupid") == F.lit(groupid)).select("topics").collect())
-    return sorted({t for r in rows for t in (r.topics or [])})
+            .where(F.col("groupid") == F.lit(groupid)).collect())
+    if not rows:
+        raise ValueError(f"unknown consumer group {groupid!r}")
+    r = rows[0]
+    return {"topics": sorted(set(r.topics or [])), "starting_offsets": r.starting_offsets,
+            "max_rate_per_partition": r.max_rate_per_partition, "batch_seconds": r.batch_seconds}
+
+
+def group_topics(spark: SparkSession, base_dir: str, groupid: str) -> list[str]:
+    """Subscribed topics of one group."""
+    return group_settings(spark, base_dir, groupid)["topics"]
 
 
 def start_offsets(spark: SparkSession, base_dir: str, groupid: str, work_dir: str) -> DataFrame:
@@ -155,3 +164,30 @@ def topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     write_file_topic(topic_messages(read_table(spark, base_dir, "register_lines")), topic_dir)
     return spark.read.parquet(topic_dir).select("topic", "key", "value")
 
+
+
+def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_servers: str,
+                                  groupid: str, work_dir: str) -> None:
+    """Run the group's live consumer on Kafka with its stored settings.
+
+    The resume plan becomes Kafka's ``startingOffsets`` (one entry per
+    partition, so the plan is small enough to pass through the driver); the
+    group's rate cap becomes ``maxOffsetsPerTrigger`` and its batch interval
+    the totals trigger.  Only the first start uses the plan: afterwards the
+    checkpoint decides where reading continues.
+    """
+    from regflow.sources.topics import max_offsets_per_trigger, read_kafka, starting_offsets_json
+
+    settings = group_settings(spark, base_dir, groupid)
+    plan = start_offsets(spark, base_dir, groupid, work_dir)
+    rows = [(r.topic, r.partition, r.start_offset) for r in plan.select("topic", "partition", "start_offset")
+            .collect()]
+    rate = settings["max_rate_per_partition"]
+    cap = max_offsets_per_trigger(rate, settings["batch_seconds"], len(rows)) if rate and rows else None
+    stream = read_kafka(spark, bootstrap_servers, settings["topics"],
+                        starting_offsets=starting_offsets_json(rows) if rows else "earliest",
+                        max_offsets_per_trigger=cap)
+    store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
+    run_consumer(stream, ConsumerOutputs(work_dir), groupid, initial_store=store,
+                 totals_trigger=f"{int(settings['batch_seconds'])} seconds",
+                 windows_trigger=f"{2 * int(settings['batch_seconds'])} seconds")

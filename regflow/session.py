@@ -56,3 +56,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`checkpoint_root` for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    For small intermediates that several branches of one plan read: without
+    it each branch would recompute the scan and parse below.  The lineage is
+    cut, so a lost executor recomputes nothing behind the checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

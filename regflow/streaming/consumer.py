@@ -222,7 +222,8 @@ def resume_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
 def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | None,
                  initial_store: DataFrame | None = None, available_now: bool = False,
                  dedup_delay: str = DEDUP_DELAY, totals: bool = True, windows: bool = True,
-                 event_watermark: str | None = None, preview_rows: int = 0) -> None:
+                 event_watermark: str | None = None, preview_rows: int = 0,
+                 totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER) -> None:
     """Run the consumer on a streaming source of messages.
 
     ``available_now`` processes what is available and returns (backfills,
@@ -235,8 +236,8 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
             initial_store = spark.createDataFrame([], STORE_SCHEMA)
         seed_offset_store(outputs.offsets, initial_store)
     stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark)
-    trig_totals = {"availableNow": True} if available_now else None
-    trig_windows = {"availableNow": True} if available_now else None
+    trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
+    trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
     queries = []
     if totals:
         queries.append(start_totals_and_offsets(stream, outputs, groupid, trig_totals))
