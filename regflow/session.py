@@ -20,13 +20,41 @@ DEFAULT_CONF = {
 }
 
 
+# Additional settings for large clusters reading tens of terabytes:
+# - start with many shuffle partitions and let adaptive execution coalesce
+#   them to ~256 MB each, so a skewed or large stage never has too few tasks;
+# - read Parquet in 256 MB splits;
+# - broadcast a join side only when its measured size is under 64 MB
+#   (otherwise sort-merge join, with adaptive skew splitting);
+# - keep streaming state in RocksDB with changelog checkpoints, so window and
+#   dedup state may exceed executor memory and checkpoints stay incremental;
+# - re-launch slow tasks speculatively.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.speculation": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "regflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`.  Streaming state settings take
+    effect for queries started without a checkpoint.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

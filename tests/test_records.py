@@ -59,6 +59,7 @@ def test_null_value_is_rejected(spark):
 
 
 def test_utf8_repair_matches_python(spark):
+    # Made-up byte strings built to be mostly ill-formed UTF-8.
     random.seed(7)
     pool = [b"\xe2", b"\x82", b"\xac", b"\xf0", b"\x9f", b"\x98", b"\x80", b"\xed", b"\xa0",
             b"\xc0", b"\xc2", b"\xff", b"\xe0", b"\xf4", b"\x90", b"a", b"\t", "用".encode(), b"\x00"]
@@ -78,6 +79,7 @@ def test_quarantine_and_valid_records_partition_the_messages(spark):
     import datetime as dt
 
     ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up message values, one with an invalid byte.
     values = [b"u\t1\tt", b"u\t1", None, b"u\t2\tt\t", b"\xff\t2\tt", b"", b"a\tb\tc\td"]
     rows = [("t", 0, i, ts, None, bytearray(v) if v is not None else None) for i, v in enumerate(values)]
     rows.append(rows[0])  # a full copy of a message counts once
