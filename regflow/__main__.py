@@ -20,6 +20,7 @@ REPORT_NAMES = (
     "batch_counts",
     "channel_labels",
     "code_profile",
+    "commit_lag",
     "commit_progress",
     "consumer_lag",
     "daily_channel_counts",

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.operators.ordered import chunked_previous, chunked_rank
+from regflow.operators.ordered import chunked_previous, chunked_prior_max, chunked_rank
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
 STORE_KEY = ["groupid", "topic", "partition"]
@@ -149,7 +149,7 @@ def resume_plan(subscriptions: DataFrame, store: DataFrame, messages: DataFrame)
     ``next`` (latest), with source ``out_of_range`` when a stored row exists
     but is unusable and ``none`` when there is no row.
     """
-    subs = subscriptions.select("groupid", F.explode("topics").alias("topic"), "starting_offsets")
+    subs = subscriptions.select("groupid", F.explode(F.array_distinct("topics")).alias("topic"), "starting_offsets")
     bounds = partition_bounds(messages)
     plan = subs.join(bounds, "topic")
     stored = store.select(*STORE_KEY, F.col("until_offset").alias("stored_offset"),
@@ -181,3 +181,33 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
     kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(starts, PARTITION_KEY)
     kept = kept.where(F.col("offset") >= F.col("start_offset"))
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"))
+
+
+def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """For every offset write: messages that had arrived by its time but were unread.
+
+    ``log_end`` is one past the highest offset among the partition's messages
+    with a timestamp at or before ``committed_at`` (null when none had
+    arrived); ``lag = log_end - until_offset``, negative when the write points
+    past what had arrived.
+
+    This is an as-of join done as one ordered pass: messages and writes of a
+    partition are put on one time line (a message sorts before a write at
+    the same instant) and each write takes the running maximum offset of the
+    messages before it.  The running maximum is computed per hour of the time
+    line plus a per-hour summary, so a busy partition never sits in one task
+    and no write is paired with more than the rows before it.
+    """
+    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
+    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"))
+    msg_events = msgs.select(*PARTITION_KEY, (F.unix_micros("timestamp") * 2).alias("pos"),
+                             F.col("offset").alias("arrived"))
+    write_events = writes.select(*PARTITION_KEY, (F.unix_micros("committed_at") * 2 + 1).alias("pos"),
+                                 "commit_id", "groupid", "until_offset", "committed_at")
+    events = msg_events.unionByName(write_events, allowMissingColumns=True)
+    ahead = chunked_prior_max(events, PARTITION_KEY, "pos", "arrived", out="arrived_max",
+                              width=2 * int(chunk_seconds) * 1_000_000)
+    done = ahead.where(F.col("commit_id").isNotNull())
+    log_end = F.col("arrived_max") + 1
+    return done.select("commit_id", "groupid", *PARTITION_KEY, "until_offset", "committed_at",
+                       log_end.alias("log_end"), (log_end - F.col("until_offset")).alias("lag"))

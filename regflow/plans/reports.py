@@ -206,6 +206,11 @@ def commit_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return offsets.commit_progress(read_table(spark, base_dir, "offset_commits"))
 
 
+def commit_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far behind the arrived messages each offset write was, at its own time."""
+    return offsets.commit_lag(read_table(spark, base_dir, "offset_commits"), _messages(spark, base_dir))
+
+
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages left to read and a validity status per stored position."""
     return offsets.consumer_lag(_store(spark, base_dir), _messages(spark, base_dir))
