@@ -25,6 +25,7 @@ REPORT_NAMES = (
     "consumer_lag",
     "daily_channel_counts",
     "distinct_registrants",
+    "hourly_hot_keys",
     "late_records",
     "log_line_validation",
     "malformed_quarantine",

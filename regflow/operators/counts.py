@@ -191,6 +191,37 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
         "rank", "registrant", "registrations", (F.col("registrations") / F.col("_all")).alias("share"))
 
 
+def _top_per_group(counted: DataFrame, group: str, item: str, prefix: str) -> DataFrame:
+    """Per ``group``: the item with most records (smallest item on ties) and its count.
+
+    ``min_by`` over ``(-count, item)`` is an ordinary aggregate, so it combines
+    map-side instead of ranking all items of a group in one task.
+    """
+    best = F.min_by(F.col(item), F.struct((-F.col("n")).alias("neg"), F.col(item).alias("v")))
+    return counted.where(F.col(item) != "").groupBy(group).agg(
+        best.alias(prefix), F.max("n").alias(f"{prefix}_records"))
+
+
+def hourly_hot_keys(regs: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Per UTC hour: records, the busiest registrant and code, and their shares.
+
+    Shows where one key holds a large share of an hour's records: the keys a
+    two-stage (salted) count or a skew-aware join should spread.  Empty ids
+    and codes are not candidates but count in the hour's total.
+    """
+    hour = F.date_trunc("hour", time_col).alias("hour")
+    per_reg = regs.groupBy(hour, "field_0").agg(F.count(F.lit(1)).alias("n"))
+    per_code = regs.groupBy(hour, "code").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_code.groupBy("hour").agg(F.sum("n").cast("long").alias("registrations"))
+    top_reg = _top_per_group(per_reg, "hour", "field_0", "top_registrant")
+    top_code = _top_per_group(per_code, "hour", "code", "top_code")
+    out = totals.join(top_reg, "hour", "left").join(top_code, "hour", "left")
+    return out.select(
+        "hour", "registrations", "top_registrant",
+        (F.col("top_registrant_records") / F.col("registrations")).alias("top_registrant_share"),
+        "top_code", (F.col("top_code_records") / F.col("registrations")).alias("top_code_share"))
+
+
 def code_profile(regs: DataFrame) -> DataFrame:
     """Records per raw application code, its channel and its length in code points."""
     from regflow.functions.records import channel_of

@@ -120,6 +120,11 @@ def code_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.code_profile(_registrations(spark, base_dir, ["code"], keep=()))
 
 
+def hourly_hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour, the busiest registrant and code of the registration topic and their shares."""
+    return counts.hourly_hot_keys(_registrations(spark, base_dir, ["field_0", "code"]))
+
+
 def peak_window_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Busiest sliding 60-second window per UTC day and channel."""
     return counts.peak_windows_per_day(sliding_counts(spark, base_dir))
