@@ -204,6 +204,21 @@ def print_preview(batch: DataFrame, batch_id: int, rows: int, outputs: ConsumerO
         outputs.preview.write(spark.createDataFrame(shown, batch.schema), batch_id)
 
 
+def start_console(stream: DataFrame, checkpoint: str, rows: int = 10,
+                  trigger: str = WINDOWS_TRIGGER):
+    """Print the sliding window counts of each micro-batch on the console.
+
+    Spark's console sink prints at most ``rows`` rows per batch (only those
+    reach the driver), in no particular order; it is for a person watching a
+    live stream.  :func:`print_preview` does the same and also keeps the rows.
+    """
+    counts = window_counts(without_redeliveries(labelled(stream)))
+    return (counts.writeStream.format("console").outputMode("update")
+            .option("numRows", int(rows)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger).start())
+
+
 def resume_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep messages at or after their partition's start offset.
 

@@ -106,3 +106,18 @@ def test_preview_prints_rows_of_the_batch(spark, capsys):
     full = {tuple(r) for r in out.final_windows(spark).collect()}
     assert {tuple(r) for r in shown} <= full
     assert "Batch: 0" in capsys.readouterr().out
+
+
+def test_console_sink_runs_batches(spark):
+    from regflow.streaming.consumer import start_console
+
+    folder = tempfile.mkdtemp()
+    _land(spark, folder, BATCHES[:1])
+    q = start_console(read_archive_stream(spark, folder), tempfile.mkdtemp(), rows=10, trigger="1 second")
+    try:
+        q.processAllAvailable()
+        seen = sum(p["numInputRows"] for p in q.recentProgress)
+    finally:
+        q.stop()
+    # The console sink prints from the JVM; its output is not captured here.
+    assert seen == 3
