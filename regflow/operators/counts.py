@@ -166,28 +166,26 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
 
     Each map task keeps its own top rows (``TakeOrderedAndProject``), so no
     full sort of the ids happens.  Empty ids are not ranked but count in the
-    total.  The total is one extra row unioned to the top rows, so both come
-    from the same per-id aggregate in one plan (its exchange is reused), and
-    the final window sees ``n + 1`` rows.
+    total: they sort last among the top ``n + 1`` rows and are dropped after
+    the limit.  The total is one extra row unioned to the top rows.  Both
+    branches read the same unfiltered per-id aggregate, so Spark plans its
+    exchange once and reuses it, and the archive is parsed once.
     """
     per_id = regs.groupBy(F.col(id_col).alias("registrant")).agg(
         F.count(F.lit(1)).alias("registrations"))
-    # Both the top rows and the total read the per-id counts (far smaller than
-    # the records); materializing them keeps the records from being parsed twice.
-    per_id = materialize(per_id)
-    top = (per_id.where(F.col("registrant") != "")
-           .orderBy(F.col("registrations").desc(), F.col("registrant").asc())
-           .limit(n).withColumn("_total", F.lit(False)))
+    order = [(F.col("registrant") == "").asc(), F.col("registrations").desc(), F.col("registrant").asc()]
+    top = per_id.orderBy(*order).limit(n + 1).withColumn("_total", F.lit(False))
     total = per_id.agg(F.sum("registrations").alias("registrations")).select(
         F.lit(None).cast("string").alias("registrant"), "registrations", F.lit(True).alias("_total"))
     both = top.unionByName(total)
     every = Window.partitionBy()
-    order = Window.partitionBy("_total").orderBy(F.col("registrations").desc(), F.col("registrant").asc())
+    ranked = Window.partitionBy("_total").orderBy(*order)
     out = both.select(
         "registrant", "registrations", "_total",
-        F.row_number().over(order).cast("int").alias("rank"),
+        F.row_number().over(ranked).cast("int").alias("rank"),
         F.max(F.when(F.col("_total"), F.col("registrations"))).over(every).alias("_all"))
-    return out.where(~F.col("_total")).select(
+    keep = ~F.col("_total") & (F.col("registrant") != "") & (F.col("rank") <= n)
+    return out.where(keep).select(
         "rank", "registrant", "registrations", (F.col("registrations") / F.col("_all")).alias("share"))
 
 
