@@ -108,17 +108,17 @@ def run_group_consumer(spark: SparkSession, base_dir: str, groupid: str, work_di
     """Consume the group's topics from where its resume plan starts them.
 
     The plan is joined into the stream; it has one row per subscribed
-    partition and is broadcast only below :data:`MAX_BROADCAST_PLAN_ROWS`.
+    partition and is broadcast only below :data:`MAX_BROADCAST_PLAN_ROWS`
+    rows, beyond which the join shuffles.
     """
     out = ConsumerOutputs(work_dir)
     topics = group_topics(spark, base_dir, groupid)
     if not topics:
         raise ValueError(f"group {groupid!r} subscribes to no topic")
     plan = start_offsets(spark, base_dir, groupid, work_dir)
-    if plan.count() > MAX_BROADCAST_PLAN_ROWS:
-        raise ValueError("resume plan too large to broadcast; start from Kafka startingOffsets instead")
+    small = plan.count() <= MAX_BROADCAST_PLAN_ROWS
     stream = messages if messages is not None else archive_stream(spark, base_dir, topics)
-    stream = resume_from(stream.where(F.col("topic").isin(topics)), plan)
+    stream = resume_from(stream.where(F.col("topic").isin(topics)), plan, broadcast=small)
     store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
     run_consumer(stream, out, groupid, initial_store=store, available_now=True)
     return out

@@ -219,17 +219,17 @@ def start_console(stream: DataFrame, checkpoint: str, rows: int = 10,
             .trigger(processingTime=trigger).start())
 
 
-def resume_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
+def resume_from(messages: DataFrame, starts: DataFrame, broadcast: bool = True) -> DataFrame:
     """Keep messages at or after their partition's start offset.
 
     ``starts`` has one row per ``(topic, partition)`` with ``start_offset``;
     partitions without a row are read from their first message.  The join
-    with the static table runs in every micro-batch; it is broadcast because
-    its size is bounded by the partition count, which
-    :func:`regflow.operators.offsets.resume_plan` callers check.
+    with the static table runs in every micro-batch.  Pass ``broadcast=True``
+    only when the caller has checked that ``starts`` is small (it has one row
+    per partition); otherwise it is a shuffle join.
     """
     s = starts.select("topic", "partition", "start_offset")
-    joined = messages.join(F.broadcast(s), ["topic", "partition"], "left")
+    joined = messages.join(F.broadcast(s) if broadcast else s, ["topic", "partition"], "left")
     return joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop(
         "start_offset")
 
