@@ -53,6 +53,7 @@ REPORT_NAMES = (
     "value_decode",
 )
 JOB_NAMES = (
+    "approx_distinct_registrants_stream",
     "console_preview",
     "offset_commit_per_batch",
     "register_log_publish",

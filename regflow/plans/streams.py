@@ -22,7 +22,7 @@ from regflow.session import new_work_dir
 from regflow.sources.storage import path_exists
 from regflow.sources.tables import read_table
 from regflow.sources.topics import read_archive_stream, write_file_topic
-from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer
+from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
 
 # Resume plans larger than this are not broadcast into the stream join.
 MAX_BROADCAST_PLAN_ROWS = 1_000_000
@@ -58,6 +58,13 @@ def sliding_counts_watermarked(spark: SparkSession, base_dir: str,
     return out.final_windows(spark)
 
 
+def approx_distinct_registrants_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final streaming estimates of distinct registrants per sliding window and channel."""
+    out = ConsumerOutputs(new_work_dir(spark, "distinct-estimates"))
+    run_distinct_estimates(archive_stream(spark, base_dir, [REGISTRATION_TOPIC]), out, available_now=True)
+    return out.final_estimates(spark)
+
+
 def console_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows printed (at most 10) for the last micro-batch of the window stream."""
     out = ConsumerOutputs(new_work_dir(spark, "console-preview"))

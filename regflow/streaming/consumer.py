@@ -45,9 +45,9 @@ WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, channel string,
 STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint"
 
 
-def labelled(messages: DataFrame) -> DataFrame:
-    """Message coordinates, timestamp and channel (null when the record is invalid)."""
-    return with_registration(messages, decode_utf8("value"), ["channel"], keep=[*MESSAGE_KEY, "timestamp"])
+def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
+    """Message coordinates, timestamp and parse columns (null when the record is invalid)."""
+    return with_registration(messages, decode_utf8("value"), list(columns), keep=[*MESSAGE_KEY, "timestamp"])
 
 
 def without_redeliveries(stream: DataFrame, dedup_delay: str = DEDUP_DELAY,
@@ -81,6 +81,42 @@ def window_counts(stream: DataFrame, window_seconds: int = 60, slide_seconds: in
                           "channel", "registrations")
 
 
+def window_distinct_estimates(stream: DataFrame, window_seconds: int = 60, slide_seconds: int = 6,
+                              lg_config_k: int = 14) -> DataFrame:
+    """Streaming estimate of distinct non-empty registrants per sliding window and channel.
+
+    ``stream`` is labelled with ``channel`` and ``field_0`` and watermarked on
+    ``timestamp`` (see :func:`without_redeliveries`), so only windows the
+    watermark has not passed keep state.  The state is a HyperLogLog sketch
+    that stays a sparse list (a few bytes per distinct id) until a window
+    holds many ids, and never exceeds about 16 KB at ``lg_config_k=14``
+    (about 1% relative error).
+    """
+    valid = stream.where(F.col("channel").isNotNull())
+    w = F.window("timestamp", f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
+    ident = F.col("field_0")
+    est = valid.groupBy(w.alias("w"), "channel").agg(
+        F.hll_sketch_agg(F.when(ident != "", ident), lg_config_k).alias("sketch"))
+    return est.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "channel", F.hll_sketch_estimate("sketch").cast("double").alias("registrants_estimate"))
+
+
+def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", lateness: str = "10 minutes",
+                           available_now: bool = False, trigger: str = WINDOWS_TRIGGER) -> None:
+    """Run the live distinct-registrant estimate; each batch writes the windows it changed."""
+    stream = without_redeliveries(labelled(messages, ("channel", "field_0")), event_watermark=lateness)
+    est = window_distinct_estimates(stream)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        outputs.estimates.write(batch, batch_id)
+
+    q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
+         .option("checkpointLocation", outputs.checkpoint("estimates"))
+         .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
+    if available_now:
+        q.awaitTermination()
+
+
 def partition_progress(stream: DataFrame) -> DataFrame:
     """Streaming record count and highest offset per partition and channel."""
     return stream.groupBy("topic", "partition", "channel").agg(
@@ -105,6 +141,16 @@ class ConsumerOutputs:
     def offsets(self) -> VersionedTable:
         return VersionedTable(f"{self.work_dir}/offset_store")
 
+    @property
+    def estimates(self) -> BatchTable:
+        return BatchTable(f"{self.work_dir}/estimates")
+
+    def final_estimates(self, spark: SparkSession) -> DataFrame:
+        out = self.estimates.latest_per_key(
+            spark, ["window_start", "channel"], ["window_end", "registrants_estimate"],
+            "window_start timestamp, window_end timestamp, channel string, registrants_estimate double")
+        return out.select("window_start", "window_end", "channel", "registrants_estimate")
+
     @property
     def preview(self) -> BatchTable:
         return BatchTable(f"{self.work_dir}/preview")

@@ -106,3 +106,22 @@ def test_top_ids_rank_ties_by_id(spark):
     top = counts.top_ids(_regs(spark, recs), 2).collect()
     assert [(r.rank, r.registrant, r.registrations) for r in top] == [(1, "a", 2), (2, "b", 2)]
     assert top[0].share == pytest.approx(2 / 8)
+
+
+def test_stream_distinct_estimates_close_to_exact(spark, data_root):
+    import os
+
+    from regflow.plans import reports, streams
+
+    base = os.path.join(data_root, "sf0.01")
+    approx = streams.approx_distinct_registrants_stream(spark, base)
+    regs = reports._registrations(spark, base, ["field_0", "channel"])
+    exact = (regs.withColumn("w", F.window("timestamp", "60 seconds", "6 seconds"))
+             .groupBy(F.col("w.start").alias("window_start"), "channel")
+             .agg(F.count_distinct(F.when(F.col("field_0") != "", F.col("field_0"))).alias("exact")))
+    joined = approx.join(exact, ["window_start", "channel"], "full_outer")
+    bad = joined.where(
+        F.col("exact").isNull() | F.col("registrants_estimate").isNull()
+        | ((F.col("exact") < 20) & (F.abs(F.col("registrants_estimate") - F.col("exact")) > 1))
+        | ((F.col("exact") >= 20) & (F.abs(F.col("registrants_estimate") - F.col("exact")) > 0.05 * F.col("exact"))))
+    assert bad.count() == 0
