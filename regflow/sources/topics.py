@@ -83,6 +83,26 @@ def kafka_options(bootstrap_servers: str, extra: dict[str, str] | None = None) -
     return opts
 
 
+def kafka_read_options(bootstrap_servers: str, topics: Iterable[str], starting_offsets: str = "earliest",
+                       max_offsets_per_trigger: int | None = None, stream: bool = True,
+                       extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Options for subscribing to ``topics`` with Spark's Kafka source.
+
+    The source tracks offsets in the query checkpoint and rejects the consumer
+    settings for automatic commits, offset reset and deserializers, so none
+    are set here; ``fail on data loss`` stays on.
+    """
+    topics = list(topics)
+    if not topics:
+        raise ValueError("subscribe to at least one topic")
+    opts = kafka_options(bootstrap_servers, extra)
+    opts["subscribe"] = ",".join(topics)
+    opts["startingOffsets"] = starting_offsets
+    if max_offsets_per_trigger and stream:
+        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    return opts
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
                starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
                stream: bool = True, extra: dict[str, str] | None = None) -> DataFrame:
@@ -93,11 +113,8 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str
     no checkpoint yet.  Offsets are tracked by the query's checkpoint, never
     auto-committed to the brokers.
     """
-    opts = kafka_options(bootstrap_servers, extra)
-    opts["subscribe"] = ",".join(topics)
-    opts["startingOffsets"] = starting_offsets
-    if max_offsets_per_trigger and stream:
-        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    opts = kafka_read_options(bootstrap_servers, topics, starting_offsets, max_offsets_per_trigger,
+                              stream, extra)
     reader = spark.readStream if stream else spark.read
     raw = reader.format("kafka").options(**opts).load()
     return raw.select(

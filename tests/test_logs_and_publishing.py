@@ -93,7 +93,15 @@ def test_batch_and_versioned_tables(spark):
 
 
 def test_kafka_option_helpers():
-    from regflow.sources.topics import max_offsets_per_trigger, starting_offsets_json
+    from regflow.sources.topics import kafka_read_options, max_offsets_per_trigger, starting_offsets_json
+
+    opts = kafka_read_options("b:9092", ["register_topic", "register_retry"], "earliest", 3000)
+    assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "register_topic,register_retry",
+                    "startingOffsets": "earliest", "maxOffsetsPerTrigger": "3000"}
+    assert "maxOffsetsPerTrigger" not in kafka_read_options("b:9092", ["t"], stream=False,
+                                                            max_offsets_per_trigger=5)
+    with pytest.raises(ValueError):
+        kafka_read_options("b:9092", [])
 
     assert max_offsets_per_trigger(100, 3, 10) == 3000
     assert starting_offsets_json([("t", 1, 5), ("t", 0, 7), ("u", 0, 2)]) == '{"t": {"0": 7, "1": 5}, "u": {"0": 2}}'
