@@ -154,11 +154,18 @@ def daily_counts(regs: DataFrame, time_col: str = "timestamp", key: str = "chann
 
 def daily_distinct(regs: DataFrame, id_col: str = "field_0", time_col: str = "timestamp",
                    key: str = "channel") -> DataFrame:
-    """Records and distinct non-empty ids per UTC day and ``key``."""
-    ident = F.col(id_col)
-    return (regs.groupBy(F.to_date(time_col).alias("day"), key)
-            .agg(F.count(F.lit(1)).alias("registrations"),
-                 F.count_distinct(F.when(ident != "", ident)).alias("registrants")))
+    """Records and distinct non-empty ids per UTC day and ``key``.
+
+    Counted in two explicit stages: records per ``(day, key, id)`` first
+    (combined map-side, so a hot id shrinks to one row per task), then ids
+    and records per ``(day, key)``.  That avoids the row expansion Spark uses
+    to mix a distinct and a plain count in one aggregate.
+    """
+    per_id = (regs.groupBy(F.to_date(time_col).alias("day"), key, F.col(id_col).alias("_id"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return per_id.groupBy("day", key).agg(
+        F.sum("_n").cast("long").alias("registrations"),
+        F.count(F.when(F.col("_id") != "", True)).alias("registrants"))
 
 
 def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
@@ -189,35 +196,39 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
         "rank", "registrant", "registrations", (F.col("registrations") / F.col("_all")).alias("share"))
 
 
-def _top_per_group(counted: DataFrame, group: str, item: str, prefix: str) -> DataFrame:
-    """Per ``group``: the item with most records (smallest item on ties) and its count.
-
-    ``min_by`` over ``(-count, item)`` is an ordinary aggregate, so it combines
-    map-side instead of ranking all items of a group in one task.
-    """
-    best = F.min_by(F.col(item), F.struct((-F.col("n")).alias("neg"), F.col(item).alias("v")))
-    return counted.where(F.col(item) != "").groupBy(group).agg(
-        best.alias(prefix), F.max("n").alias(f"{prefix}_records"))
-
-
 def hourly_hot_keys(regs: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Per UTC hour: records, the busiest registrant and code, and their shares.
 
     Shows where one key holds a large share of an hour's records: the keys a
     two-stage (salted) count or a skew-aware join should spread.  Empty ids
     and codes are not candidates but count in the hour's total.
+
+    Each record is counted once under its registrant and once under its code
+    in a single aggregation, so the records are read once.  The busiest key
+    (smallest key on ties) is a ``min_by`` over ``(-count, key)``, an
+    ordinary aggregate that combines map-side, so a hot hour is not ranked
+    in one task.
     """
     hour = F.date_trunc("hour", time_col).alias("hour")
-    per_reg = regs.groupBy(hour, "field_0").agg(F.count(F.lit(1)).alias("n"))
-    per_code = regs.groupBy(hour, "code").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_code.groupBy("hour").agg(F.sum("n").cast("long").alias("registrations"))
-    top_reg = _top_per_group(per_reg, "hour", "field_0", "top_registrant")
-    top_code = _top_per_group(per_code, "hour", "code", "top_code")
-    out = totals.join(top_reg, "hour", "left").join(top_code, "hour", "left")
-    return out.select(
+    tagged = regs.select(hour, F.explode(F.array(
+        F.struct(F.lit("registrant").alias("kind"), F.col("field_0").alias("k")),
+        F.struct(F.lit("code").alias("kind"), F.col("code").alias("k")))).alias("t"))
+    per_key = tagged.groupBy("hour", F.col("t.kind").alias("kind"), F.col("t.k").alias("k")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_hour = per_key.groupBy("hour").agg(
+        F.sum(F.when(F.col("kind") == "code", F.col("n"))).cast("long").alias("registrations"),
+        F.min_by(F.col("k"), F.when((F.col("kind") == "registrant") & (F.col("k") != ""),
+                                    F.struct((-F.col("n")).alias("neg"), F.col("k").alias("v"))))
+        .alias("top_registrant"),
+        F.max(F.when((F.col("kind") == "registrant") & (F.col("k") != ""), F.col("n"))).alias("reg_n"),
+        F.min_by(F.col("k"), F.when((F.col("kind") == "code") & (F.col("k") != ""),
+                                    F.struct((-F.col("n")).alias("neg"), F.col("k").alias("v"))))
+        .alias("top_code"),
+        F.max(F.when((F.col("kind") == "code") & (F.col("k") != ""), F.col("n"))).alias("code_n"))
+    return per_hour.select(
         "hour", "registrations", "top_registrant",
-        (F.col("top_registrant_records") / F.col("registrations")).alias("top_registrant_share"),
-        "top_code", (F.col("top_code_records") / F.col("registrations")).alias("top_code_share"))
+        (F.col("reg_n") / F.col("registrations")).alias("top_registrant_share"),
+        "top_code", (F.col("code_n") / F.col("registrations")).alias("top_code_share"))
 
 
 def code_profile(regs: DataFrame) -> DataFrame:
