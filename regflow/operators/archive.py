@@ -24,6 +24,20 @@ def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"])
 
 
+def read_keyed_archive(spark: SparkSession, path: str, topics=None) -> DataFrame:
+    """Messages of the archive written by :func:`archive_upsert`, one row per message.
+
+    Pass the result to the operators with ``unique=True``: the archive has no
+    repeated messages, so they skip the duplicate-removing shuffle, the one
+    full shuffle of every registration report.  Filters on ``topic`` and
+    ``date`` prune the archive's partitions.
+    """
+    msgs = spark.read.parquet(path)
+    if topics is not None:
+        msgs = msgs.where(F.col("topic").isin(list(topics)))
+    return msgs
+
+
 def build_registration_tables(spark: SparkSession, messages: DataFrame, registrations_path: str,
                               quarantine_path: str) -> None:
     """Write valid labelled registrations and the quarantine of invalid messages.

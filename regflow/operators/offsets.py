@@ -38,7 +38,7 @@ def partition_bounds(messages: DataFrame) -> DataFrame:
 
 
 def rate_limited_batches(messages: DataFrame, rate_per_partition: int = DEFAULT_RATE_PER_PARTITION,
-                         batch_seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
+                         batch_seconds: int = DEFAULT_BATCH_SECONDS, unique: bool = False) -> DataFrame:
     """Micro-batch number of every message for a consumer capped at rate x interval.
 
     Within a partition, messages are ranked by offset from 0 and
@@ -49,7 +49,7 @@ def rate_limited_batches(messages: DataFrame, rate_per_partition: int = DEFAULT_
     cap = int(rate_per_partition) * int(batch_seconds)
     if cap <= 0:
         raise ValueError("rate and interval must be positive")
-    keys = distinct_messages(messages.select(*MESSAGE_KEY))
+    keys = distinct_messages(messages.select(*MESSAGE_KEY), unique=unique)
     ranked = chunked_rank(keys, PARTITION_KEY, "offset", out="rank")
     return ranked.select(*MESSAGE_KEY, F.floor(F.col("rank") / F.lit(cap)).cast("long").alias("batch_no"))
 
@@ -164,7 +164,7 @@ def resume_plan(subscriptions: DataFrame, store: DataFrame, messages: DataFrame)
                        (F.col("next_offset") - start).alias("to_read"))
 
 
-def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str) -> DataFrame:
+def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str, unique: bool = False) -> DataFrame:
     """Messages the group has not consumed yet, from each partition's start.
 
     A stored offset is used when it lies within the partition's retained range;
@@ -180,10 +180,10 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
                F.col("until_offset")).otherwise(F.col("first_offset")).alias("start_offset"))
     kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(starts, PARTITION_KEY)
     kept = kept.where(F.col("offset") >= F.col("start_offset"))
-    return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"))
+    return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 
 
-def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 3600, unique: bool = False) -> DataFrame:
     """For every offset write: messages that had arrived by its time but were unread.
 
     ``log_end`` is one past the highest offset among the partition's messages
@@ -199,7 +199,7 @@ def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 360
     and no write is paired with more than the rows before it.
     """
     writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
-    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"))
+    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"), unique=unique)
     msg_events = msgs.select(*PARTITION_KEY, (F.unix_micros("timestamp") * 2).alias("pos"),
                              F.col("offset").alias("arrived"))
     write_events = writes.select(*PARTITION_KEY, (F.unix_micros("committed_at") * 2 + 1).alias("pos"),

@@ -59,7 +59,7 @@ def publish_plan(lines: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int =
 
 
 def publish_reconciliation(lines: DataFrame, messages: DataFrame, topic: str = DEFAULT_TOPIC,
-                           line_col: str = "line") -> DataFrame:
+                           line_col: str = "line", unique: bool = False) -> DataFrame:
     """Texts whose count in the log differs from their count on the topic.
 
     Both sides are tagged and unioned, so one aggregation by text (combined
@@ -69,7 +69,8 @@ def publish_reconciliation(lines: DataFrame, messages: DataFrame, topic: str = D
 
     log_side = lines.select(F.col(line_col).alias("text"), F.lit(1).alias("l"), F.lit(0).alias("t"))
     msgs = messages.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
-    topic_side = distinct_messages(msgs.select(*MESSAGE_KEY, decode_utf8("value").alias("text")))
+    topic_side = distinct_messages(msgs.select(*MESSAGE_KEY, decode_utf8("value").alias("text")),
+                                   unique=unique)
     topic_side = topic_side.select("text", F.lit(0).alias("l"), F.lit(1).alias("t"))
     both = log_side.unionByName(topic_side).groupBy("text").agg(
         F.sum("l").cast("long").alias("log_count"), F.sum("t").cast("long").alias("topic_count"))

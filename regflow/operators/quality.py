@@ -14,9 +14,9 @@ from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 PARTITION_KEY = ["topic", "partition"]
 
 
-def malformed_rate(messages: DataFrame) -> DataFrame:
+def malformed_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Share of messages failing the record check per topic partition and UTC hour."""
-    parsed = parsed_messages(messages, ["valid", "null_value"], keep=["timestamp"])
+    parsed = parsed_messages(messages, ["valid", "null_value"], keep=["timestamp"], unique=unique)
     out = parsed.groupBy(*PARTITION_KEY, F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("valid"), True)).alias("invalid"),
@@ -24,18 +24,18 @@ def malformed_rate(messages: DataFrame) -> DataFrame:
     return out.withColumn("invalid_share", F.col("invalid") / F.col("messages"))
 
 
-def late_records(messages: DataFrame) -> DataFrame:
+def late_records(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Messages older than a message written before them in the same partition.
 
     ``lateness_us`` is the gap to the latest earlier-offset timestamp.
     """
-    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"))
+    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"), unique=unique)
     ahead = chunked_prior_max(msgs, PARTITION_KEY, "offset", "timestamp", out="ahead")
     late = ahead.where(F.col("timestamp") < F.col("ahead"))
     return late.select(*MESSAGE_KEY, "timestamp", micros_between("timestamp", "ahead").alias("lateness_us"))
 
 
-def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
+def producer_retry_duplicates(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Values sent to one partition at two or more distinct offsets.
 
     Repeated rows are removed first by a hash exchange on the message key,
@@ -45,7 +45,7 @@ def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
     task instead of landing in a single task.
     """
     msgs = distinct_messages(messages.where(F.col("value").isNotNull())
-                             .select(*MESSAGE_KEY, "timestamp", "value"))
+                             .select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
     per_value = msgs.groupBy(*PARTITION_KEY, "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -53,9 +53,9 @@ def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
     return per_value.where(F.col("copies") >= 2)
 
 
-def partition_balance(messages: DataFrame) -> DataFrame:
+def partition_balance(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Distinct messages per partition, share of the topic and deviation from the mean."""
-    per_part = (distinct_messages(messages.select(*MESSAGE_KEY))
+    per_part = (distinct_messages(messages.select(*MESSAGE_KEY), unique=unique)
                 .groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("messages")))
     # One row per partition of a topic: small next to the messages.
     by_topic = Window.partitionBy("topic")

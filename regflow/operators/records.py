@@ -21,7 +21,7 @@ REGISTRATION_COLUMNS = ("field_0", "code", "field_2", "channel")
 
 
 def parsed_messages(messages: DataFrame, columns: Sequence[str] = (),
-                    keep: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Distinct messages with parse results.
 
     ``columns`` picks from ``valid``, ``field_count``, ``null_value``,
@@ -32,45 +32,47 @@ def parsed_messages(messages: DataFrame, columns: Sequence[str] = (),
         text_only = [c for c in columns if c != "text"]
         if text_only:
             raise ValueError("text cannot be combined with parse columns")
-        return distinct_messages(messages.select(*MESSAGE_KEY, *keep, decode_utf8("value").alias("text")))
+        texts = messages.select(*MESSAGE_KEY, *keep, decode_utf8("value").alias("text"))
+        return distinct_messages(texts, unique=unique)
     parsed = with_registration(messages, decode_utf8("value"), columns, keep=[*MESSAGE_KEY, *keep])
-    return distinct_messages(parsed)
+    return distinct_messages(parsed, unique=unique)
 
 
 def registrations(messages: DataFrame, columns: Sequence[str] = REGISTRATION_COLUMNS,
-                  keep: Sequence[str] = ()) -> DataFrame:
+                  keep: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Distinct valid registrations with the requested parse columns.
 
     Invalid messages are filtered out before the duplicate-removing shuffle.
     """
     parsed = with_registration(messages, decode_utf8("value"), ["valid", *columns],
                                keep=[*MESSAGE_KEY, *keep])
-    return distinct_messages(parsed.where(F.col("valid")).drop("valid"))
+    return distinct_messages(parsed.where(F.col("valid")).drop("valid"), unique=unique)
 
 
-def value_decode(messages: DataFrame) -> DataFrame:
+def value_decode(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Each distinct message's value as text (UTF-8, invalid bytes as U+FFFD)."""
-    return parsed_messages(messages, ["text"])
+    return parsed_messages(messages, ["text"], unique=unique)
 
 
-def valid_records(messages: DataFrame) -> DataFrame:
+def valid_records(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Messages with exactly three tab-separated fields, split into the fields."""
-    return registrations(messages, ["field_0", "code", "field_2"])
+    return registrations(messages, ["field_0", "code", "field_2"], unique=unique)
 
 
-def channel_labels(messages: DataFrame) -> DataFrame:
+def channel_labels(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Each valid registration labelled PC, APP or Other from its code."""
-    return registrations(messages, ["channel"])
+    return registrations(messages, ["channel"], unique=unique)
 
 
-def registration_table(messages: DataFrame) -> DataFrame:
+def registration_table(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Valid labelled registrations with their event time, ready to store."""
-    regs = registrations(messages, ["field_0", "code", "field_2", "channel"], keep=["timestamp"])
+    regs = registrations(messages, ["field_0", "code", "field_2", "channel"], keep=["timestamp"],
+                         unique=unique)
     return regs.select(*MESSAGE_KEY, F.col("timestamp").alias("event_time"),
                        "field_0", "code", "field_2", "channel")
 
 
-def malformed_quarantine(messages: DataFrame) -> DataFrame:
+def malformed_quarantine(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Every message that fails the registration check, with the reason.
 
     ``reason`` is ``null_value`` or ``field_count``; ``field_count`` is the
@@ -86,4 +88,4 @@ def malformed_quarantine(messages: DataFrame) -> DataFrame:
         "field_count",
         "value",
     )
-    return distinct_messages(out)
+    return distinct_messages(out, unique=unique)

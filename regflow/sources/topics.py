@@ -58,9 +58,13 @@ def read_archive_stream(spark: SparkSession, path: str, topics: Iterable[str] |
     return only_topics(reader.parquet(path), topics)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(messages: DataFrame, unique: bool = False) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
+    ``unique=True`` states that the input already has one row per message
+    (for example the keyed archive written by
+    :func:`regflow.operators.archive.archive_upsert`) and skips the shuffle.
+
     Rows sharing the key are full copies, so every column derived from them
     is equal too and a plain ``distinct`` over the projected columns keeps one
     row per message.  That plans as a hash aggregate with the columns as keys
@@ -73,6 +77,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     the whole duplicate removal runs after the one exchange, in parallel.
     Project to the needed columns first: the shuffle then carries only those.
     """
+    if unique:
+        return messages
     return messages.repartition(*MESSAGE_KEY).distinct()
 
 
