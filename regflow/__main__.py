@@ -55,6 +55,7 @@ REPORT_NAMES = (
 JOB_NAMES = (
     "approx_distinct_registrants_stream",
     "console_preview",
+    "merge_offset_store",
     "offset_commit_per_batch",
     "register_log_publish",
     "registration_stream_job",
@@ -64,6 +65,7 @@ JOB_NAMES = (
     "sliding_counts_watermarked",
     "topic_archive_upsert",
     "topic_publish",
+    "write_quarantine",
 )
 REPORTS = {**{n: getattr(reports, n) for n in REPORT_NAMES}, **{n: getattr(streams, n) for n in JOB_NAMES}}
 

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.operators import offsets
+from regflow.operators import offsets, records
 from regflow.operators.archive import archive_upsert, build_registration_tables
 from regflow.operators.publishing import publish_plan, topic_messages
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
-from regflow.sources.storage import path_exists
+from regflow.sources.storage import VersionedTable, merge_append, path_exists
 from regflow.sources.tables import read_table
 from regflow.sources.topics import read_archive_stream, write_file_topic
 from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
@@ -157,6 +157,30 @@ def registration_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic", "partition", "offset", "event_time", "field_0", "code", "field_2", "channel")
 
 
+def write_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine table after writing every invalid message into it twice."""
+    path = f"{new_work_dir(spark, 'quarantine')}/quarantine"
+    msgs = read_table(spark, base_dir, "topic_records")
+    for _ in range(2):
+        merge_append(spark, records.malformed_quarantine(msgs), path, ["topic", "partition", "offset"], ["topic"])
+    return spark.read.parquet(path).select("topic", "partition", "offset", "reason", "field_count", "value")
+
+
+def merge_offset_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The offset store after merging the commit log into it, twice.
+
+    Each merge writes a whole new version of the store; a version becomes
+    current only once its write has committed, so readers never see half a
+    merge, and applying the same log again yields the same table.
+    """
+    store = VersionedTable(f"{new_work_dir(spark, 'offset-store')}/offset_store")
+    store.write(read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY), 0)
+    commits = read_table(spark, base_dir, "offset_commits")
+    for version in (1, 2):
+        store.write(offsets.offset_upsert(store.read(spark, before=version), commits), version)
+    return store.read(spark)
+
+
 def register_log_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines published round-robin to a file-backed registration topic."""
     topic_dir = f"{new_work_dir(spark, 'register-topic')}/register_topic"

@@ -29,3 +29,10 @@ def test_job_matches_sql(spark, tables, name):
     base, con = tables
     df = getattr(streams, name)(spark, base)
     assert_same(df, con, oracles.oracle_sql(name))
+
+
+@pytest.mark.parametrize("name,oracle", [("write_quarantine", "malformed_quarantine"),
+                                         ("merge_offset_store", "offset_upsert")])
+def test_table_writers_match_sql(spark, tables, name, oracle):
+    base, con = tables
+    assert_same(getattr(streams, name)(spark, base), con, oracles.oracle_sql(oracle))
