@@ -95,7 +95,16 @@ class VersionedTable:
         return committed_children(spark, self.path, "version")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current version, or the latest one numbered below ``before``."""
+        """The current version, or the latest one numbered below ``before``.
+
+        Writers that add one version per step find the previous one with a
+        single existence check instead of listing every version, so the cost
+        does not grow with the number of versions kept.
+        """
+        if before is not None and before > 0:
+            for v in range(before - 1, max(before - 4, -1), -1):
+                if path_exists(spark, f"{self.path}/version={v}/_SUCCESS"):
+                    return spark.read.parquet(f"{self.path}/version={v}")
         done = [v for v in self.versions(spark) if before is None or v < before]
         if not done:
             raise FileNotFoundError(f"no committed version under {self.path}")
