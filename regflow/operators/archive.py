@@ -17,6 +17,13 @@ from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
 
+# Stored layouts, used to read the tables back even before any row was loaded.
+ARCHIVE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, "
+                  "key binary, value binary, date date")
+REGISTRATIONS_SCHEMA = ("topic string, partition int, offset bigint, event_time timestamp, field_0 string, "
+                        "code string, field_2 string, channel string, date date")
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, field_count int, value binary"
+
 
 def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Merge raw messages into the archive at ``path``, partitioned by topic and date."""
@@ -24,6 +31,11 @@ def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"])
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by the loads here, read with its stored layout."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_keyed_archive(spark: SparkSession, path: str, topics=None) -> DataFrame:
     """Messages of the archive written by :func:`archive_upsert`, one row per message.
 
@@ -32,7 +44,7 @@ def read_keyed_archive(spark: SparkSession, path: str, topics=None) -> DataFrame
     full shuffle of every registration report.  Filters on ``topic`` and
     ``date`` prune the archive's partitions.
     """
-    msgs = spark.read.parquet(path)
+    msgs = read_stored(spark, path, ARCHIVE_SCHEMA)
     if topics is not None:
         msgs = msgs.where(F.col("topic").isin(list(topics)))
     return msgs

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import offsets, records
-from regflow.operators.archive import archive_upsert, build_registration_tables
+from regflow.operators.archive import (ARCHIVE_SCHEMA, QUARANTINE_SCHEMA, REGISTRATIONS_SCHEMA, archive_upsert,
+                                      build_registration_tables, read_stored)
 from regflow.operators.publishing import publish_plan, topic_messages
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
@@ -143,7 +144,7 @@ def topic_archive_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = read_table(spark, base_dir, "topic_records")
     for _ in range(2):
         archive_upsert(spark, msgs, path)
-    return spark.read.parquet(path).select(
+    return read_stored(spark, path, ARCHIVE_SCHEMA).select(
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value", "date")
 
 
@@ -153,7 +154,7 @@ def registration_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = read_table(spark, base_dir, "topic_records")
     for _ in range(2):
         build_registration_tables(spark, msgs, f"{root}/registrations", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/registrations").select(
+    return read_stored(spark, f"{root}/registrations", REGISTRATIONS_SCHEMA).select(
         "topic", "partition", "offset", "event_time", "field_0", "code", "field_2", "channel")
 
 
@@ -163,7 +164,8 @@ def write_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = read_table(spark, base_dir, "topic_records")
     for _ in range(2):
         merge_append(spark, records.malformed_quarantine(msgs), path, ["topic", "partition", "offset"], ["topic"])
-    return spark.read.parquet(path).select("topic", "partition", "offset", "reason", "field_count", "value")
+    return read_stored(spark, path, QUARANTINE_SCHEMA).select(
+        "topic", "partition", "offset", "reason", "field_count", "value")
 
 
 def merge_offset_store(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -126,7 +126,9 @@ def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence
     keys = list(keys)
     new = rows
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
+        # The rows' schema also reads a table whose earlier loads were empty
+        # (such a table has no data files to take a schema from).
+        stored = spark.read.schema(rows.schema).parquet(path).select(*keys)
         new = rows.join(stored, keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
