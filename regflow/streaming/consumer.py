@@ -51,31 +51,39 @@ def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
 
 
 def without_redeliveries(stream: DataFrame, dedup_delay: str = DEDUP_DELAY,
-                         event_watermark: str | None = None) -> DataFrame:
+                         event_watermark: str | None = None, keep_ingest_time: bool = False) -> DataFrame:
     """Drop repeated ``(topic, partition, offset)`` with bounded state.
 
     By default the state is bounded by ingest time, so nothing is ever late.
     With ``event_watermark`` the stream is watermarked on its ``timestamp``
     instead: repeats of a message share its timestamp, so they are still
     found, and records later than the watermark are dropped.
+
+    ``keep_ingest_time`` keeps the ingest time as column ``ingested`` for
+    windows over arrival time (see :func:`window_counts`).
     """
     if event_watermark:
         return stream.withWatermark("timestamp", event_watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return (stream.withColumn("_ingested", F.current_timestamp())
-            .withWatermark("_ingested", dedup_delay)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-            .drop("_ingested"))
+    deduped = (stream.withColumn("ingested", F.current_timestamp())
+               .withWatermark("ingested", dedup_delay)
+               .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+    return deduped if keep_ingest_time else deduped.drop("ingested")
 
 
-def window_counts(stream: DataFrame, window_seconds: int = 60, slide_seconds: int = 6) -> DataFrame:
+def window_counts(stream: DataFrame, window_seconds: int = 60, slide_seconds: int = 6,
+                  time_col: str = "timestamp") -> DataFrame:
     """Streaming count per sliding window and channel of valid records.
 
-    On a stream watermarked on ``timestamp`` (see :func:`without_redeliveries`)
-    the window state is bounded: windows older than the watermark are
-    finalised and dropped from state.  Otherwise every window stays updatable.
+    ``time_col`` is the message ``timestamp`` (event time) or ``ingested``
+    (arrival time, as a processing-time consumer counts).  When the stream is
+    watermarked on that column (see :func:`without_redeliveries`) the window
+    state is bounded: windows older than the watermark are finalised and
+    dropped from state.  Arrival time never goes back, so windows over it
+    lose no record.  Event-time windows without a watermark stay updatable
+    forever.
     """
     valid = stream.where(F.col("channel").isNotNull())
-    w = F.window("timestamp", f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
+    w = F.window(time_col, f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
     counted = valid.groupBy(w.alias("w"), "channel").agg(F.count(F.lit(1)).alias("registrations"))
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "channel", "registrations")
@@ -215,13 +223,13 @@ def start_totals_and_offsets(stream: DataFrame, outputs: ConsumerOutputs, groupi
 
 
 def start_windows(stream: DataFrame, outputs: ConsumerOutputs, trigger: dict | None = None,
-                  preview_rows: int = 0):
+                  preview_rows: int = 0, time_col: str = "timestamp"):
     """Start the sliding-window query; each batch writes the windows it changed.
 
     With ``preview_rows`` each batch also prints that many of its rows for a
     person watching the stream.
     """
-    counts = window_counts(stream)
+    counts = window_counts(stream, time_col=time_col)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outputs.windows.write(batch, batch_id)
@@ -284,9 +292,15 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
                  initial_store: DataFrame | None = None, available_now: bool = False,
                  dedup_delay: str = DEDUP_DELAY, totals: bool = True, windows: bool = True,
                  event_watermark: str | None = None, preview_rows: int = 0,
-                 totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER) -> None:
+                 totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER,
+                 window_time: str = "event") -> None:
     """Run the consumer on a streaming source of messages.
 
+    ``window_time="arrival"`` counts windows over the time messages are
+    consumed, as a processing-time consumer does: the ingest watermark then
+    also bounds the window state, and no record is ever late.  The default
+    ``"event"`` counts over message timestamps.
+
     ``available_now`` processes what is available and returns (backfills,
     tests, scheduled runs); otherwise the queries run until stopped.  Running
     again on the same ``outputs`` resumes from the checkpoints.
@@ -296,14 +310,20 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
         if initial_store is None:
             initial_store = spark.createDataFrame([], STORE_SCHEMA)
         seed_offset_store(outputs.offsets, initial_store)
-    stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark)
+    if window_time not in ("event", "arrival"):
+        raise ValueError("window_time is 'event' or 'arrival'")
+    arrival = window_time == "arrival"
+    if arrival and event_watermark:
+        raise ValueError("arrival-time windows use the ingest watermark, not an event watermark")
+    stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark, keep_ingest_time=arrival)
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
     queries = []
     if totals:
         queries.append(start_totals_and_offsets(stream, outputs, groupid, trig_totals))
     if windows:
-        queries.append(start_windows(stream, outputs, trig_windows, preview_rows))
+        queries.append(start_windows(stream, outputs, trig_windows, preview_rows,
+                                     time_col="ingested" if arrival else "timestamp"))
     if available_now:
         for q in queries:
             q.awaitTermination()

@@ -121,3 +121,13 @@ def test_console_sink_runs_batches(spark):
         q.stop()
     # The console sink prints from the JVM; its output is not captured here.
     assert seen == 3
+
+
+def test_arrival_time_windows_count_every_record(spark):
+    folder = tempfile.mkdtemp()
+    _land(spark, folder, BATCHES)
+    out = _run(spark, folder, tempfile.mkdtemp(), window_time="arrival")
+    windows = out.final_windows(spark).collect()
+    # Every valid record lands in ten windows of the time it was consumed.
+    assert sum(r.registrations for r in windows) == 10 * 6
+    assert _totals(out, spark) == {"PC": 3, "APP": 2, "Other": 1}
