@@ -199,27 +199,42 @@ def topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_servers: str,
-                                  groupid: str, work_dir: str) -> None:
-    """Run the group's live consumer on Kafka with its stored settings.
+def group_kafka_options(spark: SparkSession, base_dir: str, bootstrap_servers: str, groupid: str,
+                        work_dir: str) -> dict[str, str]:
+    """Kafka source options for a group's first start, from its settings and resume plan.
 
-    The resume plan becomes Kafka's ``startingOffsets`` (one entry per
-    partition, so the plan is small enough to pass through the driver); the
-    group's rate cap becomes ``maxOffsetsPerTrigger`` and its batch interval
-    the totals trigger.  Only the first start uses the plan: afterwards the
-    checkpoint decides where reading continues.
+    The resume plan becomes ``startingOffsets`` (one entry per partition, so
+    the plan is small enough to pass through the driver) and the group's rate
+    cap becomes ``maxOffsetsPerTrigger`` = rate x batch interval x partitions.
     """
-    from regflow.sources.topics import max_offsets_per_trigger, read_kafka, starting_offsets_json
+    from regflow.sources.topics import kafka_read_options, max_offsets_per_trigger, starting_offsets_json
 
     settings = group_settings(spark, base_dir, groupid)
+    if not settings["topics"]:
+        raise ValueError(f"group {groupid!r} subscribes to no topic")
     plan = start_offsets(spark, base_dir, groupid, work_dir)
     rows = [(r.topic, r.partition, r.start_offset) for r in plan.select("topic", "partition", "start_offset")
             .collect()]
     rate = settings["max_rate_per_partition"]
     cap = max_offsets_per_trigger(rate, settings["batch_seconds"], len(rows)) if rate and rows else None
-    stream = read_kafka(spark, bootstrap_servers, settings["topics"],
-                        starting_offsets=starting_offsets_json(rows) if rows else "earliest",
-                        max_offsets_per_trigger=cap)
+    return kafka_read_options(bootstrap_servers, settings["topics"],
+                              starting_offsets_json(rows) if rows else "earliest", cap)
+
+
+def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_servers: str,
+                                  groupid: str, work_dir: str) -> None:
+    """Run the group's live consumer on Kafka with its stored settings.
+
+    Options come from :func:`group_kafka_options`; the group's batch interval
+    is the totals trigger and twice it the window trigger.  Only the first
+    start uses the plan: afterwards the checkpoint decides where reading
+    continues.
+    """
+    settings = group_settings(spark, base_dir, groupid)
+    opts = group_kafka_options(spark, base_dir, bootstrap_servers, groupid, work_dir)
+    raw = spark.readStream.format("kafka").options(**opts).load()
+    stream = raw.select("topic", "partition", "offset", "timestamp",
+                        F.col("timestampType").alias("timestamp_type"), "key", "value")
     store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
     run_consumer(stream, ConsumerOutputs(work_dir), groupid, initial_store=store,
                  totals_trigger=f"{int(settings['batch_seconds'])} seconds",

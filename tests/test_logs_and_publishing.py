@@ -121,3 +121,22 @@ def test_resume_from_offsets_keeps_unread(spark):
     kept = resume_from_offsets(msgs, store, "g", "t").groupBy("partition").agg(
         F.count(F.lit(1)).alias("n"), F.min("offset").alias("first")).collect()
     assert {r.partition: (r.n, r.first) for r in kept} == {0: (5, 15), 1: (10, 10), 2: (10, 10)}
+
+
+def test_group_kafka_options_follow_plan_and_settings(spark, data_root):
+    import json
+
+    from regflow.plans import reports, streams
+    from regflow.session import new_work_dir
+
+    base = os.path.join(data_root, "sf0.001")
+    opts = streams.group_kafka_options(spark, base, "b:9092", "register_group_test",
+                                       new_work_dir(spark, "kafka-options"))
+    plan = reports.resume_plan(spark, base).where("groupid = 'register_group_test'").collect()
+    want = {}
+    for r in plan:
+        want.setdefault(r.topic, {})[str(r.partition)] = r.start_offset
+    assert json.loads(opts["startingOffsets"]) == want
+    assert opts["subscribe"] == "register_topic"
+    assert opts["maxOffsetsPerTrigger"] == str(100 * 3 * len(plan))
+    assert not any(k.startswith("kafka.") and k != "kafka.bootstrap.servers" for k in opts)
