@@ -21,6 +21,7 @@ REPORT_NAMES = (
     "channel_labels",
     "code_profile",
     "commit_lag",
+    "commit_lag_by_hour",
     "commit_progress",
     "consumer_lag",
     "daily_channel_counts",
@@ -42,6 +43,7 @@ REPORT_NAMES = (
     "publish_reconciliation",
     "rate_limited_batches",
     "resume_from_offsets",
+    "retry_burst_rate",
     "resume_plan",
     "round_robin_assign",
     "running_totals",

@@ -211,3 +211,13 @@ def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 360
     log_end = F.col("arrived_max") + 1
     return done.select("commit_id", "groupid", *PARTITION_KEY, "until_offset", "committed_at",
                        log_end.alias("log_end"), (log_end - F.col("until_offset")).alias("lag"))
+
+
+def commit_lag_by_hour(lags: DataFrame) -> DataFrame:
+    """Per consumer group and UTC hour of the write: writes, worst and mean lag.
+
+    ``lags`` is the output of :func:`commit_lag`; writes made before any
+    message had arrived (null lag) count as writes but not in the lag figures.
+    """
+    return lags.groupBy("groupid", F.date_trunc("hour", "committed_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("writes"), F.max("lag").alias("max_lag"), F.avg("lag").alias("mean_lag"))

@@ -53,6 +53,28 @@ def producer_retry_duplicates(messages: DataFrame, unique: bool = False) -> Data
     return per_value.where(F.col("copies") >= 2)
 
 
+def retry_burst_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
+    """Producer retries per topic partition and UTC minute, with their share.
+
+    A retry is a message whose exact value was already sent to the same
+    partition at a lower offset.  The first offset of every value is found by
+    an aggregate that combines map-side (a value sent very often shrinks to
+    one partial row per task) and joined back on ``(topic, partition,
+    value)``; adaptive execution splits a skewed join key.  Every minute
+    with messages gets a row, with zero retries when there were none.
+    """
+    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
+    minute = F.date_trunc("minute", "timestamp").alias("minute")
+    firsts = (msgs.where(F.col("value").isNotNull()).groupBy(*PARTITION_KEY, "value")
+              .agg(F.min("offset").alias("first_offset")))
+    tagged = msgs.join(firsts, [*PARTITION_KEY, "value"], "left").select(
+        *PARTITION_KEY, minute, (F.col("offset") > F.col("first_offset")).alias("retry"))
+    out = tagged.groupBy(*PARTITION_KEY, "minute").agg(
+        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("retry"), True)).alias("retries"))
+    return out.select(*PARTITION_KEY, "minute", "messages", "retries",
+                      (F.col("retries") / F.col("messages")).alias("retry_share"))
+
+
 def partition_balance(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Distinct messages per partition, share of the topic and deviation from the mean."""
     per_part = (distinct_messages(messages.select(*MESSAGE_KEY), unique=unique)

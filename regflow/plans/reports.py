@@ -147,6 +147,11 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.producer_retry_duplicates(_messages(spark, base_dir))
 
 
+def retry_burst_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Producer retries per topic partition and UTC minute."""
+    return quality.retry_burst_rate(_messages(spark, base_dir))
+
+
 def partition_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per partition, share of the topic and deviation from the mean."""
     return quality.partition_balance(_messages(spark, base_dir))
@@ -216,6 +221,11 @@ def commit_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return offsets.commit_lag(read_table(spark, base_dir, "offset_commits"), _messages(spark, base_dir))
 
 
+def commit_lag_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worst and mean lag of each group's offset writes per UTC hour."""
+    return offsets.commit_lag_by_hour(commit_lag(spark, base_dir))
+
+
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages left to read and a validity status per stored position."""
     return offsets.consumer_lag(_store(spark, base_dir), _messages(spark, base_dir))
