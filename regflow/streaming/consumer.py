@@ -159,6 +159,10 @@ class ConsumerOutputs:
             "window_start timestamp, window_end timestamp, channel string, registrants_estimate double")
         return out.select("window_start", "window_end", "channel", "registrants_estimate")
 
+    @property
+    def quarantine(self) -> BatchTable:
+        return BatchTable(f"{self.work_dir}/quarantine")
+
     @property
     def preview(self) -> BatchTable:
         return BatchTable(f"{self.work_dir}/preview")
@@ -241,6 +245,29 @@ def start_windows(stream: DataFrame, outputs: ConsumerOutputs, trigger: dict | N
             .trigger(**(trigger or {"processingTime": WINDOWS_TRIGGER})).start())
 
 
+def start_quarantine(messages: DataFrame, outputs: ConsumerOutputs, trigger: dict | None = None,
+                     dedup_delay: str = DEDUP_DELAY):
+    """Start a query that sets every invalid message aside with its reason.
+
+    Each micro-batch writes its invalid messages (raw value, ``null_value`` or
+    ``field_count`` and the field count) into its own ``batch_id`` folder of
+    the quarantine table, so a retried batch rewrites the same rows.
+    """
+    parsed = with_registration(messages, decode_utf8("value"), ["valid", "field_count", "null_value"],
+                               keep=[*MESSAGE_KEY, "timestamp", "value"])
+    bad = without_redeliveries(parsed.where(~F.col("valid")), dedup_delay).select(
+        *MESSAGE_KEY,
+        F.when(F.col("null_value"), "null_value").otherwise("field_count").alias("reason"),
+        "field_count", "value")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        outputs.quarantine.write(batch, batch_id)
+
+    return (bad.writeStream.outputMode("append").foreachBatch(per_batch)
+            .option("checkpointLocation", outputs.checkpoint("quarantine"))
+            .trigger(**(trigger or {"processingTime": TOTALS_TRIGGER})).start())
+
+
 def print_preview(batch: DataFrame, batch_id: int, rows: int, outputs: ConsumerOutputs) -> None:
     """Print at most ``rows`` rows of a micro-batch and keep what was printed.
 
@@ -293,13 +320,14 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
                  dedup_delay: str = DEDUP_DELAY, totals: bool = True, windows: bool = True,
                  event_watermark: str | None = None, preview_rows: int = 0,
                  totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER,
-                 window_time: str = "event") -> None:
+                 window_time: str = "event", quarantine: bool = False) -> None:
     """Run the consumer on a streaming source of messages.
 
     ``window_time="arrival"`` counts windows over the time messages are
     consumed, as a processing-time consumer does: the ingest watermark then
     also bounds the window state, and no record is ever late.  The default
-    ``"event"`` counts over message timestamps.
+    ``"event"`` counts over message timestamps.  ``quarantine=True`` adds a
+    third query that keeps every invalid message (see :func:`start_quarantine`).
 
     ``available_now`` processes what is available and returns (backfills,
     tests, scheduled runs); otherwise the queries run until stopped.  Running
@@ -324,6 +352,8 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     if windows:
         queries.append(start_windows(stream, outputs, trig_windows, preview_rows,
                                      time_col="ingested" if arrival else "timestamp"))
+    if quarantine:
+        queries.append(start_quarantine(messages, outputs, trig_totals, dedup_delay))
     if available_now:
         for q in queries:
             q.awaitTermination()

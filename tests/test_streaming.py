@@ -131,3 +131,12 @@ def test_arrival_time_windows_count_every_record(spark):
     # Every valid record lands in ten windows of the time it was consumed.
     assert sum(r.registrations for r in windows) == 10 * 6
     assert _totals(out, spark) == {"PC": 3, "APP": 2, "Other": 1}
+
+
+def test_stream_quarantine_keeps_invalid_messages(spark):
+    folder = tempfile.mkdtemp()
+    _land(spark, folder, BATCHES)
+    out = _run(spark, folder, tempfile.mkdtemp(), quarantine=True, windows=False)
+    spark_rows = spark.read.parquet(out.quarantine.path).collect()
+    got = sorted((r.partition, r.offset, r.reason, r.field_count) for r in spark_rows)
+    assert got == [(0, 1, "field_count", 2), (1, 1, "null_value", None)]
