@@ -183,7 +183,7 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 
 
-def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 3600, unique: bool = False) -> DataFrame:
+def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600, unique: bool = False) -> DataFrame:
     """For every offset write: messages that had arrived by its time but were unread.
 
     ``log_end`` is one past the highest offset among the partition's messages
@@ -194,9 +194,10 @@ def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 360
     This is an as-of join done as one ordered pass: messages and writes of a
     partition are put on one time line (a message sorts before a write at
     the same instant) and each write takes the running maximum offset of the
-    messages before it.  The running maximum is computed per hour of the time
-    line plus a per-hour summary, so a busy partition never sits in one task
-    and no write is paired with more than the rows before it.
+    messages before it.  The running maximum is computed per ``chunk_seconds``
+    of the time line plus a small per-chunk summary, so a busy partition is
+    spread over many tasks and no write is paired with more than the rows
+    before it.
     """
     writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
     msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"), unique=unique)
