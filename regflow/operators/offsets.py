@@ -137,7 +137,8 @@ def offset_continuity(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_offsets"), F.sum("copies").cast("long").alias("rows"))
     return out.select(
         *PARTITION_KEY, "first_offset", "last_offset", "distinct_offsets", "rows",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")).alias("missing_offsets"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
+        .alias("missing_offsets"),
         (F.col("rows") - F.col("distinct_offsets")).alias("repeated_rows"))
 
 
@@ -149,7 +150,8 @@ def resume_plan(subscriptions: DataFrame, store: DataFrame, messages: DataFrame)
     ``next`` (latest), with source ``out_of_range`` when a stored row exists
     but is unusable and ``none`` when there is no row.
     """
-    subs = subscriptions.select("groupid", F.explode(F.array_distinct("topics")).alias("topic"), "starting_offsets")
+    subs = subscriptions.select("groupid", F.explode(F.array_distinct("topics")).alias("topic"),
+                                "starting_offsets")
     bounds = partition_bounds(messages)
     plan = subs.join(bounds, "topic")
     stored = store.select(*STORE_KEY, F.col("until_offset").alias("stored_offset"),
@@ -157,14 +159,16 @@ def resume_plan(subscriptions: DataFrame, store: DataFrame, messages: DataFrame)
     plan = plan.join(stored, STORE_KEY, "left")
     stored_ok = (F.col("stored_offset").isNotNull() & (F.col("stored_offset") >= F.col("first_offset"))
                  & (F.col("stored_offset") <= F.col("next_offset")))
-    fallback = F.when(F.col("starting_offsets") == "latest", F.col("next_offset")).otherwise(F.col("first_offset"))
+    fallback = (F.when(F.col("starting_offsets") == "latest", F.col("next_offset"))
+                .otherwise(F.col("first_offset")))
     start = F.when(stored_ok, F.col("stored_offset")).otherwise(fallback)
     source = (F.when(stored_ok, "stored").when(F.col("has_row"), "out_of_range").otherwise("none"))
     return plan.select(*STORE_KEY, start.alias("start_offset"), source.alias("source"),
                        (F.col("next_offset") - start).alias("to_read"))
 
 
-def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str, unique: bool = False) -> DataFrame:
+def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str,
+                        unique: bool = False) -> DataFrame:
     """Messages the group has not consumed yet, from each partition's start.
 
     A stored offset is used when it lies within the partition's retained range;
@@ -183,7 +187,8 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 
 
-def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600, unique: bool = False) -> DataFrame:
+def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600,
+               unique: bool = False) -> DataFrame:
     """For every offset write: messages that had arrived by its time but were unread.
 
     ``log_end`` is one past the highest offset among the partition's messages

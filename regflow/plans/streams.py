@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.operators import offsets, records
-from regflow.operators.archive import (ARCHIVE_SCHEMA, QUARANTINE_SCHEMA, REGISTRATIONS_SCHEMA, archive_upsert,
-                                      build_registration_tables, read_stored)
+from regflow.operators.archive import (
+    ARCHIVE_SCHEMA,
+    QUARANTINE_SCHEMA,
+    REGISTRATIONS_SCHEMA,
+    archive_upsert,
+    build_registration_tables,
+    read_stored,
+)
 from regflow.operators.publishing import publish_plan, topic_messages
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
@@ -104,8 +110,8 @@ def start_offsets(spark: SparkSession, base_dir: str, groupid: str, work_dir: st
     """The group's resume plan, computed once and kept with the job's state."""
     path = f"{work_dir}/start_offsets"
     if not path_exists(spark, path):
-        plan = offsets.resume_plan(read_table(spark, base_dir, "group_subscriptions"),
-                                   read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY),
+        store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
+        plan = offsets.resume_plan(read_table(spark, base_dir, "group_subscriptions"), store,
                                    read_table(spark, base_dir, "topic_records"))
         plan.where(F.col("groupid") == F.lit(groupid)).write.parquet(path)
     return spark.read.parquet(path)
@@ -163,7 +169,8 @@ def write_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'quarantine')}/quarantine"
     msgs = read_table(spark, base_dir, "topic_records")
     for _ in range(2):
-        merge_append(spark, records.malformed_quarantine(msgs), path, ["topic", "partition", "offset"], ["topic"])
+        merge_append(spark, records.malformed_quarantine(msgs), path, ["topic", "partition", "offset"],
+                     ["topic"])
     return read_stored(spark, path, QUARANTINE_SCHEMA).select(
         "topic", "partition", "offset", "reason", "field_count", "value")
 
