@@ -11,7 +11,7 @@ from regflow.functions.records import (
     record_fields,
     registration_columns,
 )
-from regflow.functions.timebins import bin_end, bin_start, micros_between
+from regflow.functions.timebins import bin_end, bin_start, micros_between, utc_date, utc_hour, utc_minute
 
 __all__ = [
     "CHANNEL_CODES",
@@ -26,4 +26,7 @@ __all__ = [
     "micros_between",
     "record_fields",
     "registration_columns",
+    "utc_date",
+    "utc_hour",
+    "utc_minute",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regflow.functions.timebins import utc_date
 from regflow.operators.records import malformed_quarantine, registration_table
 from regflow.sources.storage import merge_append
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
@@ -27,7 +28,7 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string,
 
 def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Merge raw messages into the archive at ``path``, partitioned by topic and date."""
-    rows = distinct_messages(messages.select(*ARCHIVE_COLUMNS)).withColumn("date", F.to_date("timestamp"))
+    rows = distinct_messages(messages.select(*ARCHIVE_COLUMNS)).withColumn("date", utc_date("timestamp"))
     merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"])
 
 
@@ -58,7 +59,7 @@ def build_registration_tables(spark: SparkSession, messages: DataFrame, registra
     quarantine keeps the raw value and the reason.  Both merge on the message
     key, so building again from the same messages adds nothing.
     """
-    regs = registration_table(messages).withColumn("date", F.to_date("event_time"))
+    regs = registration_table(messages).withColumn("date", utc_date("event_time"))
     merge_append(spark, regs, registrations_path, ["date", *MESSAGE_KEY], ["date"])
     bad = malformed_quarantine(messages)
     merge_append(spark, bad, quarantine_path, MESSAGE_KEY, ["topic"])

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regflow.functions.timebins import bin_end, bin_start
+from regflow.functions.timebins import bin_end, bin_start, utc_date, utc_hour
 from regflow.operators.ordered import chunked_running_sum
 from regflow.session import materialize
 
@@ -146,7 +146,7 @@ def running_totals(regs: DataFrame, batch_seconds: float = DEFAULT_BATCH_SECONDS
 
 def daily_counts(regs: DataFrame, time_col: str = "timestamp", key: str = "channel") -> DataFrame:
     """Records per UTC day and ``key``, with the share of the day's records."""
-    daily = (regs.groupBy(F.to_date(time_col).alias("day"), key)
+    daily = (regs.groupBy(utc_date(time_col).alias("day"), key)
              .agg(F.count(F.lit(1)).alias("registrations")))
     day_total = F.sum("registrations").over(Window.partitionBy("day"))
     return daily.withColumn("share", F.col("registrations") / day_total)
@@ -161,7 +161,7 @@ def daily_distinct(regs: DataFrame, id_col: str = "field_0", time_col: str = "ti
     and records per ``(day, key)``.  That avoids the row expansion Spark uses
     to mix a distinct and a plain count in one aggregate.
     """
-    per_id = (regs.groupBy(F.to_date(time_col).alias("day"), key, F.col(id_col).alias("_id"))
+    per_id = (regs.groupBy(utc_date(time_col).alias("day"), key, F.col(id_col).alias("_id"))
               .agg(F.count(F.lit(1)).alias("_n")))
     return per_id.groupBy("day", key).agg(
         F.sum("_n").cast("long").alias("registrations"),
@@ -209,7 +209,7 @@ def hourly_hot_keys(regs: DataFrame, time_col: str = "timestamp") -> DataFrame:
     ordinary aggregate that combines map-side, so a hot hour is not ranked
     in one task.
     """
-    hour = F.date_trunc("hour", time_col).alias("hour")
+    hour = utc_hour(time_col).alias("hour")
     tagged = regs.select(hour, F.explode(F.array(
         F.struct(F.lit("registrant").alias("kind"), F.col("field_0").alias("k")),
         F.struct(F.lit("code").alias("kind"), F.col("code").alias("k")))).alias("t"))
@@ -243,6 +243,6 @@ def code_profile(regs: DataFrame) -> DataFrame:
 def peak_windows_per_day(windows: DataFrame, key: str = "channel") -> DataFrame:
     """Busiest sliding window per UTC day and ``key``; the earliest one on ties."""
     best = F.max(F.struct(F.col("registrations"), (-F.unix_micros("window_start")).alias("neg")))
-    out = windows.groupBy(F.to_date("window_start").alias("day"), key).agg(best.alias("b"))
+    out = windows.groupBy(utc_date("window_start").alias("day"), key).agg(best.alias("b"))
     return out.select("day", key, F.timestamp_micros(-F.col("b.neg")).alias("peak_start"),
                       F.col("b.registrations").alias("peak"))

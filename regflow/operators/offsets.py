@@ -20,6 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regflow.functions.timebins import utc_hour
 from regflow.operators.ordered import chunked_previous, chunked_prior_max, chunked_rank
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
@@ -103,7 +104,7 @@ def commit_progress(commits: DataFrame) -> DataFrame:
     prev = chunked_previous(writes, STORE_KEY, "commit_id", "until_offset", out="previous_offset")
     adv = (F.col("until_offset") - F.col("previous_offset"))
     moved = prev.where(F.col("previous_offset").isNotNull()).select(
-        "groupid", F.date_trunc("hour", "committed_at").alias("hour"), adv.alias("advance"))
+        "groupid", utc_hour("committed_at").alias("hour"), adv.alias("advance"))
     return moved.groupBy("groupid", "hour").agg(
         F.count(F.lit(1)).alias("writes"), F.sum("advance").cast("long").alias("advanced"),
         F.count(F.when(F.col("advance") < 0, True)).alias("rewinds"))
@@ -225,5 +226,5 @@ def commit_lag_by_hour(lags: DataFrame) -> DataFrame:
     ``lags`` is the output of :func:`commit_lag`; writes made before any
     message had arrived (null lag) count as writes but not in the lag figures.
     """
-    return lags.groupBy("groupid", F.date_trunc("hour", "committed_at").alias("hour")).agg(
+    return lags.groupBy("groupid", utc_hour("committed_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("writes"), F.max("lag").alias("max_lag"), F.avg("lag").alias("mean_lag"))

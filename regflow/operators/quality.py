@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.records import FIELD_COUNT, field_count
-from regflow.functions.timebins import micros_between
+from regflow.functions.timebins import micros_between, utc_hour, utc_minute
 from regflow.operators.ordered import chunked_prior_max
 from regflow.operators.records import parsed_messages
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
@@ -17,7 +17,7 @@ PARTITION_KEY = ["topic", "partition"]
 def malformed_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Share of messages failing the record check per topic partition and UTC hour."""
     parsed = parsed_messages(messages, ["valid", "null_value"], keep=["timestamp"], unique=unique)
-    out = parsed.groupBy(*PARTITION_KEY, F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    out = parsed.groupBy(*PARTITION_KEY, utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("valid"), True)).alias("invalid"),
         F.count(F.when(F.col("null_value"), True)).alias("null_values"))
@@ -64,7 +64,7 @@ def retry_burst_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
     with messages gets a row, with zero retries when there were none.
     """
     msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
-    minute = F.date_trunc("minute", "timestamp").alias("minute")
+    minute = utc_minute("timestamp").alias("minute")
     firsts = (msgs.where(F.col("value").isNotNull()).groupBy(*PARTITION_KEY, "value")
               .agg(F.min("offset").alias("first_offset")))
     tagged = msgs.join(firsts, [*PARTITION_KEY, "value"], "left").select(
