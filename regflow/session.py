@@ -67,13 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     the session's checkpoint folder; a cluster session without the setting
     is an error, since executors cannot share a machine-local folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: no direct context, the setting alone decides
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = (sc.getCheckpointDir() if sc is not None else None) or configured
     if root:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="regflow-checkpoints-")
     sc.setCheckpointDir(root)

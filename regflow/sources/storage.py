@@ -15,6 +15,7 @@ stores and local disks alike.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
 
@@ -22,25 +23,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+def _hadoop(spark: SparkSession):
+    """Hadoop's file system classes, or ``None`` without a JVM gateway (Spark Connect)."""
+    try:
+        sc = spark.sparkContext
+        return sc._jvm, sc._jsc.hadoopConfiguration()
+    except Exception:
+        return None
+
+
+def _local(path: str) -> str:
+    if "://" in path and not path.startswith("file:"):
+        raise RuntimeError(f"listing {path} needs a classic Spark session")
+    return path.replace("file://", "", 1).replace("file:", "", 1)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+    hadoop = _hadoop(spark)
+    if hadoop is None:
+        return os.path.exists(_local(path))
+    jvm, conf = hadoop
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers N of sub-folders ``<prefix>=N`` of ``path`` holding a ``_SUCCESS`` marker."""
-    fs, hpath = _fs_and_path(spark, path)
+    pattern = re.compile(rf"^{re.escape(prefix)}=(\d+)$")
+    hadoop = _hadoop(spark)
+    if hadoop is None:
+        root = _local(path)
+        if not os.path.isdir(root):
+            return []
+        names = [n for n in os.listdir(root) if os.path.exists(os.path.join(root, n, "_SUCCESS"))]
+        return sorted(int(m.group(1)) for m in map(pattern.match, names) if m)
+    jvm, conf = hadoop
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
     if not fs.exists(hpath):
         return []
-    jvm = spark.sparkContext._jvm
-    pattern = re.compile(rf"^{re.escape(prefix)}=(\d+)$")
     out = []
     for status in fs.listStatus(hpath):
         m = pattern.match(status.getPath().getName())

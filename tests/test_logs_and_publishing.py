@@ -140,3 +140,20 @@ def test_group_kafka_options_follow_plan_and_settings(spark, data_root):
     assert opts["subscribe"] == "register_topic"
     assert opts["maxOffsetsPerTrigger"] == str(100 * 3 * len(plan))
     assert not any(k.startswith("kafka.") and k != "kafka.bootstrap.servers" for k in opts)
+
+
+def test_storage_checks_work_without_a_jvm_gateway():
+    from regflow.sources import storage
+
+    class NoContext:
+        @property
+        def sparkContext(self):
+            raise RuntimeError("no direct context, as under Spark Connect")
+
+    root = tempfile.mkdtemp()
+    for name in ["version=0", "version=2", "version=10", "other"]:
+        os.makedirs(os.path.join(root, name))
+    for name in ["version=0", "version=10"]:
+        open(os.path.join(root, name, "_SUCCESS"), "w").close()
+    assert storage.committed_children(NoContext(), "file:" + root, "version") == [0, 10]
+    assert storage.path_exists(NoContext(), root) and not storage.path_exists(NoContext(), root + "/x")
