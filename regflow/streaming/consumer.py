@@ -112,15 +112,23 @@ def window_distinct_estimates(stream: DataFrame, window_seconds: int = 60, slide
 def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", lateness: str = "10 minutes",
                            available_now: bool = False, trigger: str = WINDOWS_TRIGGER) -> None:
     """Run the live distinct-registrant estimate; each batch writes the windows it changed."""
+    spark = messages.sparkSession
     stream = without_redeliveries(labelled(messages, ("channel", "field_0")), event_watermark=lateness)
     est = window_distinct_estimates(stream)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outputs.estimates.write(batch, batch_id)
 
-    q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
-         .option("checkpointLocation", outputs.checkpoint("estimates"))
-         .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
+    no_data = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(no_data, "true")
+    if available_now:
+        spark.conf.set(no_data, "false")
+    try:
+        q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
+             .option("checkpointLocation", outputs.checkpoint("estimates"))
+             .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
+    finally:
+        spark.conf.set(no_data, previous)
     if available_now:
         q.awaitTermination()
 
@@ -347,6 +355,28 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
     queries = []
+    # A run that processes what is available and stops needs no extra batches
+    # that only advance the watermark; each query keeps the session setting
+    # it started with, so the setting is restored once the queries are up.
+    no_data = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(no_data, "true")
+    if available_now:
+        spark.conf.set(no_data, "false")
+    try:
+        queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
+                                 trig_totals, trig_windows, preview_rows, arrival, dedup_delay)
+    finally:
+        spark.conf.set(no_data, previous)
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+def _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
+                   trig_totals, trig_windows, preview_rows, arrival, dedup_delay):
+    queries = []
     if totals:
         queries.append(start_totals_and_offsets(stream, outputs, groupid, trig_totals))
     if windows:
@@ -354,8 +384,4 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
                                      time_col="ingested" if arrival else "timestamp"))
     if quarantine:
         queries.append(start_quarantine(messages, outputs, trig_totals, dedup_delay))
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    else:
-        spark.streams.awaitAnyTermination()
+    return queries
