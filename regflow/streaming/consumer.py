@@ -19,6 +19,10 @@ ingest-time watermark, so the dedup state holds only the keys of the last
 ``dedup_delay`` of processing time and no record is ever dropped for lateness.
 Invalid messages count nowhere but still advance offsets.
 
+Optional queries on the same source keep every invalid message
+(:func:`start_quarantine`), estimate distinct registrants per window
+(:func:`run_distinct_estimates`) or print each batch (:func:`start_console`).
+
 All sinks are idempotent (:class:`~regflow.sources.storage.BatchTable`,
 :class:`~regflow.sources.storage.VersionedTable`): a retried micro-batch
 rewrites its own output.
@@ -26,6 +30,7 @@ rewrites its own output.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +50,24 @@ WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, channel string,
 STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint"
 
 
+@contextmanager
+def _queries_started(spark: SparkSession, available_now: bool):
+    """Start queries inside this block; one-off runs skip watermark-only batches.
+
+    A run that processes what is available and stops needs no batches that
+    only advance the watermark.  Each query keeps the session setting it was
+    started with, so the setting is restored as soon as the block ends.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, "true")
+    if available_now:
+        spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
     """Message coordinates, timestamp and parse columns (null when the record is invalid)."""
     return with_registration(messages, decode_utf8("value"), list(columns), keep=[*MESSAGE_KEY, "timestamp"])
@@ -119,16 +142,10 @@ def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", late
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outputs.estimates.write(batch, batch_id)
 
-    no_data = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(no_data, "true")
-    if available_now:
-        spark.conf.set(no_data, "false")
-    try:
+    with _queries_started(spark, available_now):
         q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
              .option("checkpointLocation", outputs.checkpoint("estimates"))
              .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
-    finally:
-        spark.conf.set(no_data, previous)
     if available_now:
         q.awaitTermination()
 
@@ -354,19 +371,9 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark, keep_ingest_time=arrival)
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
-    queries = []
-    # A run that processes what is available and stops needs no extra batches
-    # that only advance the watermark; each query keeps the session setting
-    # it started with, so the setting is restored once the queries are up.
-    no_data = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(no_data, "true")
-    if available_now:
-        spark.conf.set(no_data, "false")
-    try:
+    with _queries_started(spark, available_now):
         queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
                                  trig_totals, trig_windows, preview_rows, arrival, dedup_delay)
-    finally:
-        spark.conf.set(no_data, previous)
     if available_now:
         for q in queries:
             q.awaitTermination()
