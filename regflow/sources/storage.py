@@ -91,20 +91,51 @@ class BatchTable:
             return spark.createDataFrame([], schema)
         return spark.read.parquet(f"{self.path}/batch_id={done[-1]}")
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}_snapshots"
+
     def latest_per_key(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str],
-                       schema: str | None = None) -> DataFrame:
-        """For every key, the values written by the last batch that wrote the key."""
-        if not self.batches(spark):
+                       schema: str | None = None, upto: int | None = None) -> DataFrame:
+        """For every key, the values written by the last batch that wrote the key.
+
+        Reads start from the newest snapshot (see :meth:`compact`) and add the
+        batches after it, so a long-running stream's sink stays cheap to read.
+        ``upto`` ignores batches after that id.
+        """
+        done = [b for b in self.batches(spark) if upto is None or b <= upto]
+        if not done:
             if schema is None:
                 raise FileNotFoundError(f"no committed batch under {self.path}")
             return spark.createDataFrame([], schema)
-        rows = spark.read.parquet(self.path)
-        done = self.batches(spark)
-        rows = rows.where(F.col("batch_id").isin(done))
+        snaps = [v for v in committed_children(spark, self.snapshot_path, "upto") if v <= done[-1]]
+        newer = [b for b in done if not snaps or b > snaps[-1]]
+        cols = [*keys, *values]
+        rows = None
+        if newer:
+            rows = (spark.read.parquet(self.path).where(F.col("batch_id").isin(newer))
+                    .select(*cols, "batch_id"))
+        if snaps:
+            base = spark.read.parquet(f"{self.snapshot_path}/upto={snaps[-1]}").select(
+                *cols, F.lit(snaps[-1]).cast("int").alias("batch_id"))
+            rows = base if rows is None else base.unionByName(rows)
         picked = rows.groupBy(*keys).agg(
             F.max_by(F.struct(*[F.col(v) for v in values]), "batch_id").alias("_v"))
         return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
+    def compact(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str]) -> int | None:
+        """Write the latest values per key up to the last committed batch as a snapshot.
+
+        Later reads start from it; batch folders stay in place.  Returns the
+        batch id the snapshot covers, or ``None`` when there is nothing yet.
+        """
+        done = self.batches(spark)
+        if not done:
+            return None
+        snap = self.latest_per_key(spark, keys, values, upto=done[-1])
+        snap.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={done[-1]}")
+        return done[-1]
+
 
 class VersionedTable:
     """Whole-table versions ``version=N``; the highest committed version is current."""

@@ -157,3 +157,15 @@ def test_storage_checks_work_without_a_jvm_gateway():
         open(os.path.join(root, name, "_SUCCESS"), "w").close()
     assert storage.committed_children(NoContext(), "file:" + root, "version") == [0, 10]
     assert storage.path_exists(NoContext(), root) and not storage.path_exists(NoContext(), root + "/x")
+
+
+def test_batch_table_compaction_keeps_latest_values(spark):
+    t = BatchTable(os.path.join(tempfile.mkdtemp(), "w"))
+    schema = "key string, v long"
+    t.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    t.write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert t.compact(spark, ["key"], ["v"]) == 1
+    t.write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    got = {r.key: r.v for r in t.latest_per_key(spark, ["key"], ["v"]).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1}
+    assert {r.key: r.v for r in t.latest_per_key(spark, ["key"], ["v"], upto=1).collect()} == {"a": 2, "b": 1}
