@@ -50,22 +50,47 @@ WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, channel string,
 STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint"
 
 
-@contextmanager
-def _queries_started(spark: SparkSession, available_now: bool):
-    """Start queries inside this block; one-off runs skip watermark-only batches.
+def default_state_partitions(spark: SparkSession) -> int | None:
+    """The session's task slots: one state partition per core by default."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return None
+
 
-    A run that processes what is available and stops needs no batches that
-    only advance the watermark.  Each query keeps the session setting it was
-    started with, so the setting is restored as soon as the block ends.
+@contextmanager
+def _queries_started(spark: SparkSession, available_now: bool, state_partitions: int | None = None):
+    """Start queries inside this block with the stream's own settings.
+
+    * State partitions: a stream's state is split into
+      ``spark.sql.shuffle.partitions`` parts when it first starts, and its
+      checkpoint keeps that number.  Adaptive execution does not resize
+      streaming stages, so a batch-sized default (often 200) would give every
+      micro-batch hundreds of tiny state tasks.  ``state_partitions`` (the
+      session's cores by default) is used instead.
+    * A run that processes what is available and stops needs no batches
+      that only advance the watermark.
+
+    Each query keeps the session settings it was started with, so they are
+    restored as soon as the block ends.
     """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, "true")
+    wanted = {}
+    parts = state_partitions or default_state_partitions(spark)
+    if parts:
+        wanted["spark.sql.shuffle.partitions"] = str(int(parts))
     if available_now:
-        spark.conf.set(key, "false")
+        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
@@ -133,7 +158,8 @@ def window_distinct_estimates(stream: DataFrame, window_seconds: int = 60, slide
 
 
 def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", lateness: str = "10 minutes",
-                           available_now: bool = False, trigger: str = WINDOWS_TRIGGER) -> None:
+                           available_now: bool = False, trigger: str = WINDOWS_TRIGGER,
+                           state_partitions: int | None = None) -> None:
     """Run the live distinct-registrant estimate; each batch writes the windows it changed."""
     spark = messages.sparkSession
     stream = without_redeliveries(labelled(messages, ("channel", "field_0")), event_watermark=lateness)
@@ -142,7 +168,7 @@ def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", late
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outputs.estimates.write(batch, batch_id)
 
-    with _queries_started(spark, available_now):
+    with _queries_started(spark, available_now, state_partitions):
         q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
              .option("checkpointLocation", outputs.checkpoint("estimates"))
              .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
@@ -345,7 +371,8 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
                  dedup_delay: str = DEDUP_DELAY, totals: bool = True, windows: bool = True,
                  event_watermark: str | None = None, preview_rows: int = 0,
                  totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER,
-                 window_time: str = "event", quarantine: bool = False) -> None:
+                 window_time: str = "event", quarantine: bool = False,
+                 state_partitions: int | None = None) -> None:
     """Run the consumer on a streaming source of messages.
 
     ``window_time="arrival"`` counts windows over the time messages are
@@ -354,6 +381,9 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     ``"event"`` counts over message timestamps.  ``quarantine=True`` adds a
     third query that keeps every invalid message (see :func:`start_quarantine`).
 
+    ``state_partitions`` fixes how many parts the streaming state is split
+    into when the queries first start (the session's cores by default).
+
     ``available_now`` processes what is available and returns (backfills,
     tests, scheduled runs); otherwise the queries run until stopped.  Running
     again on the same ``outputs`` resumes from the checkpoints.
@@ -371,7 +401,7 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark, keep_ingest_time=arrival)
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
-    with _queries_started(spark, available_now):
+    with _queries_started(spark, available_now, state_partitions):
         queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
                                  trig_totals, trig_windows, preview_rows, arrival, dedup_delay)
     if available_now:
