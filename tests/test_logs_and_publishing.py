@@ -169,3 +169,13 @@ def test_batch_table_compaction_keeps_latest_values(spark):
     got = {r.key: r.v for r in t.latest_per_key(spark, ["key"], ["v"]).collect()}
     assert got == {"a": 2, "b": 3, "c": 1}
     assert {r.key: r.v for r in t.latest_per_key(spark, ["key"], ["v"], upto=1).collect()} == {"a": 2, "b": 1}
+
+
+def test_offset_store_merge_statements():
+    from regflow.sources.offset_store_jdbc import MERGE_SQL
+
+    standard = MERGE_SQL["standard"].format(store="offset_manager", staging="offset_staging")
+    assert standard.startswith("MERGE INTO offset_manager t USING offset_staging s")
+    assert 't."partition" = s."partition"' in standard and "WHEN NOT MATCHED THEN INSERT" in standard
+    mysql = MERGE_SQL["mysql"].format(store="offset_manager", staging="offset_staging")
+    assert mysql.startswith("REPLACE INTO offset_manager") and "`partition`" in mysql
