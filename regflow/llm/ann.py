@@ -22,8 +22,10 @@ from regflow.llm.vector_tiles import Best, Search, search_tiles, usable_vectors
 
 # Width of the error bound in standard deviations of the estimate.
 ERROR_WIDTH = 3.0
+# Sizes of one estimate matrix, and pairs scored exactly at once: together they bound a task's memory.
 _ROWS_AT_ONCE = 1024
-_QUERIES_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def rotation(dimension: int, seed: int) -> np.ndarray:
@@ -90,8 +92,12 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, seed: int = 0) -> Data
                         floor = np.partition(estimate - bound, -k, axis=1)[:, -k]
                         least = np.maximum(least, floor)
                     query, row = np.nonzero((estimate + bound >= least[:, None]) & (estimate > -np.inf))
-                    exact = np.einsum("ij,ij->i", asked[query + b], vectors[row + a])
-                    best.add(query + b, ids[row + a], exact)
+                    query, row = query + b, row + a
+                    exact = np.concatenate([np.empty(0)] + [
+                        np.einsum("ij,ij->i", asked[query[c:c + _PAIRS_AT_ONCE]], vectors[row[c:c + _PAIRS_AT_ONCE]])
+                        for c in range(0, len(query), _PAIRS_AT_ONCE)])
+                    enters = exact >= best.threshold()[query]
+                    best.add(query[enters], ids[row[enters]], exact[enters])
 
         return offer
 
