@@ -91,34 +91,45 @@ def inverse_frequencies(texts: DataFrame, text_col: str, vocabulary: list[str])
     return {w: math.log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) + 1 for w in vocabulary}
 
 
-def _rare_postings(template: Template, idf: dict[str, float]) -> list[tuple[str, int]]:
+def rare_postings(template: Template, idf: dict[str, float]) -> list[tuple[str, int]]:
+    """The phrase's ``RARE_WORDS`` rarest words with their places in it; a short phrase repeats its last one."""
     phrase = list(enumerate(template.phrase.split()))
-    return [(word, at) for at, word in sorted(phrase, key=lambda p: (-idf[p[1]], p[0]))[:RARE_WORDS]]
+    rarest = [(word, at) for at, word in sorted(phrase, key=lambda p: (-idf[p[1]], p[0]))[:RARE_WORDS]]
+    return rarest + rarest[-1:] * (RARE_WORDS - len(rarest))
 
 
-def _shifted_places(hits: Column, word: str, offset: int) -> Column:
-    """Where a phrase would start if each hit of ``word`` were its word number ``offset``."""
-    return F.transform(F.filter(hits, lambda hit: hit["word"] == word), lambda hit: hit["at"] - offset)
+def _template_table(base: tuple[Template, ...], more: tuple[Template, ...], idf: dict[str, float]) -> Column:
+    """All templates as one constant array of structs."""
+    rows = []
+    for i, t in enumerate(base + more):
+        total = sum(idf[w] for w in t.words)
+        rare = ", ".join(f"named_struct('word', '{w}', 'at', {at})" for w, at in rare_postings(t, idf))
+        weights = ", ".join(f"{idf[w] / total!r}D" for w in t.words)
+        rows.append(f"named_struct('label', '{t.label}', 'is_base', {str(i < len(base)).lower()}, "
+                    f"'phrase', split('{t.phrase}', ' '), 'phrase_at', {t.phrase_at}, "
+                    f"'notice', split('{' '.join(t.words)}', ' '), 'weights', array({weights}), 'rare', array({rare}))")
+    return F.expr(f"array({', '.join(rows)})")
 
 
-def _phrase_places(template: Template, idf: dict[str, float], words: Column, hits: Column) -> Column:
+def _phrase_places(template: Column, words: Column, hits: Column) -> Column:
     """Word numbers at which the template's key phrase starts, in text order."""
-    phrase = template.phrase.split()
-    expected = F.array(*[F.lit(w) for w in phrase])
-    agreed = reduce(F.array_intersect, [_shifted_places(hits, w, at) for w, at in _rare_postings(template, idf)])
-    return F.filter(agreed, lambda at: (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, len(phrase)) == expected))
+    def shifted(posting: Column) -> Column:
+        return F.transform(F.filter(hits, lambda hit: hit["word"] == posting["word"]), lambda hit: hit["at"] - posting["at"])
 
+    agreed = reduce(F.array_intersect, [shifted(template["rare"][i]) for i in range(RARE_WORDS)])
+    phrase = template["phrase"]
+    return F.filter(agreed, lambda at: (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, F.size(phrase)) == phrase))
 
-def _coverage(template: Template, idf: dict[str, float], words: Column, places: Column) -> Column:
-    """Largest share of the template's word weight in place around any of ``places``."""
-    total = sum(idf[w] for w in template.words)
 
+def _coverage(template: Column, words: Column, places: Column) -> Column:
+    """Largest share of the notice's word weight in place around any of ``places``."""
     def share(at: Column) -> Column:
-        return reduce(lambda a, b: a + b, [
-            F.when(F.get(words, at + (i - template.phrase_at)) == w, idf[w] / total).otherwise(0.0)
-            for i, w in enumerate(template.words)])
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(template["notice"]) - 1), F.lit(0.0),
+            lambda total, i: total + F.when(F.get(words, at + i - template["phrase_at"]) == F.get(template["notice"], i),
+                                            F.get(template["weights"], i)).otherwise(0.0))
 
-    return F.coalesce(F.array_max(F.transform(places, share)), F.lit(0.0))
+    return F.array_max(F.transform(places, share))
 
 
 def scan_licences(texts: DataFrame, id_col: str, text_col: str, base: tuple[Template, ...] = BASE_TEMPLATES,
@@ -134,31 +145,29 @@ def scan_licences(texts: DataFrame, id_col: str, text_col: str, base: tuple[Temp
     """
     templates = base + more
     idf = inverse_frequencies(texts, text_col, sorted({w for t in templates for w in t.words}))
-    rare = sorted({w for t in templates for w, _ in _rare_postings(t, idf)})
-    known = F.array(*[F.lit(w) for w in rare])
-    words, hits = F.col("_words"), F.col("_hits")
-    found = (
+    known = F.array(*[F.lit(w) for w in sorted({w for t in templates for w, _ in rare_postings(t, idf)})])
+    words, hits, found = F.col("_words"), F.col("_hits"), F.col("_found")
+    scanned = (
         texts.select(F.col(id_col).alias("doc_id"), text_words(F.col(text_col)).alias("_words"))
         .withColumn("_hits", F.when(
             F.arrays_overlap(words, known),
             F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                     lambda h: F.array_contains(known, h["word"])))))
-    empty = F.array().cast("array<int>")
-    places = [F.coalesce(_phrase_places(t, idf, words, hits), empty).alias(f"_places{i}")
-              for i, t in enumerate(templates)]
-    placed = found.select("doc_id", F.size(words).cast("long").alias("n_words"), "_words",
-                          F.when(hits.isNotNull(), F.struct(*places)).alias("_found"))
-
-    def labels(count: int) -> Column:
-        named = [F.when(F.size(F.col(f"_found._places{i}")) > 0, F.lit(t.label)) for i, t in enumerate(templates[:count])]
-        return F.array_sort(F.array_distinct(F.array_compact(F.array(*named))))
-
-    def labelled(places: Column, label: str) -> Column:
-        return F.transform(F.coalesce(places, empty),
-                           lambda at: F.struct(F.lit(label).alias("label"), at.cast("long").alias("at")))
-
-    base_places = F.flatten(F.array(*[labelled(F.col(f"_found._places{i}"), t.label) for i, t in enumerate(base)]))
-    score = F.greatest(*[_coverage(t, idf, words, F.col(f"_found._places{i}")) for i, t in enumerate(templates)])
-    return placed.select("doc_id", "n_words", base_places.alias("places"), labels(len(base)).alias("base_labels"),
-                         labels(len(templates)).alias("labels"),
-                         F.when(F.col("_found").isNull(), 0.0).otherwise(F.least(score, F.lit(1.0))).alias("score"))
+                     lambda h: F.array_contains(known, h["word"]))))
+        .withColumn("_found", F.when(hits.isNotNull(), F.filter(
+            F.transform(_template_table(base, more, idf),
+                        lambda t: F.struct(t.alias("template"), _phrase_places(t, words, hits).alias("at"))),
+            lambda f: F.size(f["at"]) > 0))))
+
+    def labels(of: Column) -> Column:
+        named = F.transform(of, lambda f: f["template"]["label"])
+        return F.coalesce(F.sort_array(F.array_distinct(named)), F.array().cast("array<string>"))
+
+    of_base = F.filter(found, lambda f: f["template"]["is_base"])
+    places = F.flatten(F.transform(of_base, lambda f: F.transform(
+        f["at"], lambda at: F.struct(f["template"]["label"].alias("label"), at.cast("long").alias("at")))))
+    score = F.array_max(F.transform(found, lambda f: _coverage(f["template"], words, f["at"])))
+    return scanned.select(
+        "doc_id", F.size(words).cast("long").alias("n_words"),
+        F.coalesce(places, F.array().cast("array<struct<label:string,at:bigint>>")).alias("places"),
+        labels(of_base).alias("base_labels"), labels(found).alias("labels"),
+        F.least(F.coalesce(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
