@@ -168,6 +168,29 @@ def daily_distinct(regs: DataFrame, id_col: str = "field_0", time_col: str = "ti
         F.count(F.when(F.col("_id") != "", True)).alias("registrants"))
 
 
+def first_registrations_daily(regs: DataFrame, id_col: str = "field_0", time_col: str = "timestamp",
+                              channels: tuple[str, ...] = ("PC", "APP", "Other")) -> DataFrame:
+    """Per UTC day and channel: ids seen for the first time, and ids so far.
+
+    An id counts once, where its earliest record lies (ties by partition,
+    then offset); empty ids do not count.  Every day from the first to the
+    last record has a row for each of ``channels``, also without new ids.
+    """
+    day = utc_date(time_col)
+    per_id = (regs.where(F.col(id_col) != "").groupBy(id_col)
+              .agg(F.min(F.struct(time_col, "partition", "offset", day.alias("day"), "channel")).alias("first"),
+                   F.max(day).alias("last_day")))
+    # One row per day and channel from here on.
+    daily = per_id.groupBy("first.day", "first.channel").agg(
+        F.count(F.lit(1)).alias("new_registrants"), F.max("last_day").alias("last_day"))
+    span = daily.agg(F.min("day").alias("a"), F.max("last_day").alias("b")).where("a is not null")
+    grid = span.select(F.explode(F.sequence("a", "b")).alias("day")).select(
+        "day", F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel"))
+    so_far = Window.partitionBy("channel").orderBy("day")
+    return (grid.join(daily.drop("last_day"), ["day", "channel"], "left").fillna(0, ["new_registrants"])
+            .withColumn("total_registrants", F.sum("new_registrants").over(so_far)))
+
+
 def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
     """The ``n`` ids with most records, ties by id; share of all records.
 

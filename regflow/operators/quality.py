@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions.records import FIELD_COUNT, field_count
 from regflow.functions.timebins import micros_between, utc_hour, utc_minute
-from regflow.operators.ordered import chunked_prior_max
+from regflow.operators.ordered import chunked_prior_max, chunked_running_sum
 from regflow.operators.records import parsed_messages
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
@@ -57,22 +57,45 @@ def retry_burst_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
     """Producer retries per topic partition and UTC minute, with their share.
 
     A retry is a message whose exact value was already sent to the same
-    partition at a lower offset.  The first offset of every value is found by
-    an aggregate that combines map-side (a value sent very often shrinks to
-    one partial row per task) and joined back on ``(topic, partition,
-    value)``; adaptive execution splits a skewed join key.  Every minute
-    with messages gets a row, with zero retries when there were none.
+    partition at a lower offset.  Every value has one message that is no
+    retry, its first, so a minute's retries are its messages with a value less
+    the values first seen in it.  Both sides are counts that combine map-side,
+    and no message is joined on its value.  Every minute with messages gets a
+    row, with zero retries when there were none.
     """
-    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
-    minute = utc_minute("timestamp").alias("minute")
+    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique) \
+        .withColumn("minute", utc_minute("timestamp"))
     firsts = (msgs.where(F.col("value").isNotNull()).groupBy(*PARTITION_KEY, "value")
-              .agg(F.min("offset").alias("first_offset")))
-    tagged = msgs.join(firsts, [*PARTITION_KEY, "value"], "left").select(
-        *PARTITION_KEY, minute, (F.col("offset") > F.col("first_offset")).alias("retry"))
-    out = tagged.groupBy(*PARTITION_KEY, "minute").agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("retry"), True)).alias("retries"))
-    return out.select(*PARTITION_KEY, "minute", "messages", "retries",
-                      (F.col("retries") / F.col("messages")).alias("retry_share"))
+              .agg(F.min_by("minute", "offset").alias("minute"))
+              .groupBy(*PARTITION_KEY, "minute").agg(F.count(F.lit(1)).alias("firsts")))
+    per_minute = msgs.groupBy(*PARTITION_KEY, "minute").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("value").alias("valued"))
+    retries = F.col("valued") - F.coalesce("firsts", F.lit(0))
+    return per_minute.join(firsts, [*PARTITION_KEY, "minute"], "left").select(
+        *PARTITION_KEY, "minute", "messages", retries.alias("retries"), (retries / F.col("messages")).alias("retry_share"))
+
+
+def publish_delay(regs: DataFrame, logged_col: str = "field_2", time_col: str = "timestamp") -> DataFrame:
+    """Per UTC hour: records, those without a logged time, and exact delay percentiles.
+
+    The logged time is UTC text ``yyyy-MM-dd HH:mm:ss``; any other text is
+    none.  A percentile is the smallest delay that at least so many of the
+    hour's delays do not exceed, found from running counts per delay, which
+    stay distributed within an hour.
+    """
+    logged = F.when(F.col(logged_col).rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"),
+                    F.concat(logged_col, F.lit("Z")).try_cast("timestamp"))
+    timed = regs.select(utc_hour(time_col).alias("hour"), micros_between(logged, time_col).alias("delay_us"))
+    per_hour = timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"), F.count("delay_us").alias("timed"), F.max("delay_us").alias("max_us"))
+    per_delay = timed.where(F.col("delay_us").isNotNull()).groupBy("hour", "delay_us").agg(F.count(F.lit(1)).alias("n"))
+    running = chunked_running_sum(per_delay, ["hour"], "delay_us", "n", out="upto", width=60_000_000)
+    ranked = running.join(per_hour.select("hour", "timed"), "hour")
+    found = ranked.groupBy("hour").agg(*[
+        F.min(F.when(F.col("upto") * 100 >= F.col("timed") * share, F.col("delay_us"))).alias(name)
+        for name, share in (("median_us", 50), ("p95_us", 95))])
+    return per_hour.join(found, "hour", "left").select(
+        "hour", "records", (F.col("records") - F.col("timed")).alias("untimed"), "median_us", "p95_us", "max_us")
 
 
 def partition_balance(messages: DataFrame, unique: bool = False) -> DataFrame:

@@ -106,7 +106,18 @@ def distinct_registrants(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_registrants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct registrants per channel in each sliding 60-second window."""
     regs = _registrations(spark, base_dir, ["field_0", "channel"])
-    return counts.approx_distinct_in_windows(regs)
+    return counts.approx_distinct_in_windows(regs).drop("window_end")
+
+
+def new_registrants_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-time registrants per UTC day and channel, and all registrants so far."""
+    return counts.first_registrations_daily(
+        _registrations(spark, base_dir, ["field_0", "channel"]))
+
+
+def publish_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour, how long registrations took from their logged time to the topic."""
+    return quality.publish_delay(_registrations(spark, base_dir, ["field_2"]))
 
 
 def top_registrants(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,12 +56,17 @@ def sliding_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.final_windows(spark)
 
 
-def sliding_counts_watermarked(spark: SparkSession, base_dir: str,
-                               lateness: str = "10 minutes") -> DataFrame:
-    """Sliding windows with a lateness watermark: bounded state, late records dropped."""
+def sliding_counts_watermarked(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
+                               messages: DataFrame | None = None) -> DataFrame:
+    """Sliding windows with a lateness watermark: bounded state, late records dropped.
+
+    ``messages`` is a live stream to read instead of the archive.  A record is
+    late only against earlier micro-batches, so the archive read in one batch
+    drops nothing.
+    """
     out = ConsumerOutputs(new_work_dir(spark, "sliding-counts-watermarked"))
-    run_consumer(archive_stream(spark, base_dir, [REGISTRATION_TOPIC]), out, None,
-                 available_now=True, totals=False, event_watermark=lateness)
+    stream = archive_stream(spark, base_dir, [REGISTRATION_TOPIC]) if messages is None else messages
+    run_consumer(stream, out, None, available_now=True, totals=False, event_watermark=lateness)
     return out.final_windows(spark)
 
 
@@ -243,6 +248,6 @@ def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_
     stream = raw.select("topic", "partition", "offset", "timestamp",
                         F.col("timestampType").alias("timestamp_type"), "key", "value")
     store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
-    run_consumer(stream, ConsumerOutputs(work_dir), groupid, initial_store=store,
+    run_consumer(stream, ConsumerOutputs(work_dir), groupid, initial_store=store, unique_source=True,
                  totals_trigger=f"{int(settings['batch_seconds'])} seconds",
                  windows_trigger=f"{2 * int(settings['batch_seconds'])} seconds")

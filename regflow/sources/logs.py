@@ -42,6 +42,9 @@ def read_log_files(spark: SparkSession, root: str, glob: str | None = None) -> D
 
 
 def _relative(path_col, root: str):
-    """``path_col`` (a file URI) as a path relative to the ``root`` folder."""
+    """``path_col`` (a file URI) as a path relative to the ``root`` folder.
+
+    A file URI spells a space as ``%20`` and keeps ``+``, which form decoding would turn into a space.
+    """
     tail = root.rstrip("/").split("://")[-1].lstrip("/")
-    return F.regexp_replace(F.url_decode(path_col), "^.*?\\Q" + tail + "\\E/", "")
+    return F.regexp_replace(F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B"))), "^.*?\\Q" + tail + "\\E/", "")

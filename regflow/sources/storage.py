@@ -167,12 +167,27 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/version={int(version)}")
 
 
+def touched_partitions(rows: DataFrame, stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``stored`` without the partitions that hold none of the ``partition_by`` values of ``rows``.
+
+    The values are read first, so the scan is given a plain filter and lists
+    only the folders it needs.
+    """
+    for name in partition_by:
+        values = [row[0] for row in rows.select(name).distinct().collect()]
+        known = [v for v in values if v is not None]
+        touched = F.col(name).isin(known)
+        stored = stored.where(touched | F.col(name).isNull() if len(known) < len(values) else touched)
+    return stored
+
+
 def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
                  partition_by: Sequence[str] = ()) -> None:
     """Append the rows whose key is not yet in the table at ``path``.
 
-    Including the partition columns in ``keys`` lets Spark prune the stored
-    side to the partitions the new rows touch.  Spark's job commit makes the
+    Only the stored partitions that the new rows touch are read: their
+    ``partition_by`` values, as few as the table's folders, filter the stored
+    side.  Spark's job commit makes the
     append all-or-nothing, so a failed run can simply be repeated.
     """
     keys = list(keys)
@@ -180,7 +195,8 @@ def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence
     if path_exists(spark, path):
         # The rows' schema also reads a table whose earlier loads were empty
         # (such a table has no data files to take a schema from).
-        stored = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = touched_partitions(rows, stored, partition_by).select(*keys)
         new = rows.join(stored, keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:

@@ -14,9 +14,9 @@ its own checkpoint:
   changed.
 
 Messages are (topic, partition, offset); a message delivered twice counts
-once.  Duplicates are removed with ``dropDuplicatesWithinWatermark`` on an
-ingest-time watermark, so the dedup state holds only the keys of the last
-``dedup_delay`` of processing time and no record is ever dropped for lateness.
+once, however late the copy arrives: the state keeps the key of every message
+read.  A source that delivers each offset once, as one Kafka query does, needs
+no such state (``unique_source=True``).
 Invalid messages count nowhere but still advance offsets.
 
 Optional queries on the same source keep every invalid message
@@ -40,7 +40,8 @@ from regflow.functions.records import decode_utf8, with_registration
 from regflow.sources.storage import BatchTable, VersionedTable
 from regflow.sources.topics import MESSAGE_KEY
 
-DEDUP_DELAY = "1 hour"
+# How long windows over arrival time wait for a slow task's records.
+ARRIVAL_DELAY = "1 minute"
 TOTALS_TRIGGER = "3 seconds"
 WINDOWS_TRIGGER = "6 seconds"
 STORE_KEY = ["groupid", "topic", "partition"]
@@ -98,24 +99,26 @@ def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
     return with_registration(messages, decode_utf8("value"), list(columns), keep=[*MESSAGE_KEY, "timestamp"])
 
 
-def without_redeliveries(stream: DataFrame, dedup_delay: str = DEDUP_DELAY,
-                         event_watermark: str | None = None, keep_ingest_time: bool = False) -> DataFrame:
-    """Drop repeated ``(topic, partition, offset)`` with bounded state.
+def without_redeliveries(stream: DataFrame, event_watermark: str | None = None, keep_ingest_time: bool = False,
+                         unique_source: bool = False) -> DataFrame:
+    """Drop repeated ``(topic, partition, offset)``.
 
-    By default the state is bounded by ingest time, so nothing is ever late.
-    With ``event_watermark`` the stream is watermarked on its ``timestamp``
-    instead: repeats of a message share its timestamp, so they are still
-    found, and records later than the watermark are dropped.
+    By default every message's key stays in the state, so a copy is found
+    however late it arrives and no record is ever late.  With
+    ``unique_source`` the source itself never repeats an offset and nothing
+    is kept.  With ``event_watermark`` the stream is watermarked on its
+    ``timestamp``, which bounds the state: repeats of a message share its
+    timestamp, so they are still found, and records later than the watermark
+    are dropped.
 
     ``keep_ingest_time`` keeps the ingest time as column ``ingested`` for
     windows over arrival time (see :func:`window_counts`).
     """
     if event_watermark:
         return stream.withWatermark("timestamp", event_watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    deduped = (stream.withColumn("ingested", F.current_timestamp())
-               .withWatermark("ingested", dedup_delay)
-               .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return deduped if keep_ingest_time else deduped.drop("ingested")
+    if keep_ingest_time:
+        stream = stream.withColumn("ingested", F.current_timestamp()).withWatermark("ingested", ARRIVAL_DELAY)
+    return stream if unique_source else stream.dropDuplicates(MESSAGE_KEY)
 
 
 def window_counts(stream: DataFrame, window_seconds: int = 60, slide_seconds: int = 6,
@@ -177,9 +180,14 @@ def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", late
 
 
 def partition_progress(stream: DataFrame) -> DataFrame:
-    """Streaming record count and highest offset per partition and channel."""
-    return stream.groupBy("topic", "partition", "channel").agg(
-        F.count(F.lit(1)).alias("n"), F.max("offset").alias("last_offset"))
+    """Streaming record count and highest offset per partition and channel.
+
+    ``in_batch`` tells whether the current micro-batch added to the row; its
+    time is the same for all its records, and for a retry of it.
+    """
+    counted = stream.withColumn("read_at", F.current_timestamp()).groupBy("topic", "partition", "channel").agg(
+        F.count(F.lit(1)).alias("n"), F.max("offset").alias("last_offset"), F.max("read_at").alias("read_at"))
+    return counted.withColumn("in_batch", F.col("read_at") == F.current_timestamp()).drop("read_at")
 
 
 @dataclass
@@ -232,9 +240,11 @@ class ConsumerOutputs:
 
 def commit_offsets(spark: SparkSession, store: VersionedTable, groupid: str,
                    progress: DataFrame, batch_id: int) -> None:
-    """Replace the group's offsets for partitions that advanced; other rows stay.
+    """Replace the group's offsets for the partitions in ``progress``; other rows stay.
 
-    ``progress`` has ``topic, partition, until_offset``.  The new store is
+    ``progress`` has ``topic, partition, until_offset`` of the partitions read
+    in the batch, so a position that someone reset stays while its partition
+    is idle.  The new store is
     written as version ``batch_id + 1`` from the last version before it, so a
     retried batch produces the same version again.  Failures raise.
     """
@@ -266,8 +276,9 @@ def start_totals_and_offsets(stream: DataFrame, outputs: ConsumerOutputs, groupi
                       .agg(F.sum("n").cast("long").alias("total")))
             outputs.totals.write(totals, batch_id)
             if groupid is not None:
-                offsets = batch.groupBy("topic", "partition").agg(
-                    (F.max("last_offset") + 1).alias("until_offset"))
+                offsets = (batch.groupBy("topic", "partition")
+                           .agg((F.max("last_offset") + 1).alias("until_offset"), F.max("in_batch").alias("in_batch"))
+                           .where("in_batch").drop("in_batch"))
                 commit_offsets(spark, outputs.offsets, groupid, offsets, batch_id)
         finally:
             batch.unpersist()
@@ -287,9 +298,15 @@ def start_windows(stream: DataFrame, outputs: ConsumerOutputs, trigger: dict | N
     counts = window_counts(stream, time_col=time_col)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        outputs.windows.write(batch, batch_id)
-        if preview_rows:
+        if not preview_rows:
+            outputs.windows.write(batch, batch_id)
+            return
+        batch = batch.persist()
+        try:
+            outputs.windows.write(batch, batch_id)
             print_preview(batch, batch_id, preview_rows, outputs)
+        finally:
+            batch.unpersist()
 
     return (counts.writeStream.outputMode("update").foreachBatch(per_batch)
             .option("checkpointLocation", outputs.checkpoint("windows"))
@@ -297,7 +314,7 @@ def start_windows(stream: DataFrame, outputs: ConsumerOutputs, trigger: dict | N
 
 
 def start_quarantine(messages: DataFrame, outputs: ConsumerOutputs, trigger: dict | None = None,
-                     dedup_delay: str = DEDUP_DELAY):
+                     unique_source: bool = False):
     """Start a query that sets every invalid message aside with its reason.
 
     Each micro-batch writes its invalid messages (raw value, ``null_value`` or
@@ -306,7 +323,7 @@ def start_quarantine(messages: DataFrame, outputs: ConsumerOutputs, trigger: dic
     """
     parsed = with_registration(messages, decode_utf8("value"), ["valid", "field_count", "null_value"],
                                keep=[*MESSAGE_KEY, "timestamp", "value"])
-    bad = without_redeliveries(parsed.where(~F.col("valid")), dedup_delay).select(
+    bad = without_redeliveries(parsed.where(~F.col("valid")), unique_source=unique_source).select(
         *MESSAGE_KEY,
         F.when(F.col("null_value"), "null_value").otherwise("field_count").alias("reason"),
         "field_count", "value")
@@ -351,7 +368,7 @@ def start_console(stream: DataFrame, checkpoint: str, rows: int = 10,
             .trigger(processingTime=trigger).start())
 
 
-def resume_from(messages: DataFrame, starts: DataFrame, broadcast: bool = True) -> DataFrame:
+def resume_from(messages: DataFrame, starts: DataFrame, broadcast: bool = False) -> DataFrame:
     """Keep messages at or after their partition's start offset.
 
     ``starts`` has one row per ``(topic, partition)`` with ``start_offset``;
@@ -368,7 +385,7 @@ def resume_from(messages: DataFrame, starts: DataFrame, broadcast: bool = True)
 
 def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | None,
                  initial_store: DataFrame | None = None, available_now: bool = False,
-                 dedup_delay: str = DEDUP_DELAY, totals: bool = True, windows: bool = True,
+                 unique_source: bool = False, totals: bool = True, windows: bool = True,
                  event_watermark: str | None = None, preview_rows: int = 0,
                  totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER,
                  window_time: str = "event", quarantine: bool = False,
@@ -376,16 +393,18 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     """Run the consumer on a streaming source of messages.
 
     ``window_time="arrival"`` counts windows over the time messages are
-    consumed, as a processing-time consumer does: the ingest watermark then
-    also bounds the window state, and no record is ever late.  The default
+    consumed, as a processing-time consumer does: an ingest-time watermark then
+    bounds the window state, and no record is ever late.  The default
     ``"event"`` counts over message timestamps.  ``quarantine=True`` adds a
     third query that keeps every invalid message (see :func:`start_quarantine`).
 
-    ``state_partitions`` fixes how many parts the streaming state is split
+    ``unique_source=True`` says that the source delivers each offset once, so
+    no keys are kept to find copies.  ``state_partitions`` fixes how many parts the streaming state is split
     into when the queries first start (the session's cores by default).
 
     ``available_now`` processes what is available and returns (backfills,
-    tests, scheduled runs); otherwise the queries run until stopped.  Running
+    tests, scheduled runs); otherwise this call returns once any of its queries
+    is stopped, stops the others, and raises if one failed.  Running
     again on the same ``outputs`` resumes from the checkpoints.
     """
     spark = messages.sparkSession
@@ -398,21 +417,34 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     arrival = window_time == "arrival"
     if arrival and event_watermark:
         raise ValueError("arrival-time windows use the ingest watermark, not an event watermark")
-    stream = without_redeliveries(labelled(messages), dedup_delay, event_watermark, keep_ingest_time=arrival)
+    stream = without_redeliveries(labelled(messages), event_watermark, arrival, unique_source)
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
     with _queries_started(spark, available_now, state_partitions):
         queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
-                                 trig_totals, trig_windows, preview_rows, arrival, dedup_delay)
+                                 trig_totals, trig_windows, preview_rows, arrival, unique_source)
     if available_now:
         for q in queries:
             q.awaitTermination()
     else:
-        spark.streams.awaitAnyTermination()
+        _wait_for_first(queries)
+
+
+def _wait_for_first(queries) -> None:
+    """Return once one of ``queries`` ends, with the others stopped; a failed one raises."""
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+        for q in queries:
+            if q.exception():
+                raise q.exception()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
-                   trig_totals, trig_windows, preview_rows, arrival, dedup_delay):
+                   trig_totals, trig_windows, preview_rows, arrival, unique_source):
     queries = []
     if totals:
         queries.append(start_totals_and_offsets(stream, outputs, groupid, trig_totals))
@@ -420,5 +452,5 @@ def _start_queries(messages, stream, outputs, groupid, totals, windows, quaranti
         queries.append(start_windows(stream, outputs, trig_windows, preview_rows,
                                      time_col="ingested" if arrival else "timestamp"))
     if quarantine:
-        queries.append(start_quarantine(messages, outputs, trig_totals, dedup_delay))
+        queries.append(start_quarantine(messages, outputs, trig_totals, unique_source))
     return queries

@@ -7,6 +7,7 @@ import re
 
 from regflow.operators import archive, counts, records
 from regflow.session import new_work_dir
+from regflow.sources.storage import merge_append, touched_partitions
 from regflow.sources.tables import read_table
 
 
@@ -28,3 +29,16 @@ def test_unique_archive_gives_same_counts_with_one_shuffle_less(spark, data_root
     fast = counts.sliding_counts(records.registrations(keyed, ["channel"], keep=["timestamp"], unique=True))
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, plain.collect()))
     assert _exchanges(plain) == 1 and _exchanges(fast) == 0
+
+
+def test_a_reload_reads_only_the_stored_partitions_it_touches(spark, capfd):
+    path = f"{new_work_dir(spark, 'merge-test')}/table"
+    rows = spark.createDataFrame([(i, f"day{i % 5}") for i in range(20)], "id long, day string")
+    for _ in range(2):
+        merge_append(spark, rows, path, ["id", "day"], ["day"])
+    assert spark.read.parquet(path).count() == 20
+    some = rows.where("day = 'day2'")
+    stored = touched_partitions(some, spark.read.schema(rows.schema).parquet(path), ["day"])
+    stored.explain()
+    assert "PartitionFilters: [day" in capfd.readouterr().out.replace("isnotnull(", "")
+    assert {r.day for r in stored.collect()} == {"day2"}

@@ -179,3 +179,11 @@ def test_offset_store_merge_statements():
     assert 't."partition" = s."partition"' in standard and "WHEN NOT MATCHED THEN INSERT" in standard
     mysql = MERGE_SQL["mysql"].format(store="offset_manager", staging="offset_staging")
     assert mysql.startswith("REPLACE INTO offset_manager") and "`partition`" in mysql
+
+
+def test_file_names_come_back_unchanged(spark, tmp_path):
+    folder = tmp_path / "a+b"
+    folder.mkdir()
+    (folder / "x 1%20+.log").write_text("one\ntwo\n")
+    rows = read_log_files(spark, str(tmp_path)).collect()
+    assert sorted((r.log_file, r.line_no, r.value) for r in rows) == [("a+b/x 1%20+.log", 1, "one"), ("a+b/x 1%20+.log", 2, "two")]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
+import time
 
 from regflow.operators import counts, records
 from regflow.sources.topics import MESSAGE_SCHEMA, read_archive_stream, write_file_topic
@@ -140,3 +142,54 @@ def test_stream_quarantine_keeps_invalid_messages(spark):
     spark_rows = spark.read.parquet(out.quarantine.path).collect()
     got = sorted((r.partition, r.offset, r.reason, r.field_count) for r in spark_rows)
     assert got == [(0, 1, "field_count", 2), (1, 1, "null_value", None)]
+
+
+def test_a_copy_that_arrives_after_a_restart_counts_once(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark, folder, BATCHES[:2])
+    _run(spark, folder, work)
+    before = sorted(map(tuple, ConsumerOutputs(work).final_windows(spark).collect()))
+    _land(spark, folder, [BATCHES[0]])
+    out = _run(spark, folder, work)
+    assert _totals(out, spark) == {"PC": 1, "APP": 2, "Other": 1}
+    assert sorted(map(tuple, out.final_windows(spark).collect())) == before
+
+
+def test_a_reset_of_an_idle_partition_survives_the_next_batch(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark, folder, BATCHES[:1])
+    out = _run(spark, folder, work)
+    store = out.offsets.read(spark)
+    reset = store.selectExpr("groupid", "topic", "partition", "if(partition = 1, 0L, until_offset) as until_offset")
+    out.offsets.write(spark.createDataFrame(reset.collect(), store.schema), out.offsets.versions(spark)[-1])
+    _land(spark, folder, [[(0, 2, 8, "u4\t3\tt")]])
+    _run(spark, folder, work)
+    assert {r.partition: r.until_offset for r in out.offsets.read(spark).collect()} == {0: 3, 1: 0}
+
+
+def test_a_live_run_goes_on_until_a_query_is_stopped(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark, folder, BATCHES[:1])
+    _run(spark, folder, tempfile.mkdtemp())  # an earlier stream that has ended
+    out = ConsumerOutputs(work)
+    live = threading.Thread(target=run_consumer, args=(read_archive_stream(spark, folder), out, GROUP),
+                            kwargs={"totals_trigger": "1 second", "windows_trigger": "1 second"})
+    live.start()
+
+    def wait_for(totals):
+        end = time.monotonic() + 60
+        while time.monotonic() < end:
+            if out.totals.batches(spark) and out.windows.batches(spark) and _totals(out, spark) == totals:
+                return live.is_alive()
+            time.sleep(0.5)
+        return False
+
+    try:
+        assert wait_for({"PC": 1, "APP": 1})
+        _land(spark, folder, BATCHES[1:2])
+        assert wait_for({"PC": 1, "APP": 2, "Other": 1})
+    finally:
+        for query in spark.streams.active[:1]:
+            query.stop()
+        live.join(60)
+    assert not live.is_alive() and not spark.streams.active
