@@ -17,8 +17,8 @@ from regflow.llm import jobs, language_id, quality, simhash
 from regflow.llm.staging import stage
 from regflow.sources.tables import read_table
 
-# A document is kept if its language is this likely.
-LANGUAGE_CONFIDENCE = 0.5
+# A document is kept if its language is this likely: short or mixed texts in a known language stay.
+LANGUAGE_CONFIDENCE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from regflow.llm.staging import bounded_sample
 
 LEVEL = 3
+# Added to a text's length: one sentence that a dictionary happens to hold must not decide over a short text.
+SMOOTHING_BYTES = 200
 _OUTLINE = bytes.maketrans(
     string.ascii_lowercase.encode() + bytes(range(128, 256)) + string.ascii_uppercase.encode() + string.digits.encode(),
     b"a" * (26 + 128) + b"A" * 26 + b"0" * 10)
@@ -55,7 +57,7 @@ class QualityModel:
         for view, (bad, good) in zip(views(text), self._compressors, strict=True):
             size = max(len(view), 1)
             by_bad, by_good = len(bad.compress(view)), len(good.compress(view))
-            out.append(10 * (by_bad - by_good) / size)
+            out.append(10 * (by_bad - by_good) / (size + SMOOTHING_BYTES))
             if len(out) == 2:
                 ratio = min(by_bad, by_good) / size
         # Tiny texts cost more than their own length; the ratio says nothing there.
