@@ -26,6 +26,8 @@ from regflow.llm.staging import stage
 
 # Split pattern that belongs to the byte-level vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Markers that are one token wherever they stand in a text; their ids follow the last rank.
+MARKERS = ("<|endoftext|>",)
 # Pieces of one length are numbered in this many groups at once, so a length that many texts share is no bottleneck.
 NUMBERING_GROUPS = 512
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,7 +43,7 @@ def token_pieces(texts: DataFrame, id_col: str, text_col: str, ranks: dict[bytes
                  separator: int = 0) -> DataFrame:
     """Pieces of every whole text: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
-    A text is its token ids, then ``separator``.  One longer than
+    A text is its token ids, :data:`MARKERS` included, then ``separator``.  One longer than
     ``max_tokens`` is cut so that all pieces but the first are full.  A null
     text is an empty one: a single separator.  ``ids_crc32`` is the CRC-32 of
     the piece's ids as little-endian unsigned 32-bit numbers.
@@ -50,11 +52,11 @@ def token_pieces(texts: DataFrame, id_col: str, text_col: str, ranks: dict[bytes
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value,
-                                     special_tokens={})
+                                     special_tokens={m: len(vocabulary.value) + i for i, m in enumerate(MARKERS)})
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoding.encode_ordinary(text or "")
+                ids = encoding.encode(text or "", allowed_special="all")
                 ids.append(separator)
                 data = np.array(ids, dtype="<u4").tobytes()
                 first = (len(ids) - 1) % max_tokens + 1

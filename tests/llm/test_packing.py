@@ -44,9 +44,10 @@ def first_fit_decreasing(lengths, capacity):
 
 
 def test_every_token_has_one_place(spark, documents):
+    marked = spark.createDataFrame([(300, "one<|endoftext|> two <|endoftext|>", "en", "s0", 1)], documents.schema)
+    documents = documents.unionByName(marked)
     rows = packing.pack_texts(documents, "doc_id", "text", f"{FOLDER}/byte_bpe_50k.tiktoken", 256).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     expected = []
     for doc in documents.collect():
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0]
