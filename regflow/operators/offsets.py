@@ -50,8 +50,7 @@ def rate_limited_batches(messages: DataFrame, rate_per_partition: int = DEFAULT_
     cap = int(rate_per_partition) * int(batch_seconds)
     if cap <= 0:
         raise ValueError("rate and interval must be positive")
-    keys = distinct_messages(messages.select(*MESSAGE_KEY), unique=unique)
-    ranked = chunked_rank(keys, PARTITION_KEY, "offset", out="rank")
+    ranked = chunked_rank(messages.select(*MESSAGE_KEY), PARTITION_KEY, "offset", out="rank", repeats=not unique)
     return ranked.select(*MESSAGE_KEY, F.floor(F.col("rank") / F.lit(cap)).cast("long").alias("batch_no"))
 
 
@@ -92,16 +91,16 @@ def offset_upsert(store: DataFrame, commits: DataFrame) -> DataFrame:
 
 def offset_rewinds(commits: DataFrame) -> DataFrame:
     """Writes whose offset is lower than the key's previous write."""
-    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
-    prev = chunked_previous(writes, STORE_KEY, "commit_id", "until_offset", out="previous_offset")
+    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at")
+    prev = chunked_previous(writes, STORE_KEY, "commit_id", "until_offset", out="previous_offset", repeats=True)
     return (prev.where(F.col("until_offset") < F.col("previous_offset"))
             .select("commit_id", *STORE_KEY, "previous_offset", "until_offset", "committed_at"))
 
 
 def commit_progress(commits: DataFrame) -> DataFrame:
     """Per group and UTC hour: writes with an advance, summed advance, rewinds."""
-    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
-    prev = chunked_previous(writes, STORE_KEY, "commit_id", "until_offset", out="previous_offset")
+    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at")
+    prev = chunked_previous(writes, STORE_KEY, "commit_id", "until_offset", out="previous_offset", repeats=True)
     adv = (F.col("until_offset") - F.col("previous_offset"))
     moved = prev.where(F.col("previous_offset").isNotNull()).select(
         "groupid", utc_hour("committed_at").alias("hour"), adv.alias("advance"))
@@ -188,8 +187,7 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 
 
-def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600,
-               unique: bool = False) -> DataFrame:
+def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600) -> DataFrame:
     """For every offset write: messages that had arrived by its time but were unread.
 
     ``log_end`` is one past the highest offset among the partition's messages
@@ -205,15 +203,13 @@ def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600
     spread over many tasks and no write is paired with more than the rows
     before it.
     """
-    writes = commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at").distinct()
-    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"), unique=unique)
-    msg_events = msgs.select(*PARTITION_KEY, (F.unix_micros("timestamp") * 2).alias("pos"),
+    msg_events = messages.select(*PARTITION_KEY, (F.unix_micros("timestamp") * 2).alias("pos"),
                              F.col("offset").alias("arrived"))
-    write_events = writes.select(*PARTITION_KEY, (F.unix_micros("committed_at") * 2 + 1).alias("pos"),
+    write_events = commits.select(*PARTITION_KEY, (F.unix_micros("committed_at") * 2 + 1).alias("pos"),
                                  "commit_id", "groupid", "until_offset", "committed_at")
     events = msg_events.unionByName(write_events, allowMissingColumns=True)
     ahead = chunked_prior_max(events, PARTITION_KEY, "pos", "arrived", out="arrived_max",
-                              width=2 * int(chunk_seconds) * 1_000_000)
+                              width=2 * int(chunk_seconds) * 1_000_000, repeats=True)
     done = ahead.where(F.col("commit_id").isNotNull())
     log_end = F.col("arrived_max") + 1
     return done.select("commit_id", "groupid", *PARTITION_KEY, "until_offset", "committed_at",

@@ -29,8 +29,8 @@ def late_records(messages: DataFrame, unique: bool = False) -> DataFrame:
 
     ``lateness_us`` is the gap to the latest earlier-offset timestamp.
     """
-    msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp"), unique=unique)
-    ahead = chunked_prior_max(msgs, PARTITION_KEY, "offset", "timestamp", out="ahead")
+    ahead = chunked_prior_max(messages.select(*MESSAGE_KEY, "timestamp"), PARTITION_KEY, "offset", "timestamp",
+                              out="ahead", repeats=not unique)
     late = ahead.where(F.col("timestamp") < F.col("ahead"))
     return late.select(*MESSAGE_KEY, "timestamp", micros_between("timestamp", "ahead").alias("lateness_us"))
 

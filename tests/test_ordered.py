@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regflow.operators import ordered
+from regflow.plans import reports
 
 
 def _data(spark):
@@ -51,3 +53,12 @@ def test_chunked_running_sum(spark):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     want = _as_map(df.withColumn("running", F.sum("v").over(w)), "running")
     assert got == want
+
+
+@pytest.mark.parametrize("report", ["late_records", "rate_limited_batches", "offset_rewinds"])
+def test_ordered_reports_read_their_table_once(spark, data_root, report):
+    df = getattr(reports, report)(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1
