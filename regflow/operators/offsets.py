@@ -167,6 +167,26 @@ def resume_plan(subscriptions: DataFrame, store: DataFrame, messages: DataFrame)
                        (F.col("next_offset") - start).alias("to_read"))
 
 
+def group_batches(subscriptions: DataFrame, store: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every batch in which each consumer group reads its topics to their end, under its own rate cap.
+
+    A partition starts where :func:`resume_plan` puts it.  A batch holds at
+    most ``max_rate_per_partition * batch_seconds`` messages of a partition,
+    lowest offsets first; without a positive cap one batch holds all.  One row
+    per group, partition and ``batch_no`` (from 0): ``from_offset``,
+    ``until_offset`` and ``records``.  In ``batch_no`` order the rows are the
+    offset commits of the run; partitions without unread messages have none.
+    """
+    caps = subscriptions.select("groupid", (F.col("max_rate_per_partition") * F.col("batch_seconds")).alias("cap"))
+    starts = resume_plan(subscriptions, store, messages).join(caps, "groupid").select(*STORE_KEY, "start_offset", "cap")
+    unread = messages.select(*MESSAGE_KEY).join(starts, PARTITION_KEY).where("offset >= start_offset").drop("start_offset")
+    ranked = chunked_rank(unread, STORE_KEY, "offset", out="rank", repeats=True)
+    batch_no = F.when(F.col("cap") >= 1, F.floor(F.col("rank") / F.col("cap"))).otherwise(0).cast("long")
+    return ranked.groupBy(*STORE_KEY, batch_no.alias("batch_no")).agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+        F.count(F.lit(1)).alias("records"))
+
+
 def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str,
                         unique: bool = False) -> DataFrame:
     """Messages the group has not consumed yet, from each partition's start.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions.records import decode_utf8
 from regflow.operators.ordered import chunked_rank
+from regflow.sources.storage import path_exists
 
 DEFAULT_TOPIC = "register_topic"
 DEFAULT_PARTITIONS = 10
@@ -58,6 +59,30 @@ def publish_plan(lines: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int =
                            F.encode(F.col(line_col), "UTF-8").alias("value"))
 
 
+def publish_new_lines(lines: DataFrame, topic_dir: str, topic: str = DEFAULT_TOPIC,
+                      partitions: int = DEFAULT_PARTITIONS, start: int = DEFAULT_START_PARTITION,
+                      line_col: str = "line") -> None:
+    """Append the lines that a file-backed topic does not hold yet, each as one keyless message.
+
+    The turn of partitions and their offsets go on where the last run ended.
+    The messages keep ``log_file`` and ``line_no``, by which a rerun knows them.
+    All of a run's messages appear at once; a failed run publishes none.
+    """
+    spark, sent = lines.sparkSession, 0
+    if path_exists(spark, topic_dir):
+        published = spark.read.schema("log_file string, line_no long").parquet(topic_dir)
+        sent = published.count()
+        lines = lines.join(published, ["log_file", "line_no"], "left_anti")
+    turn = F.col("position") + F.lit(sent)
+    line_positions(lines).select(
+        "log_file", "line_no", F.lit(topic).alias("topic"),
+        F.pmod(turn + F.lit(start), F.lit(partitions)).cast("int").alias("partition"),
+        F.floor(turn / F.lit(partitions)).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        F.lit(None).cast("binary").alias("key"), F.encode(F.col(line_col), "UTF-8").alias("value"),
+    ).write.mode("append").parquet(topic_dir)
+
+
 def publish_reconciliation(lines: DataFrame, messages: DataFrame, topic: str = DEFAULT_TOPIC,
                            line_col: str = "line", unique: bool = False) -> DataFrame:
     """Texts whose count in the log differs from their count on the topic.

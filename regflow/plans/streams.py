@@ -23,7 +23,8 @@ from regflow.operators.archive import (
     build_registration_tables,
     read_stored,
 )
-from regflow.operators.publishing import publish_plan, topic_messages
+from regflow.operators.publishing import publish_new_lines, publish_plan, topic_messages
+from regflow.operators.registrants import load_registrants, read_registrants
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
 from regflow.sources.storage import VersionedTable, merge_append, path_exists
@@ -195,6 +196,47 @@ def merge_offset_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+def registrant_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registrant table after loading the registration topic in two overlapping portions."""
+    path = new_work_dir(spark, "registrants")
+    msgs = read_table(spark, base_dir, "topic_records").where(F.col("topic") == REGISTRATION_TOPIC)
+    for portion in (msgs.where("partition % 2 = 1"), msgs):
+        load_registrants(spark, portion, path)
+    return read_registrants(spark, path)
+
+
+def consumer_groups_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each consumer group read when all of them ran to the end of their topics.
+
+    The batches' commits are stored as one log; applied in batch order, they
+    bring the groups' shared offset store up to date in a single merge.
+    """
+    root = new_work_dir(spark, "consumer-groups")
+    store = VersionedTable(f"{root}/offset_store")
+    store.write(read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY), 0)
+    batches = offsets.group_batches(read_table(spark, base_dir, "group_subscriptions"), store.read(spark),
+                                    read_table(spark, base_dir, "topic_records"))
+    batches.write.parquet(f"{root}/commits")
+    commits = spark.read.schema(batches.schema).parquet(f"{root}/commits")
+    store.write(offsets.offset_upsert(store.read(spark), commits.withColumnRenamed("batch_no", "commit_id")), 1)
+    return commits.groupBy(*offsets.STORE_KEY).agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("batches"))
+
+
+def publish_and_count(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFrame:
+    """Publish log lines (``log_file``, ``line_no``, ``value``) and count what the topic's consumer receives.
+
+    Returns ``partition``, ``channel`` and ``registrations``.  Running again
+    with the same ``work_dir`` publishes and counts only new lines.
+    """
+    publish_new_lines(lines, f"{work_dir}/topic", line_col="value")
+    out = ConsumerOutputs(f"{work_dir}/consumer")
+    run_consumer(read_archive_stream(spark, f"{work_dir}/topic"), out, TEST_GROUP, available_now=True,
+                 unique_source=True, windows=False)
+    return out.partition_totals(spark).select("partition", "channel", F.col("total").alias("registrations"))
+
+
 def register_log_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines published round-robin to a file-backed registration topic."""
     topic_dir = f"{new_work_dir(spark, 'register-topic')}/register_topic"

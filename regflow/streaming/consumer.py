@@ -5,7 +5,7 @@ its own checkpoint:
 
 * **totals and offsets** (every 3 s): a complete-mode count per ``(topic,
   partition, channel)`` holding the record count and the highest offset read.
-  Each micro-batch writes the running total per channel, and only after that
+  Each micro-batch writes the running totals, and only after that
   writes the next offset of every partition that advanced into the offset
   store.  Totals and stored offsets come from the same checkpointed state, so
   after a restart they continue together.
@@ -46,7 +46,7 @@ TOTALS_TRIGGER = "3 seconds"
 WINDOWS_TRIGGER = "6 seconds"
 STORE_KEY = ["groupid", "topic", "partition"]
 
-TOTALS_SCHEMA = "channel string, total bigint"
+TOTALS_SCHEMA = "topic string, partition int, channel string, total bigint"
 WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, channel string, registrations bigint"
 STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint"
 
@@ -60,7 +60,7 @@ def default_state_partitions(spark: SparkSession) -> int | None:
 
 
 @contextmanager
-def _queries_started(spark: SparkSession, available_now: bool, state_partitions: int | None = None):
+def queries_started(spark: SparkSession, available_now: bool, state_partitions: int | None = None):
     """Start queries inside this block with the stream's own settings.
 
     * State partitions: a stream's state is split into
@@ -171,7 +171,7 @@ def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", late
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outputs.estimates.write(batch, batch_id)
 
-    with _queries_started(spark, available_now, state_partitions):
+    with queries_started(spark, available_now, state_partitions):
         q = (est.writeStream.outputMode("update").foreachBatch(per_batch)
              .option("checkpointLocation", outputs.checkpoint("estimates"))
              .trigger(**({"availableNow": True} if available_now else {"processingTime": trigger})).start())
@@ -230,7 +230,11 @@ class ConsumerOutputs:
         return f"{self.work_dir}/checkpoints/{name}"
 
     def final_totals(self, spark: SparkSession) -> DataFrame:
-        return self.totals.latest(spark, TOTALS_SCHEMA).select("channel", "total")
+        return self.partition_totals(spark).groupBy("channel").agg(F.sum("total").alias("total"))
+
+    def partition_totals(self, spark: SparkSession) -> DataFrame:
+        """Valid records so far per topic partition and channel."""
+        return self.totals.latest(spark, TOTALS_SCHEMA).select("topic", "partition", "channel", "total")
 
     def final_windows(self, spark: SparkSession) -> DataFrame:
         out = self.windows.latest_per_key(spark, ["window_start", "channel"],
@@ -272,9 +276,8 @@ def start_totals_and_offsets(stream: DataFrame, outputs: ConsumerOutputs, groupi
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            totals = (batch.where(F.col("channel").isNotNull()).groupBy("channel")
-                      .agg(F.sum("n").cast("long").alias("total")))
-            outputs.totals.write(totals, batch_id)
+            totals = batch.where(F.col("channel").isNotNull())
+            outputs.totals.write(totals.select("topic", "partition", "channel", F.col("n").alias("total")), batch_id)
             if groupid is not None:
                 offsets = (batch.groupBy("topic", "partition")
                            .agg((F.max("last_offset") + 1).alias("until_offset"), F.max("in_batch").alias("in_batch"))
@@ -420,7 +423,7 @@ def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | N
     stream = without_redeliveries(labelled(messages), event_watermark, arrival, unique_source)
     trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
     trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
-    with _queries_started(spark, available_now, state_partitions):
+    with queries_started(spark, available_now, state_partitions):
         queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
                                  trig_totals, trig_windows, preview_rows, arrival, unique_source)
     if available_now:

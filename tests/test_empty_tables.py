@@ -29,6 +29,7 @@ def test_report_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", ["running_totals_stream", "sliding_counts_stream", "topic_archive_upsert",
-                                  "registration_table_build", "write_quarantine", "topic_publish"])
+                                  "registration_table_build", "write_quarantine", "topic_publish",
+                                  "registrant_table_build", "consumer_groups_run"])
 def test_job_on_empty_tables(spark, empty_dir, name):
     assert getattr(streams, name)(spark, empty_dir).count() == 0

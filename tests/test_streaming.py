@@ -9,6 +9,7 @@ import time
 
 from regflow.operators import counts, records
 from regflow.sources.topics import MESSAGE_SCHEMA, read_archive_stream, write_file_topic
+from regflow.streaming.board import read_channel_board, start_channel_board
 from regflow.streaming.consumer import ConsumerOutputs, run_consumer
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -193,3 +194,18 @@ def test_a_live_run_goes_on_until_a_query_is_stopped(spark):
             query.stop()
         live.join(60)
     assert not live.is_alive() and not spark.streams.active
+
+
+def test_board_continues_after_a_stop(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for rows in BATCHES:  # the last batch repeats an earlier message and holds a late one
+        _land(spark, folder, [rows])
+        query = start_channel_board(read_archive_stream(spark, folder), work, trigger="1 second")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    board = {r.channel: (r.as_of - EPOCH.replace(tzinfo=None), r.last_minute, r.total)
+             for r in read_channel_board(spark, work).collect()}
+    as_of = dt.timedelta(seconds=72)
+    assert board == {"PC": (as_of, 1, 3), "APP": (as_of, 0, 2), "Other": (as_of, 0, 1)}

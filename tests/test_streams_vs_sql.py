@@ -12,7 +12,7 @@ from tests.compare import assert_same, duck_connection
 JOBS = [
     "running_totals_stream", "sliding_counts_stream", "offset_commit_per_batch",
     "registration_stream_job", "topic_archive_upsert", "registration_table_build",
-    "register_log_publish", "topic_publish",
+    "register_log_publish", "topic_publish", "registrant_table_build", "consumer_groups_run",
 ]
 
 
