@@ -57,9 +57,11 @@ REPORT_NAMES = (
 JOB_NAMES = (
     "approx_distinct_registrants_stream",
     "console_preview",
+    "consumer_groups_run",
     "merge_offset_store",
     "offset_commit_per_batch",
     "register_log_publish",
+    "registrant_table_build",
     "registration_stream_job",
     "registration_table_build",
     "running_totals_stream",
