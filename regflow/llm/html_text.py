@@ -7,7 +7,9 @@ linear scan.  Where a page marks its article (or, failing that, its main part),
 everything outside scores negative and tags inside cost next to nothing, so the
 run covers that element from its first to its last word.  Inside the run,
 elements that never belong to an article (menus, forms, adverts, notices,
-reader comments, scripts) are left out.
+reader comments, scripts) are left out, unless they hold the article itself.
+Where only an ambiguous name speaks against an element, its words and tags
+decide.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from regflow.llm.staging import bounded_sample
 
 # Elements whose content is never shown as article text.
 SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label menu nav noscript object "
-    "script select style svg template textarea title video".split())
+    "audio button canvas datalist head iframe input label object script select style svg template textarea title "
+    "video".split())
+# Elements beside an article, which some pages also lay around it.
+BESIDE = frozenset("aside dialog footer form menu nav noscript".split())
 # Elements whose content is plain characters up to their own end tag.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 # Elements without content.
@@ -42,14 +46,25 @@ ENDS_PARAGRAPH = frozenset(
     "h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split())
 # Elements that a document's head may hold; any other start tag ends it.
 IN_HEAD = frozenset("base head link meta noscript script style template title".split())
-# Words in class, id and role attributes that mark page furniture anywhere, and outside an article only.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
-    r"comments?|commentlist|disqus|respond|replies|reply|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|"
-    r"site-header|page-header|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|widget\w*|"
-    r"toolbar|pagination|pager|search|complementary|contentinfo|navigation|hidden|sr-only|visually-hidden)(?=$|[\s_-])",
-    re.IGNORECASE)
-FRAME = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner|side|topbar|top-bar|branding)(?=$|[\s_-])", re.IGNORECASE)
+
+
+def _names(words: str) -> re.Pattern[str]:
+    """Matches a whole class, id or role that is one of the words, alone or with words for its place and shape."""
+    return re.compile(
+        r"(?:(?:site|page|main|primary|secondary|top|bottom|left|right|global|mobile|post|entry|article|user)[_-])*"
+        rf"(?:{words})"
+        r"(?:[_-](?:area|bar|banner|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|message|"
+        r"notice|outer|panel|popup|posts?|section|slot|title|unit|widget|wrap|wrapper|\d+))*", re.IGNORECASE)
+
+
+# Names of page furniture anywhere, of furniture outside an article only, and of parts that may be either.
+FURNITURE = _names(
+    r"ads?|advert\w*|adsbygoogle|sponsor(?:s|ed)?|promos?|promotions?|cookies?|consent|gdpr|popup|modal|overlay|comments?|"
+    r"commentlist|disqus(?:_thread)?|respond|repl(?:y|ies)|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
+    r"(?:site|page)-header|newsletter|subscribe|signup|login|toolbar|pagination|pager|complementary|contentinfo|sr-only|"
+    r"visually-hidden")
+FRAME = _names("header|masthead|banner|side|topbar|top-bar|branding")
+AMBIGUOUS = _names("alert|banner|hidden|notices?|recommended|related|search|share|sharing|social|widget")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -71,6 +86,18 @@ class Event:
     in_article: bool = False
     in_main: bool = False
     breaks: bool = False
+    linked: bool = False
+    doubtful: int = 0  # number of the outermost element around it that has an ambiguous name
+
+
+@dataclass
+class Part:
+    """An element that is left out, may be, or names the article: its events, and the furniture around it."""
+
+    kind: str
+    start: int
+    around: list[Part]
+    stop: int = 0
 
 
 @dataclass
@@ -84,33 +111,86 @@ class Weights:
     article_tag: float = -1e-6
 
 
-def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in SKIPPED or (name == "header" and not inside_article):
-        return True
-    if not attributes or name in ("html", "body", "main", "article"):
-        return False
+def _kind(name: str, attributes: str, inside_article: bool) -> str:
+    """What an element is: never shown, furniture, a form, doubtful, an article, a main part, or (empty) plain content."""
+    if name in SKIPPED:
+        return "never"
+    if name == "form":
+        return "form"
+    if name in BESIDE or (name == "header" and not inside_article):
+        return "furniture"
+    if name in ("main", "article"):
+        return name
+    if not attributes or name in ("html", "body"):
+        return ""
     if _HIDDEN.search(attributes):
-        return True
-    values = [" ".join(m.groups("")[1:]).strip() for m in _ATTRIBUTE.finditer(attributes)]
-    return any(FURNITURE.search(v) or (not inside_article and FRAME.search(v)) for v in values)
+        return "furniture"
+    names = [n for m in _ATTRIBUTE.finditer(attributes) for n in "".join(m.groups("")[1:]).split()]
+    if any(FURNITURE.fullmatch(n) or (not inside_article and FRAME.fullmatch(n)) for n in names):
+        return "furniture"
+    return "doubtful" if any(map(AMBIGUOUS.fullmatch, names)) else ""
+
+
+def _release_wrappers(page: list[Event], parts: list[Part]) -> None:
+    """Turn furniture that is laid around the page's article into plain content.
+
+    A form around an article, and anything around the main part, is a wrapper.
+    So is all that stands around the longest article, unless what stands free
+    is longer: then that article is a comment or a teaser.  Where nothing is
+    marked, a form with most of the page's words is a wrapper.
+    """
+    marks = [p for p in parts if p.kind in ("main", "article") and all(a.kind != "never" for a in p.around)]
+    forms = [p for p in parts if p.kind == "form"]
+    if not forms and not any(m.around for m in marks):
+        return
+    for mark in marks:
+        for part in mark.around:
+            if mark.kind == "main" or part.kind == "form":
+                part.kind = ""
+    words = np.array([0 if e.tag else len(e.text.split()) for e in page])
+
+    def shown(kinds: tuple[str, ...]) -> int:
+        left = words.copy()
+        for p in parts:
+            if p.kind in kinds:
+                left[p.start:p.stop] = 0
+        return int(left.sum())
+
+    def length(part: Part) -> int:
+        return int(words[part.start:part.stop].sum())
+
+    if not marks:
+        everything = shown(("never",))
+        for form in forms:
+            if 2 * length(form) > everything:
+                form.kind = ""
+        return
+    free = [m for m in marks if not any(a.kind for a in m.around)]
+    longest = max(marks, key=length)
+    if longest not in free and length(longest) > (max(map(length, free)) if free else shown(("never", "form", "furniture"))):
+        for part in longest.around:
+            part.kind = ""
 
 
 def events(page: str) -> list[Event]:
     """The page's tags and texts in order, each marked with whether it stands in a skipped element or an article."""
     out: list[Event] = []
-    open_tags: list[tuple[str, bool]] = []  # name, whether it starts a skipped part
-    skipped = articles = mains = at = 0
+    parts: list[Part] = []
+    open_tags: list[tuple[str, Part | None]] = []
+    articles = mains = links = at = 0
 
     def close(count: int) -> None:
-        nonlocal skipped, articles, mains
-        for name, starts_skipped in open_tags[len(open_tags) - count:]:
-            skipped -= starts_skipped
+        nonlocal articles, mains, links
+        for name, part in open_tags[len(open_tags) - count:]:
+            if part:
+                part.stop = len(out)
             articles -= name == "article"
             mains -= name == "main"
+            links -= name == "a"
         del open_tags[len(open_tags) - count:]
 
     def add(tag: str, text: str = "", breaks: bool = False) -> None:
-        out.append(Event(tag, text, skipped > 0, articles > 0, mains > 0, breaks))
+        out.append(Event(tag, text, False, articles > 0, mains > 0, breaks, links > 0))
 
     def text(until: int) -> None:
         if until > at:
@@ -148,12 +228,18 @@ def events(page: str) -> list[Event]:
                     break
                 if n not in INLINE and n != "p":
                     break
-        furniture = _is_furniture(name, match["attributes"] or match["attributes2"] or "", articles > 0)
         if name not in VOID:
-            open_tags.append((name, furniture))
-            skipped += furniture
+            kind = _kind(name, match["attributes"] or match["attributes2"] or "", articles > 0)
+            part = None
+            if kind:
+                around = [p for _, p in open_tags if p and p.kind not in ("main", "article")] \
+                    if kind in ("main", "article") else []
+                part = Part(kind, len(out), around)
+                parts.append(part)
+            open_tags.append((name, part))
             articles += name == "article"
             mains += name == "main"
+            links += name == "a"
         add(name, "", not inline)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.IGNORECASE).search(page, at)
@@ -161,12 +247,35 @@ def events(page: str) -> list[Event]:
             text(stop)
             at = stop
     text(len(page))
+    close(len(open_tags))
+    _release_wrappers(out, parts)
+    skipped_to = doubtful_to = 0
+    for number, part in enumerate(parts, 1):
+        if part.kind in ("never", "furniture", "form") and part.stop > skipped_to:
+            for e in out[part.start:part.stop]:
+                e.skipped = True
+            skipped_to = part.stop
+        elif part.kind == "doubtful" and part.stop > doubtful_to:
+            for e in out[part.start:part.stop]:
+                e.doubtful = number
+            doubtful_to = part.stop
     return out
 
 
+def skip_doubtful(page: list[Event], weights: Weights) -> None:
+    """Skip the elements with ambiguous names whose tags and linked words outweigh their other words."""
+    sums: Counter[int] = Counter()
+    for e in page:
+        if e.doubtful and not e.skipped:
+            sums[e.doubtful] += weights.tag.get(e.tag.strip("/"), weights.other_tag) if e.tag else \
+                len(e.text.split()) * (weights.outside_word if e.linked else weights.word)
+    for e in page:
+        e.skipped |= e.doubtful > 0 and sums[e.doubtful] <= 0
+
+
 def scores(page: list[Event], weights: Weights) -> np.ndarray:
     """Score of every event: its words' or its tag's weight; skipped parts count neither way."""
-    articles, mains = any(e.in_article for e in page), any(e.in_main for e in page)
+    articles, mains = any(e.in_article and not e.skipped for e in page), any(e.in_main and not e.skipped for e in page)
     out = np.zeros(len(page))
     for i, e in enumerate(page):
         marked = e.in_article if articles else e.in_main
@@ -195,6 +304,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     steps = events(page or "")
     if not steps:
         return ""
+    skip_doubtful(steps, weights)
     values = scores(steps, weights)
     start, stop = best_run(values)
     pieces: list[str] = []

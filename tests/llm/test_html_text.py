@@ -28,6 +28,23 @@ def test_main_text(page, text):
     assert html_text.main_text(page, WEIGHTS) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='site no-sidebar'><article><p>One two</p></article></div>", "One two"),
+    ("<div class='has-header'><p>One two</p></div>", "One two"),
+    ("<form><div>Top</div><article><p>One two</p></article></form>", "One two"),
+    ("<form action='/'><input><p>One two three</p></form>", "One two three"),
+    ("<div class='sidebar'><main><p>One two</p></main></div>", "One two"),
+    ("<div class='banner'><article><p>One two three</p></article></div><article>Teaser</article>", "One two three"),
+    ("<article>One<section id='social-impact'>two</section><div class='related-work'>three</div></article>", "One two three"),
+    ("<article>One<div class='related'><p>Earlier work has shown this</p></div></article>", "One Earlier work has shown this"),
+    ("<article>One<div class='related'><a>Another page</a> <a>More</a></div></article>", "One"),
+    ("<article>One two</article><div id='comments'><article>Reader</article></div>", "One two"),
+    ("<p>One two three</p><div id='comments'><article>Reader</article></div>", "One two three"),
+])
+def test_furniture_names_never_hide_the_article(page, text):
+    assert html_text.main_text(page, WEIGHTS) == text
+
+
 def test_a_page_without_marked_article():
     menu = "<div>" + "".join(f"<li><a href='/{i}'>Item</a></li>" for i in range(30)) + "</div>"
     body = "<p>A first paragraph with quite a few words in it.</p><p>Then a second one that goes on for longer.</p>"
