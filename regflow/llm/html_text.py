@@ -310,7 +310,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     pieces: list[str] = []
     for e, value in zip(steps[start:stop], values[start:stop], strict=True):
         if not e.tag:
-            if value > 0:
+            if value > 0 or (e.text.isspace() and not e.skipped):
                 pieces.append(html.unescape(e.text))
         elif e.breaks:
             pieces.append(" ")

@@ -22,6 +22,7 @@ WEIGHTS = html_text.learn([LABELLED] * 5)
     ("<body><header>Site</header><main><p>Body text.</p><form>Name <input></form></main><p>After all this</p>", "Body text."),
     ("<article><p>Text</p><section id='comments'><p>Reader says</p></section></article>", "Text"),
     ("<article><div class='cookie-notice'>We use</div><script>var a='</p>'</script>Kept<!-- gone --></article>", "Kept"),
+    ("<article><p><b>Hello</b> <i>world</i>\n<a>again</a><i>!</i></p></article>", "Hello world again!"),
     ("<article title='a > b'>x</article>", "x"), ("<article>unclosed <b>text", "unclosed text"),
 ])
 def test_main_text(page, text):
