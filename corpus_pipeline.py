@@ -33,17 +33,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.where(quality.score_quality(model, F.col("text")) >= jobs.QUALITY_THRESHOLD)
 
 
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a stored column ``_row`` that tells rows with equal or null ids apart."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text")
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    """Keep one row of each group of near copies: the one with the smallest id, null ids last."""
+    rows = with_row_keys(docs, "near-dedup-rows")
+    ordered = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                       F.xxhash64("text").alias("text_hash"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicate_groups(rows.select(ordered.alias("_key"), "text"), "_key", "text")
+    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their target weights; a document of a small source may repeat."""
-    copies = jobs.training_mixture(docs).select(F.col("id").alias("_id"), F.col("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    rows = with_row_keys(docs, "mixture-rows")
+    copies = jobs.training_mixture(rows, id_col="_row", place=F.xxhash64("doc_id", "text")) \
+        .select(F.col("id").alias("_row"), F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 

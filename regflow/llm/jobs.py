@@ -54,15 +54,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "held_out", "_p.lang_pred", "_p.score")
 
 
-def training_mixture(documents: DataFrame, budget_share: float = 1.0, max_epochs: int = 4) -> DataFrame:
+def training_mixture(documents: DataFrame, budget_share: float = 1.0, max_epochs: int = 4, id_col: str = "doc_id",
+                     place: Column | None = None) -> DataFrame:
     """How often each document enters a mixture with the target weights above."""
     levels = {
         "domain": F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated"),
         "lang": F.col("lang"),
         "source": F.col("source"),
     }
-    return mixing.mix(documents, "doc_id", levels, [DOMAIN_WEIGHTS, LANGUAGE_WEIGHTS, {}],
-                      mixing.word_count(F.col("text")), budget_share, max_epochs)
+    return mixing.mix(documents, id_col, levels, [DOMAIN_WEIGHTS, LANGUAGE_WEIGHTS, {}],
+                      mixing.word_count(F.col("text")), budget_share, max_epochs, place=place)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

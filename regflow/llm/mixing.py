@@ -94,7 +94,8 @@ def epoch_order(seed: int, epoch: Column, key: Column) -> Column:
 
 
 def mix(texts: DataFrame, id_col: str, levels: Mapping[str, Column], weights: Sequence[Mapping[str, float]],
-        tokens: Column, budget_share: float = 1.0, max_epochs: int = 4, seed: int = 0) -> DataFrame:
+        tokens: Column, budget_share: float = 1.0, max_epochs: int = 4, seed: int = 0,
+        place: Column | None = None) -> DataFrame:
     """How often each text enters the mixture.
 
     Returns ``id``, the ``levels``, ``tokens`` and ``copies`` (full epochs,
@@ -102,17 +103,20 @@ def mix(texts: DataFrame, id_col: str, levels: Mapping[str, Column], weights: Se
     met; the text on the cut is taken).  Texts with 0 copies are not
     returned, texts without tokens never enter.  A null level value is a node
     like any other.  Rows with equal ids stay separate rows with the same
-    place in every epoch.
+    place in every epoch, unless ``place`` names what else their random order
+    hangs on.
     """
     names = list(levels)
     rows = stage(texts.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in levels.items()],
-                              tokens.cast("long").alias("tokens")).where("tokens > 0"), "mixture-tokens")
+                              tokens.cast("long").alias("tokens"),
+                              (F.col(id_col) if place is None else place).alias("_place")).where("tokens > 0"),
+                 "mixture-tokens")
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = stage(leaf_budgets(leaves, names, weights, budget_share, max_epochs)
                  .withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
                  .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
                  .select(*names, "epochs", "rest"), "mixture-budgets")
-    order = epoch_order(seed, F.col("epochs"), F.col("id"))
+    order = epoch_order(seed, F.col("epochs"), F.col("_place"))
     placed = _join_nulls(rows, plan, names).withColumn("_order", order) \
         .withColumn("_slice", F.shiftright("_order", 63 - (SLICES.bit_length() - 1)))
     # Token sums per slice tell which slice holds the cut; only that one is ordered row by row.
