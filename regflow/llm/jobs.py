@@ -24,9 +24,10 @@ QUALITY_THRESHOLD = 0.3
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 
-# Target weights of the training mixture: by kind of source, language, and source; unlisted names weigh 1.
+# Target weights of the training mixture: by kind of source, and by language; sources of one language weigh the same.
+# All other languages and texts without one weigh together as much as the least listed language.
 DOMAIN_WEIGHTS = {"crawl": 0.4, "curated": 0.6}
-LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, None: 0.1}
 CRAWL_SOURCES = ("src0",)
 
 

@@ -28,10 +28,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")).cast("long"), F.lit(0).cast("long"))
 
 
-def weight_column(key: Column, weights: Mapping[str, float], default: float) -> Column:
-    """Weight of a node by its name; ``default`` for a name that is not listed, null included."""
-    choice = reduce(lambda c, kv: c.when(key == kv[0], float(kv[1])), weights.items(), F.when(F.lit(False), 0.0))
-    return choice.otherwise(float(default))
+def weight_column(key: Column, weights: Mapping[str | None, float], parent: Sequence[str]) -> Column:
+    """Weight of a node by its name.
+
+    Names that are not listed, null included, share the weight listed under
+    ``None`` evenly with such siblings; without it each of them weighs 1.
+    """
+    listed = {name: float(weight) for name, weight in weights.items() if name is not None}
+    choice = reduce(lambda c, kv: c.when(key == kv[0], kv[1]), listed.items(), F.when(F.lit(False), 0.0))
+    if None not in weights:
+        return choice.otherwise(1.0)
+    unlisted = F.when(F.coalesce(key.isin(*listed), F.lit(False)), 0).otherwise(1)
+    family = Window.partitionBy(*(parent or [F.lit(0)]))
+    return choice.otherwise(F.lit(float(weights[None])) / F.greatest(F.sum(unlisted).over(family), F.lit(1)))
 
 
 def share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
@@ -57,12 +66,13 @@ def share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
             .drop("_ratio", "_tie", "_rate", "_level"))
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]],
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str | None, float]],
                  budget_share: float, max_epochs: int) -> DataFrame:
     """Token budget of every leaf.
 
     ``leaves`` has the ``levels`` columns and ``tokens``.  ``weights`` gives a
-    weight per node name for each level; unlisted names weigh 1.  The whole
+    weight per node name for each level, and under ``None`` what all unlisted
+    names of a family weigh together (each weighs 1 without it).  The whole
     budget is ``budget_share`` of all tokens.  Returns the levels, ``tokens``
     and ``budget``, for leaves with tokens and a weight above zero.
     """
@@ -72,7 +82,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
     for depth, name in enumerate(levels):
         keys = list(levels[:depth + 1])
         nodes = rows.groupBy(*keys).agg(F.sum("capacity").alias("capacity")) \
-            .withColumn("weight", weight_column(F.col(name), weights[depth], 1.0))
+            .withColumn("weight", weight_column(F.col(name), weights[depth], keys[:-1]))
         if depth:
             nodes = _join_nulls(nodes, budgets, keys[:-1])
         else:
@@ -93,7 +103,7 @@ def epoch_order(seed: int, epoch: Column, key: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, key).bitwiseAND(F.lit((1 << 63) - 1))
 
 
-def mix(texts: DataFrame, id_col: str, levels: Mapping[str, Column], weights: Sequence[Mapping[str, float]],
+def mix(texts: DataFrame, id_col: str, levels: Mapping[str, Column], weights: Sequence[Mapping[str | None, float]],
         tokens: Column, budget_share: float = 1.0, max_epochs: int = 4, seed: int = 0,
         place: Column | None = None) -> DataFrame:
     """How often each text enters the mixture.

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from regflow.llm import mixing
+from regflow.llm import jobs, mixing
 
 LEAVES = [("web", "en", "a", 100), ("web", "en", "b", 1000), ("web", "de", "c", 1000), ("books", "en", "d", 1000), (None, None, None, 10)]
 
@@ -44,3 +44,11 @@ def test_small_sources_repeat_up_to_the_limit(spark):
     found = mixing.mix(texts, "id", {"source": F.col("source")}, [{}], mixing.word_count(F.col("text")), 1.0, 4)
     assert {r.id: r.copies for r in found.collect()}[0] == 4
     assert mixing.mix(texts.where("false"), "id", {"source": F.col("source")}, [{}], mixing.word_count(F.col("text"))).count() == 0
+
+
+def test_texts_without_a_listed_language_share_one_small_weight(spark):
+    langs = ["en", "de", "fr", "es", None, "it", "xx"]
+    texts = spark.createDataFrame([(i, langs[i % 7], "s1", "w") for i in range(7000)], "doc_id long, lang string, source string, text string")
+    taken = {r.lang: r.t for r in jobs.training_mixture(texts, 0.2).groupBy("lang").agg(F.sum(F.col("tokens") * F.col("copies")).alias("t")).collect()}
+    assert taken == {lang: pytest.approx(1400 * share / 1.1, abs=2) for lang, share in
+                     {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, None: 0.1 / 3, "it": 0.1 / 3, "xx": 0.1 / 3}.items()}
