@@ -6,7 +6,7 @@ rule under an elastic-net penalty, so that most weights stay exactly zero, and
 then calibrated with one temperature.
 
 Document frequencies cover every learnable row; only the regression itself is
-fitted on a bounded sample of labelled rows.  A model is a small value (a
+fitted on a sample, with a bounded number of labelled rows of every language.  A model is a small value (a
 table of ``2**HASH_BITS`` rows by languages) that is shipped to the tasks,
 where whole texts are scored batch by batch.
 """
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BITS = 16
@@ -115,23 +115,44 @@ def document_frequencies(texts: DataFrame, text_col: str) -> tuple[np.ndarray, i
     return out, rows
 
 
+def language_sample(rows: DataFrame, max_rows: int, min_per_language: int) -> DataFrame:
+    """Rows that stand for every language, however rare.
+
+    ``rows`` has ``id``, ``text`` and ``language``.  Each language gives its
+    share of ``max_rows``, but no fewer than ``min_per_language`` or all it
+    has: those with the smallest hash of id and text.  Equal rows count once.
+    """
+    hashed = rows.where(F.col("text").rlike(r"\p{L}"))\
+        .withColumn("_hash", F.xxhash64("id", "text").bitwiseAND(F.lit(2 ** 63 - 1)))
+    sizes = hashed.groupBy("language").agg(F.approx_count_distinct("_hash").alias("n")).collect()
+    total = max(sum(r.n for r in sizes), 1)
+    quotas = [(r.language, r.n, max(min_per_language, round(max_rows * r.n / total))) for r in sizes]
+    # About twice the quota passes the hash limit, so that what is ranked stays small for a language of any size.
+    limits = rows.sparkSession.createDataFrame(
+        [(language, quota, 2 ** 63 - 1 if n <= 2 * quota + 100 else (2 ** 63 - 1) * (2 * quota + 100) // n)
+         for language, n, quota in quotas], "language string, _quota long, _limit long")
+    near = hashed.join(F.broadcast(limits), "language").where(F.col("_hash") <= F.col("_limit")) \
+        .groupBy("language", "_quota", "_hash").agg(F.first("id").alias("id"), F.first("text").alias("text"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("_hash"))
+    return near.withColumn("_rank", rank).where("_rank <= _quota").select("id", "text", "language")
+
+
 def fit(labelled: DataFrame, id_col: str, text_col: str, language_col: str, max_train_rows: int = 3000,
-        epochs: int = 3) -> LanguageModel:
+        epochs: int = 3, min_rows_per_language: int = 50) -> LanguageModel:
     """Learn a model from labelled rows.
 
     Document frequencies are counted over all of them.  The regression sees
-    about ``max_train_rows`` rows, chosen by a hash of their id; every fifth
-    of those only sets the temperature.  Rows without a language, and texts
+    about ``max_train_rows`` rows, dealt over the languages by their size, but
+    ``min_rows_per_language`` of each if it has them; every fifth row of a
+    language only sets the temperature.  Rows without a language, and texts
     without letters, teach nothing.  Without any usable row the model knows no
     language and answers ``und``.
     """
     rows = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
     frequency, total = document_frequencies(rows, text_col)
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    share = min(1.0, max_train_rows / max(total, 1))
-    chosen = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        .select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
-                F.col(language_col).alias("language"))
+    chosen = language_sample(rows.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
+                                         F.col(language_col).alias("language")), max_train_rows, min_rows_per_language)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,8 +179,11 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], languages: list[st
           ) -> LanguageModel:
     """Follow-the-regularised-leader over ``(buckets, TF-IDF values, language number)``, then calibration."""
     size = len(languages)
-    fitted = [e for i, e in enumerate(examples) if i % 5 or len(examples) < 10]
-    held = [e for i, e in enumerate(examples) if i % 5 == 0] if len(examples) >= 10 else []
+    fitted, held, seen = [], [], [0] * size
+    for example in examples:
+        seen[example[2]] += 1
+        # A language with few rows teaches with all of them.
+        (fitted if seen[example[2]] % 5 or len(examples) < 10 else held).append(example)
     order = np.random.default_rng(7)
     # The last row stands for the bias: a feature that every text has.
     z, squares = np.zeros((BUCKETS + 1, size)), np.zeros((BUCKETS + 1, size))

@@ -91,7 +91,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, lab
     ``labels`` holds ``id_col`` and ``label_col``.  At most
     ``max_rows_per_label`` labelled ids of either side are used, chosen by a
     hash of the id, so the small side of the join is bounded and the texts are
-    read in place.  Three quarters of them build the dictionaries, the rest
+    read in place; of an id with several texts one is used.  Three quarters of them build the dictionaries, the rest
     fits the curve.  Null labels and null texts teach nothing.  Without texts
     of both sides every score is the share of good labels (0.5 without any).
     """
@@ -101,7 +101,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, lab
         bounded_sample(narrow.where("label = 0"), "labelled_id", max_rows_per_label))
     rows = (documents.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
             .where(F.col("text").isNotNull())
-            .join(F.broadcast(sample), "labelled_id").toPandas()
+            .join(F.broadcast(sample), "labelled_id")
+            .groupBy("labelled_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")).toPandas()
             .sort_values(["labelled_id", "label", "text"], ignore_index=True))
     sides = {label: rows["text"][rows["label"] == label].tolist() for label in (0, 1)}
     return train(sides[0], sides[1], dictionary_bytes)

@@ -19,6 +19,17 @@ def test_languages_are_told_apart_on_unseen_texts(spark, documents):
             assert (r.p.lang_pred, r.p.score) == ("und", 0.0)
 
 
+def test_a_rare_language_and_rows_without_id_are_sampled_by_language(spark):
+    rng = random.Random(4)
+    rows = [(None if i % 2 else str(i), prose(rng, "en", 8), "en") for i in range(4000)]
+    rows += [(str(10_000 + i), prose(rng, "es", 8), "es") for i in range(3)]
+    texts = spark.createDataFrame(rows, "id string, text string, language string")
+    taken = language_id.language_sample(texts, 100, 10).groupBy("language").count().collect()
+    assert dict(taken) == {"en": 100, "es": 3}
+    model = language_id.fit(texts, "id", "text", "language", max_train_rows=100)
+    assert model.languages == ["en", "es"] and model.predict(prose(rng, "es", 40))[0] == "es"
+
+
 def test_most_language_weights_are_exactly_zero(documents):
     model = language_id.fit(documents, "doc_id", "text", "lang")
     assert 0 < (model.weights != 0).mean() < 0.2
@@ -61,3 +72,12 @@ def test_quality_without_labels_of_both_sides(spark):
     documents, labels = _labelled(spark)
     assert quality.fit(documents, labels.where("false"), "doc_id", "text", "quality").score("any") == 0.5
     assert quality.fit(documents, labels.where("quality = 1"), "doc_id", "text", "quality").score("any") > 0.9
+
+
+def test_an_id_with_many_texts_gives_the_quality_model_one(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(quality, "train", lambda bad, good, size: taught.extend([bad, good]))
+    documents = spark.range(1000).selectExpr("id % 2 as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int")
+    quality.fit(documents, labels, "doc_id", "text", "quality")
+    assert [len(side) for side in taught] == [1, 1]
