@@ -5,7 +5,9 @@ texts.  A text resembles the side whose dictionary shrinks it more, so the
 difference of its two compressed sizes, divided by its length, tells the sides
 apart.  It is taken for the text itself and for its outline (every letter
 written as ``a`` or ``A``, every digit as ``0``), which shows shouting, tables and symbol noise in
-any language.  A logistic curve fitted on labelled texts that no dictionary
+any language.  Texts are compressed in pieces, each afresh: within one long
+stream a text's own history would soon serve better than either dictionary, and
+only its start would count.  A logistic curve fitted on labelled texts that no dictionary
 has seen turns the differences, with the compression ratio, into a score from
 0 to 1.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from regflow.llm.staging import bounded_sample
 
 LEVEL = 3
+PIECE_BYTES = 4096
 # Added to a text's length: one sentence that a dictionary happens to hold must not decide over a short text.
 SMOOTHING_BYTES = 200
 _OUTLINE = bytes.maketrans(
@@ -56,7 +59,8 @@ class QualityModel:
         out, ratio = [1.0], 1.0
         for view, (bad, good) in zip(views(text), self._compressors, strict=True):
             size = max(len(view), 1)
-            by_bad, by_good = len(bad.compress(view)), len(good.compress(view))
+            pieces = [view[at:at + PIECE_BYTES] for at in range(0, size, PIECE_BYTES)]
+            by_bad, by_good = (sum(len(side.compress(piece)) for piece in pieces) for side in (bad, good))
             out.append(10 * (by_bad - by_good) / (size + SMOOTHING_BYTES))
             if len(out) == 2:
                 ratio = min(by_bad, by_good) / size

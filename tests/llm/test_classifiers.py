@@ -68,6 +68,16 @@ def test_quality_follows_labels_on_unseen_texts(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_quality_of_a_long_text_depends_on_all_of_it():
+    rng = random.Random(6)
+    good = [prose(rng, "en", 60) for _ in range(200)]
+    bad = [prose(rng, "de", 60) for _ in range(200)]
+    model = quality.train(bad, good, 32768)
+    short, long = (model.features(prose(rng, "en", words))[1] for words in (600, 60_000))
+    assert long > 0.8 * short > 0
+    assert model.score(prose(rng, "en", 2000) + prose(rng, "de", 40_000)) < 0.5
+
+
 def test_quality_without_labels_of_both_sides(spark):
     documents, labels = _labelled(spark)
     assert quality.fit(documents, labels.where("false"), "doc_id", "text", "quality").score("any") == 0.5
