@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.llm import (ann, exact_topk, html_text, language_id, licences, mixing, packing, quality, simhash,
-                         vector_tiles, warc)
+from regflow.llm import (ann, exact_topk, html_text, language_id, licences, mixing, packing, quality, resampling, simhash,
+                         vector_codes as compression, vector_duplicates, vector_tiles, warc)
 from regflow.llm.staging import id_crc32
 from regflow.session import new_work_dir
 from regflow.sources.tables import read_table
@@ -134,3 +134,22 @@ def highest_integer_products(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("vector", exact_topk.quantise(F.col("vector"), 64))
     return exact_topk.top_k(rows.where("id % 20 = 0"), rows, 20) \
         .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte code of every vector, with its error and that of all vectors with its label."""
+    coded = compression.compress(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return coded.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the tenth drawn by it."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), "doc_id", "text",
+                                read_table(spark, folder, "benchmark"), "text")
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near duplicates of every vector among those with its label, and which one of each group to keep."""
+    found = vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return found.withColumnRenamed("id", "vec_id")
