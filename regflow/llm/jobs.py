@@ -76,7 +76,8 @@ def packed_documents(documents: DataFrame, vocabulary_path: str | None = None) -
     """Every document's pieces with their place in token sequences of equal capacity.
 
     The vocabulary defaults to ``byte_bpe_50k.tiktoken`` in the folder that
-    the environment variable TOKENIZER_DIR names.
+    the environment variable TOKENIZER_DIR names.  Null and empty texts take
+    one token each.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_texts(documents, "doc_id", "text", path, SEQUENCE_TOKENS)

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from regflow.llm.staging import stage
 
@@ -33,13 +35,36 @@ NUMBERING_GROUPS = 512
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token ranks of a ``.tiktoken`` vocabulary file on the machine that starts the job."""
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], str]:
+    """Token ranks of a ``.tiktoken`` file and the text of the ``.json`` file with the same vocabulary beside it."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return ranks, Path(path).with_suffix(".json").read_text(encoding="utf-8")
 
 
-def token_pieces(texts: DataFrame, id_col: str, text_col: str, ranks: dict[bytes, int], max_tokens: int,
+def token_ids(ranks: dict[bytes, int], tokenizer_json: str) -> Callable[[str], list[int]]:
+    """A function that gives a text's token ids, :data:`MARKERS` included.
+
+    Reading the ranks is several times faster, but its split pattern gives up
+    on about a million white-space characters in a row; such texts take the
+    other reading of the same vocabulary.
+    """
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={m: len(ranks) + i for i, m in enumerate(MARKERS)})
+    patient: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not patient:
+                patient.append(Tokenizer.from_str(tokenizer_json))
+            return patient[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def token_pieces(texts: DataFrame, id_col: str, text_col: str, vocabulary_path: str, max_tokens: int,
                  separator: int = 0) -> DataFrame:
     """Pieces of every whole text: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
@@ -48,15 +73,14 @@ def token_pieces(texts: DataFrame, id_col: str, text_col: str, ranks: dict[bytes
     text is an empty one: a single separator.  ``ids_crc32`` is the CRC-32 of
     the piece's ids as little-endian unsigned 32-bit numbers.
     """
-    vocabulary = texts.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = texts.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value,
-                                     special_tokens={m: len(vocabulary.value) + i for i, m in enumerate(MARKERS)})
+        encode = token_ids(*vocabulary.value)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoding.encode(text or "", allowed_special="all")
+                ids = encode(text or "")
                 ids.append(separator)
                 data = np.array(ids, dtype="<u4").tobytes()
                 first = (len(ids) - 1) % max_tokens + 1
@@ -171,7 +195,8 @@ def pack_texts(texts: DataFrame, id_col: str, text_col: str, vocabulary_path: st
                separator: int = 0) -> DataFrame:
     """Tokenise whole texts and pack them into as few sequences of ``max_tokens`` as the search finds.
 
+    ``vocabulary_path`` names a ``.tiktoken`` file with a ``.json`` file of the same vocabulary beside it.
     Returns the columns of :func:`token_pieces` with ``sequence_id`` and ``offset``.
     """
-    ranks = read_ranks(vocabulary_path)
-    return pack(stage(token_pieces(texts, id_col, text_col, ranks, max_tokens, separator), "token-pieces"), max_tokens)
+    pieces = token_pieces(texts, id_col, text_col, vocabulary_path, max_tokens, separator)
+    return pack(stage(pieces, "token-pieces"), max_tokens)

@@ -44,8 +44,8 @@ def first_fit_decreasing(lengths, capacity):
 
 
 def test_every_token_has_one_place(spark, documents):
-    marked = spark.createDataFrame([(300, "one<|endoftext|> two <|endoftext|>", "en", "s0", 1)], documents.schema)
-    documents = documents.unionByName(marked)
+    odd = [(300, "one<|endoftext|> two <|endoftext|>"), (301, "a" + " " * 1_100_000 + "b"), (302, "\n" * 1_100_000 + "<|endoftext|>")]
+    documents = documents.unionByName(spark.createDataFrame([(*r, "en", "s0", 1) for r in odd], documents.schema))
     rows = packing.pack_texts(documents, "doc_id", "text", f"{FOLDER}/byte_bpe_50k.tiktoken", 256).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
     expected = []
