@@ -43,6 +43,15 @@ def weight_column(key: Column, weights: Mapping[str | None, float], parent: Sequ
     return choice.otherwise(F.lit(float(weights[None])) / F.greatest(F.sum(unlisted).over(family), F.lit(1)))
 
 
+def may_be_used(key: Column, weights: Mapping[str | None, float]) -> Column:
+    """Whether a node of this name weighs anything, whatever its siblings are."""
+    listed = [name for name in weights if name is not None]
+    barred = F.coalesce(key.isin([n for n in listed if not weights[n]]), F.lit(False))
+    if weights.get(None, 1):
+        return ~barred
+    return F.coalesce(key.isin(listed), F.lit(False)) & ~barred
+
+
 def share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
     """Split ``parent_budget`` among siblings by ``weight``, none above its ``capacity``; adds ``budget``.
 
@@ -76,8 +85,10 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
     budget is ``budget_share`` of all tokens.  Returns the levels, ``tokens``
     and ``budget``, for leaves with tokens and a weight above zero.
     """
-    rows = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
-    total = (rows.agg(F.sum("tokens")).first()[0] or 0) * float(budget_share)
+    total = (leaves.agg(F.sum("tokens")).first()[0] or 0) * float(budget_share)
+    # What weighs nothing must not count as capacity of the nodes above it.
+    usable = reduce(lambda a, b: a & b, [may_be_used(F.col(n), w) for n, w in zip(levels, weights, strict=True)])
+    rows = leaves.where(usable).withColumn("capacity", F.col("tokens") * float(max_epochs))
     budgets = None
     for depth, name in enumerate(levels):
         keys = list(levels[:depth + 1])

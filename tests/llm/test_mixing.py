@@ -23,6 +23,13 @@ def test_a_shortage_goes_to_siblings_before_other_branches(spark):
     assert sum(budgets(spark, 5.0, 2, weights).values()) == pytest.approx(6220)
 
 
+def test_a_source_without_weight_costs_no_budget(spark):
+    for weights in ([{}, {}, {"a": 0}], [{}, {"de": 0}, {}], [{"web": 1, "books": 1, None: 0}, {}, {}], [{}, {"en": 1, None: 0}, {}]):
+        found = budgets(spark, 2000 / 3110, 2, weights)
+        assert sum(found.values()) == pytest.approx(2000)
+        assert not {"a", "c", None} <= set(found)
+
+
 def test_texts_fill_their_leaf_in_epochs(spark):
     rows = [(i, "big" if i < 3000 else "small", "w " * (1 + i % 3)) for i in range(3100)] + [(9999, "big", None), (None, "big", "w")]
     texts = spark.createDataFrame(rows, "id long, source string, text string").withColumn("copies", F.lit(0))
