@@ -15,6 +15,7 @@ length.
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -77,8 +78,9 @@ MORE_TEMPLATES = (
 
 
 def text_words(text: Column) -> Column:
-    """Lower-case words of a whole text; none for a null text."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"({WORD})"), 1)
+    """Words of a whole text with A-Z in lower case; none for a null text."""
+    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(f"({WORD})"), 1)
 
 
 def inverse_frequencies(texts: DataFrame, text_col: str, vocabulary: list[str]) -> dict[str, float]:
