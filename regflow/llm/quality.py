@@ -88,32 +88,44 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"\n".join(samples)[-size:]
 
 
+def excerpt(text: Column, characters: int) -> Column:
+    """A whole text, or that many characters in a row from a place that the text's hash decides."""
+    surplus = F.greatest(F.length(text) - characters, F.lit(0))
+    return F.substring(text, F.pmod(F.xxhash64(text), surplus + 1).cast("int") + 1, F.lit(characters))
+
+
 def fit(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-        max_rows_per_label: int = 2500, dictionary_bytes: int = 32768) -> QualityModel:
+        max_rows_per_label: int = 2500, max_characters: int = 8192, dictionary_bytes: int = 32768) -> QualityModel:
     """Learn from texts labelled 1 (good) or 0 (bad).
 
     ``labels`` holds ``id_col`` and ``label_col``.  At most
-    ``max_rows_per_label`` labelled ids of either side are used, chosen by a
-    hash of the id, so the small side of the join is bounded and the texts are
-    read in place; of an id with several texts one is used.  Three quarters of them build the dictionaries, the rest
-    fits the curve.  Null labels and null texts teach nothing.  Without texts
+    ``max_rows_per_label`` labelled ids of either side teach the model, chosen by a
+    hash of the id, and each with an excerpt of at most ``max_characters``: that
+    bounds what reaches the machine that fits it.  Of an id with several texts
+    one is used.  Three quarters of them build the dictionaries, the rest
+    fits the curve, which is then set to the share of good labels among all of them.
+    Null labels and null texts teach nothing.  Without texts
     of both sides every score is the share of good labels (0.5 without any).
     """
     narrow = labels.select(F.col(id_col).alias("labelled_id"), F.col(label_col).alias("label")) \
         .where(F.col("labelled_id").isNotNull()).distinct()
     sample = bounded_sample(narrow.where("label = 1"), "labelled_id", max_rows_per_label).unionByName(
         bounded_sample(narrow.where("label = 0"), "labelled_id", max_rows_per_label))
-    rows = (documents.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
+    counts = {row.label: row["count"] for row in narrow.where("label in (0, 1)").groupBy("label").count().collect()}
+    rows = (documents.select(F.col(id_col).alias("labelled_id"), excerpt(F.col(text_col), max_characters).alias("text"))
             .where(F.col("text").isNotNull())
             .join(F.broadcast(sample), "labelled_id")
             .groupBy("labelled_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")).toPandas()
             .sort_values(["labelled_id", "label", "text"], ignore_index=True))
     sides = {label: rows["text"][rows["label"] == label].tolist() for label in (0, 1)}
-    return train(sides[0], sides[1], dictionary_bytes)
+    return train(sides[0], sides[1], dictionary_bytes, counts.get(1, 0) / max(sum(counts.values()), 1))
 
 
-def train(bad: list[str], good: list[str], dictionary_bytes: int) -> QualityModel:
-    """Build the dictionaries and fit the logistic curve."""
+def train(bad: list[str], good: list[str], dictionary_bytes: int, good_share: float | None = None) -> QualityModel:
+    """Build the dictionaries and fit the logistic curve.
+
+    ``good_share`` is the share of good texts where the model will be used, by default that of the given texts.
+    """
     if min(len(bad), len(good)) < 2:
         share = (len(good) + 0.5) / (len(good) + len(bad) + 1)
         return QualityModel([(b"", b"")] * 2, np.array([np.log(share / (1 - share)), 0, 0, 0]))
@@ -125,6 +137,9 @@ def train(bad: list[str], good: list[str], dictionary_bytes: int) -> QualityMode
     x = np.array([model.features(t) for _, held in split for t in held])
     y = np.repeat([0.0, 1.0], [len(held) for _, held in split])
     model.coefficients = _logistic(x, y)
+    if good_share:
+        # The sample may hold the sides in other shares than the labels; only the curve's constant depends on them.
+        model.coefficients[0] += np.log(good_share / (1 - good_share)) - np.log(y.mean() / (1 - y.mean()))
     return model
 
 

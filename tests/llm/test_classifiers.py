@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from regflow.llm import language_id, quality
@@ -86,8 +87,23 @@ def test_quality_without_labels_of_both_sides(spark):
 
 def test_an_id_with_many_texts_gives_the_quality_model_one(spark, monkeypatch):
     taught = []
-    monkeypatch.setattr(quality, "train", lambda bad, good, size: taught.extend([bad, good]))
+    monkeypatch.setattr(quality, "train", lambda bad, good, size, share: taught.extend([bad, good]))
     documents = spark.range(1000).selectExpr("id % 2 as doc_id", "concat('text ', id) as text")
     labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int")
     quality.fit(documents, labels, "doc_id", "text", "quality")
     assert [len(side) for side in taught] == [1, 1]
+
+
+def test_more_labels_in_the_same_shares_leave_the_scores_in_place():
+    rng = random.Random(8)
+    good, bad = ([prose(rng, lang, rng.randint(2, 12)) for _ in range(1600)] for lang in ("en", "de"))
+    shares = quality.train(bad[:200], good, 32768), quality.train(bad[:200], good[:200], 32768, 1600 / 1800)
+    texts = ["", "1", *(prose(rng, lang, 5) for lang in ("en", "de") for _ in range(50))]
+    natural, evened = (np.array([m.score(t) for t in texts]) for m in shares)
+    assert abs(natural[0] - evened[0]) < 0.15 and ((natural >= 0.3) == (evened >= 0.3)).mean() > 0.95
+
+
+def test_long_texts_teach_with_an_excerpt(spark):
+    texts = spark.createDataFrame([(None,), ("",), ("short",), ("0123456789" * 5,)], "text string")
+    found = [r[0] for r in texts.select(quality.excerpt(F.col("text"), 12)).collect()]
+    assert found[:3] == [None, "", "short"] and len(found[3]) == 12 and found[3] in "0123456789" * 5
