@@ -3,20 +3,19 @@
 A page is read as one sequence of words and tags.  Words score positive and
 tags negative, by weights learned from pages whose markup names the article;
 the contiguous run with the largest sum is the content region, found in one
-linear scan.  Where a page marks its article (or, failing that, its main part),
-everything outside scores negative and tags inside cost next to nothing, so the
-run covers that element from its first to its last word.  Inside the run,
-elements that never belong to an article (menus, forms, adverts, notices,
-reader comments, scripts) are left out, unless they hold the article itself.
-Where only an ambiguous name speaks against an element, its words and tags
-decide.
+linear scan.  Where the page marks that region as an article (or, failing that,
+as its main part), the mark says where it begins and ends.  Elements that never
+belong to an article (menus, forms, adverts, notices, reader comments, scripts)
+are left out, unless they hold the article itself.  Where only an ambiguous
+name speaks against an element, its words and tags decide.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split())
+# Elements that end where the next of their kind starts.
+ITEMS = frozenset("dd dt li option td th tr".split())
 # Start tags that close an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
@@ -83,8 +84,7 @@ class Event:
     tag: str = ""
     text: str = ""
     skipped: bool = False
-    in_article: bool = False
-    in_main: bool = False
+    marked: int = 0  # number of the article element it stands in, or of the main part where no article is marked
     breaks: bool = False
     linked: bool = False
     doubtful: int = 0  # number of the outermost element around it that has an ambiguous name
@@ -92,23 +92,22 @@ class Event:
 
 @dataclass
 class Part:
-    """An element that is left out, may be, or names the article: its events, and the furniture around it."""
+    """An element that is left out, may be, or names the article: its events, and the nearest furniture around it."""
 
     kind: str
     start: int
-    around: list[Part]
+    around: Part | None
     stop: int = 0
 
 
 @dataclass
 class Weights:
-    """Score of a word, of a word outside a marked article, of tags by name, and of tags in a marked article."""
+    """Score of a word, of a linked word in an element with an ambiguous name, and of tags by name."""
 
     word: float = 1.0
-    outside_word: float = -1.0
+    linked_word: float = -1.0
     tag: dict[str, float] = field(default_factory=dict)
     other_tag: float = -0.5
-    article_tag: float = -1e-6
 
 
 def _kind(name: str, attributes: str, inside_article: bool) -> str:
@@ -131,6 +130,15 @@ def _kind(name: str, attributes: str, inside_article: bool) -> str:
     return "doubtful" if any(map(AMBIGUOUS.fullmatch, names)) else ""
 
 
+def _outermost(parts: list[Part], kinds: tuple[str, ...]) -> Iterator[Part]:
+    """The parts of these kinds that lie in no other such part, in page order."""
+    stop = 0
+    for part in parts:
+        if part.kind in kinds and part.stop > stop:
+            yield part
+            stop = part.stop
+
+
 def _release_wrappers(page: list[Event], parts: list[Part]) -> None:
     """Turn furniture that is laid around the page's article into plain content.
 
@@ -139,58 +147,109 @@ def _release_wrappers(page: list[Event], parts: list[Part]) -> None:
     is longer: then that article is a comment or a teaser.  Where nothing is
     marked, a form with most of the page's words is a wrapper.
     """
-    marks = [p for p in parts if p.kind in ("main", "article") and all(a.kind != "never" for a in p.around)]
     forms = [p for p in parts if p.kind == "form"]
+    marks = [p for p in parts if p.kind in ("main", "article")]
     if not forms and not any(m.around for m in marks):
         return
-    for mark in marks:
-        for part in mark.around:
-            if mark.kind == "main" or part.kind == "form":
-                part.kind = ""
-    words = np.array([0 if e.tag else len(e.text.split()) for e in page])
-
-    def shown(kinds: tuple[str, ...]) -> int:
-        left = words.copy()
-        for p in parts:
-            if p.kind in kinds:
-                left[p.start:p.stop] = 0
-        return int(left.sum())
+    # Parts come outermost first, so what holds for the part around one is known before.
+    unseen: dict[int, bool] = {}
+    for part in parts:
+        unseen[id(part)] = part.kind == "never" or (part.around is not None and unseen[id(part.around)])
+    marks = [m for m in marks if not unseen[id(m)]]
+    for in_main in (True, False):
+        released: set[int] = set()
+        for mark in marks:
+            part = mark.around if (mark.kind == "main") == in_main else None
+            while part and id(part) not in released:
+                released.add(id(part))
+                if in_main or part.kind == "form":
+                    part.kind = ""
+                part = part.around
+    words = np.concatenate([[0], np.cumsum([0 if e.tag else len(e.text.split()) for e in page])])
 
     def length(part: Part) -> int:
-        return int(words[part.start:part.stop].sum())
+        return int(words[part.stop] - words[part.start])
+
+    def shown(*hidden: str) -> int:
+        return int(words[-1]) - sum(map(length, _outermost(parts, hidden)))
 
     if not marks:
-        everything = shown(("never",))
+        everything = shown("never")
         for form in forms:
             if 2 * length(form) > everything:
                 form.kind = ""
         return
-    free = [m for m in marks if not any(a.kind for a in m.around)]
+    hidden: dict[int, bool] = {}
+    for part in parts:
+        inside = part.around is not None and hidden[id(part.around)]
+        hidden[id(part)] = inside or part.kind not in ("", "main", "article")
+    free = [m for m in marks if not hidden[id(m)]]
     longest = max(marks, key=length)
-    if longest not in free and length(longest) > (max(map(length, free)) if free else shown(("never", "form", "furniture"))):
-        for part in longest.around:
-            part.kind = ""
+    if hidden[id(longest)] and length(longest) > (max(map(length, free)) if free else shown("never", "form", "furniture")):
+        part = longest.around
+        while part:
+            part.kind, part = "", part.around
+
+
+class OpenTags:
+    """The elements that are open at one place of a page, with the places of every name, so that each step is short."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, Part | None]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.wrappers: list[Part] = []
+
+    def open(self, name: str, part: Part | None) -> None:
+        self.places[name].append(len(self.tags))
+        if name not in INLINE:
+            self.blocks.append(len(self.tags))
+        if part and part.kind not in ("main", "article"):
+            self.wrappers.append(part)
+        self.tags.append((name, part))
+
+    def close(self, place: int, at: int) -> None:
+        """Close the element at ``place`` and all inside it; they end before event ``at``."""
+        while len(self.tags) > place:
+            name, part = self.tags.pop()
+            self.places[name].pop()
+            if name not in INLINE:
+                self.blocks.pop()
+            if part:
+                part.stop = at
+                if part.kind not in ("main", "article"):
+                    self.wrappers.pop()
+
+    def ended_by(self, name: str) -> int | None:
+        """Place of the element that an end tag closes; a stray inline one never closes the blocks around it."""
+        if not self.places[name]:
+            return None
+        place = self.places[name][-1]
+        return None if name in INLINE and self.blocks and self.blocks[-1] > place else place
+
+    def ended_by_start(self, name: str) -> int | None:
+        """Place of the element that a start tag closes: the head, an open paragraph, or the item before."""
+        if name not in IN_HEAD and self.places["head"]:
+            return self.places["head"][0]
+        block = len(self.blocks) - 1
+        if name in ENDS_PARAGRAPH:
+            return self.blocks[block] if block >= 0 and self.tags[self.blocks[block]][0] == "p" else None
+        if name in ITEMS:
+            while block >= 0 and self.tags[self.blocks[block]][0] == "p":
+                block -= 1
+            return self.blocks[block] if block >= 0 and self.tags[self.blocks[block]][0] == name else None
+        return None
 
 
 def events(page: str) -> list[Event]:
     """The page's tags and texts in order, each marked with whether it stands in a skipped element or an article."""
     out: list[Event] = []
     parts: list[Part] = []
-    open_tags: list[tuple[str, Part | None]] = []
-    articles = mains = links = at = 0
-
-    def close(count: int) -> None:
-        nonlocal articles, mains, links
-        for name, part in open_tags[len(open_tags) - count:]:
-            if part:
-                part.stop = len(out)
-            articles -= name == "article"
-            mains -= name == "main"
-            links -= name == "a"
-        del open_tags[len(open_tags) - count:]
+    tags = OpenTags()
+    at = 0
 
     def add(tag: str, text: str = "", breaks: bool = False) -> None:
-        out.append(Event(tag, text, False, articles > 0, mains > 0, breaks, links > 0))
+        out.append(Event(tag, text, breaks=breaks, linked=bool(tags.places["a"])))
 
     def text(until: int) -> None:
         if until > at:
@@ -202,63 +261,39 @@ def events(page: str) -> list[Event]:
         name = (match["name"] or match["name2"] or "").lower()
         if not name:
             continue
-        inline = name in INLINE
         if match["end"] or match["end2"]:
-            add("/" + name, "", not inline)
-            names = [n for n, _ in open_tags]
-            if name in names:
-                depth = names[::-1].index(name) + 1
-                # A stray inline end tag never closes the blocks around it.
-                if not inline or all(n in INLINE for n in names[len(names) - depth:]):
-                    close(depth)
+            add("/" + name, "", name not in INLINE)
+            if (place := tags.ended_by(name)) is not None:
+                tags.close(place, len(out))
             continue
-        if name not in IN_HEAD and any(n == "head" for n, _ in open_tags):
-            close(len(open_tags) - [n for n, _ in open_tags].index("head"))
-        if name in ENDS_PARAGRAPH:
-            for depth, (n, _) in enumerate(reversed(open_tags), 1):
-                if n == "p":
-                    close(depth)
-                    break
-                if n not in INLINE:
-                    break
-        elif name in ("li", "dt", "dd", "tr", "td", "th", "option"):
-            for depth, (n, _) in enumerate(reversed(open_tags), 1):
-                if n == name:
-                    close(depth)
-                    break
-                if n not in INLINE and n != "p":
-                    break
+        while (place := tags.ended_by_start(name)) is not None:
+            tags.close(place, len(out))
         if name not in VOID:
-            kind = _kind(name, match["attributes"] or match["attributes2"] or "", articles > 0)
+            kind = _kind(name, match["attributes"] or match["attributes2"] or "", bool(tags.places["article"]))
             part = None
             if kind:
-                around = [p for _, p in open_tags if p and p.kind not in ("main", "article")] \
-                    if kind in ("main", "article") else []
-                part = Part(kind, len(out), around)
+                part = Part(kind, len(out), tags.wrappers[-1] if tags.wrappers else None)
                 parts.append(part)
-            open_tags.append((name, part))
-            articles += name == "article"
-            mains += name == "main"
-            links += name == "a"
-        add(name, "", not inline)
+            tags.open(name, part)
+        add(name, "", name not in INLINE)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.IGNORECASE).search(page, at)
             stop = end.start() if end else len(page)
             text(stop)
             at = stop
     text(len(page))
-    close(len(open_tags))
+    tags.close(0, len(out))
     _release_wrappers(out, parts)
-    skipped_to = doubtful_to = 0
-    for number, part in enumerate(parts, 1):
-        if part.kind in ("never", "furniture", "form") and part.stop > skipped_to:
-            for e in out[part.start:part.stop]:
-                e.skipped = True
-            skipped_to = part.stop
-        elif part.kind == "doubtful" and part.stop > doubtful_to:
-            for e in out[part.start:part.stop]:
-                e.doubtful = number
-            doubtful_to = part.stop
+    for part in _outermost(parts, ("never", "furniture", "form")):
+        for e in out[part.start:part.stop]:
+            e.skipped = True
+    for number, part in enumerate(_outermost(parts, ("doubtful",)), 1):
+        for e in out[part.start:part.stop]:
+            e.doubtful = number
+    shown = ([p for p in _outermost(parts, (kind,)) if not out[p.start].skipped] for kind in ("article", "main"))
+    for number, part in enumerate(next(filter(None, shown), []), 1):
+        for e in out[part.start:part.stop]:
+            e.marked = number
     return out
 
 
@@ -268,24 +303,15 @@ def skip_doubtful(page: list[Event], weights: Weights) -> None:
     for e in page:
         if e.doubtful and not e.skipped:
             sums[e.doubtful] += weights.tag.get(e.tag.strip("/"), weights.other_tag) if e.tag else \
-                len(e.text.split()) * (weights.outside_word if e.linked else weights.word)
+                len(e.text.split()) * (weights.linked_word if e.linked else weights.word)
     for e in page:
         e.skipped |= e.doubtful > 0 and sums[e.doubtful] <= 0
 
 
 def scores(page: list[Event], weights: Weights) -> np.ndarray:
     """Score of every event: its words' or its tag's weight; skipped parts count neither way."""
-    articles, mains = any(e.in_article and not e.skipped for e in page), any(e.in_main and not e.skipped for e in page)
-    out = np.zeros(len(page))
-    for i, e in enumerate(page):
-        marked = e.in_article if articles else e.in_main
-        if e.skipped:
-            continue
-        if e.tag:
-            out[i] = weights.article_tag if marked else weights.tag.get(e.tag.strip("/"), weights.other_tag)
-        else:
-            out[i] = len(e.text.split()) * (weights.word if marked or not (articles or mains) else weights.outside_word)
-    return out
+    return np.array([0.0 if e.skipped else weights.tag.get(e.tag.strip("/"), weights.other_tag) if e.tag else
+                     len(e.text.split()) * weights.word for e in page])
 
 
 def best_run(values: np.ndarray) -> tuple[int, int]:
@@ -299,21 +325,37 @@ def best_run(values: np.ndarray) -> tuple[int, int]:
     return int(np.argmax(total[:stop + 1] == lowest[stop])), stop
 
 
+def content(page: list[Event], weights: Weights) -> list[Event]:
+    """The page's content region: the best-scoring run, completed to the elements that mark it as an article.
+
+    Where at least a third of the run's words stand in marked elements, these
+    are taken whole and nothing beside them: lists and tables at an article's
+    ends cost more than their words score.
+    """
+    start, stop = best_run(scores(page, weights))
+    run = page[start:stop]
+    words: Counter[int] = Counter()
+    for e in run:
+        if not e.tag and not e.skipped:
+            words[e.marked] += len(e.text.split())
+    marks = {m for m, n in words.items() if m and n}
+    if not marks or 3 * (words.total() - words[0]) < words.total():
+        return run
+    return [e for e in page if e.marked in marks or e.breaks]
+
+
 def main_text(page: str | None, weights: Weights) -> str:
     """The article's text: references decoded, white space in a block folded, blocks joined by one space."""
     steps = events(page or "")
     if not steps:
         return ""
     skip_doubtful(steps, weights)
-    values = scores(steps, weights)
-    start, stop = best_run(values)
     pieces: list[str] = []
-    for e, value in zip(steps[start:stop], values[start:stop], strict=True):
-        if not e.tag:
-            if value > 0 or (e.text.isspace() and not e.skipped):
-                pieces.append(html.unescape(e.text))
-        elif e.breaks:
-            pieces.append(" ")
+    for e in content(steps, weights):
+        if e.tag:
+            pieces.append(" " if e.breaks else "")
+        elif not e.skipped:
+            pieces.append(html.unescape(e.text))
     return " ".join("".join(pieces).split())
 
 
@@ -328,17 +370,17 @@ def learn(pages: list[str]) -> Weights:
     outside: Counter[str] = Counter()
     for page in pages:
         steps = events(page)
-        if any(e.in_article for e in steps):
+        if any(e.marked for e in steps):
             for e in steps:
                 if e.tag:
-                    (inside if e.in_article and not e.skipped else outside)[e.tag.strip("/")] += 1
+                    (inside if e.marked and not e.skipped else outside)[e.tag.strip("/")] += 1
     return Weights(tag={n: -0.01 - outside[n] / (inside[n] + outside[n]) for n in inside | outside})
 
 
-def fit(pages: DataFrame, id_col: str, html_col: str, max_pages: int = 500) -> Weights:
-    """Learn weights from at most ``max_pages`` pages that hold an ``article`` element."""
+def fit(pages: DataFrame, id_col: str, html_col: str, max_pages: int = 500, max_characters: int = 100_000) -> Weights:
+    """Learn weights from at most ``max_pages`` pages of up to ``max_characters`` that hold an ``article`` element."""
     usable = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("page")) \
-        .where(F.col("page").contains("<article") & F.col("id").isNotNull())
+        .where(F.col("page").contains("<article") & F.col("id").isNotNull() & (F.length("page") <= max_characters))
     chosen = bounded_sample(usable.select("id"), "id", max_pages).distinct()
     return learn(sorted(row.page for row in usable.join(F.broadcast(chosen), "id").collect()))
 

@@ -1,5 +1,7 @@
 """Main text of pages made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -53,6 +55,18 @@ def test_a_page_without_marked_article():
     assert found == "A first paragraph with quite a few words in it. Then a second one that goes on for longer."
 
 
+@pytest.mark.parametrize("piece", ["<span>x ", "<form><article>x ", "<p><div><li>", "</b>", "<p><b>", "<div class='sidebar'>x ", "<li><p>"])
+def test_unclosed_tags_take_linear_time(piece):
+    def seconds(times):
+        start = time.process_time()
+        html_text.main_text(piece * times, WEIGHTS)
+        return time.process_time() - start
+
+    seconds(1000)
+    # Ten times the tags would take a hundred times as long if each looked at all open ones.
+    assert seconds(50_000) < 40 * max(seconds(5_000), 0.01)
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_best_run_has_the_largest_sum(values):
     start, stop = html_text.best_run(np.array(values, dtype=float))

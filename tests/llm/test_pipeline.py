@@ -32,10 +32,17 @@ def test_rows_with_repeated_and_null_ids_count_one_by_one(spark):
     # Made up: 0 has a copy without id, 1 one with its own id, 2 and 3 stand without id, 2 twice; 4 to 11 share one id.
     rows = [(0, texts[0]), (None, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]),
             *((7, t) for t in texts[4:])]
-    docs = spark.createDataFrame([(i, t, "en", "s1") for i, t in rows], "doc_id long, text string, lang string, source string")
+    docs = spark.createDataFrame([(i, t, "en", "s1", 5) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, _row int")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == sorted(texts)
     assert Counter(r.doc_id for r in kept) == {0: 1, 1: 1, None: 2, 7: 8}
     # One leaf fills the whole budget with one copy of each row.
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
-    assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows)
+    assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows) and {r._row for r in mixed} == {5}
+
+
+def test_empty_tables(spark, documents, tmp_path):
+    documents.where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
