@@ -30,6 +30,7 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
                     for b in range(256))
 # Longer word runs seldom share a length, so they are hashed one by one.
 _MATRIX_BYTES = 64
+_BLOCK_BYTES = 1 << 20  # text whose words are held at once
 _ROW_BITS = 33  # bits of monotonically_increasing_id that number the rows of one partition
 
 
@@ -62,26 +63,63 @@ def crc32_all(features: Sequence[bytes]) -> np.ndarray:
     return out
 
 
-def words(text: bytes | None) -> list[bytes]:
-    """A text's words: runs of digits, letters and non-ASCII characters, with A-Z in lower case."""
-    return (text or b"").translate(_WORD_BYTES).split()
+def word_blocks(text: bytes | None) -> Iterator[list[bytes]]:
+    """A text's words in order, a limited number at a time.
 
+    Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
+    """
+    folded, at = (text or b"").translate(_WORD_BYTES), 0
+    while at < len(folded):
+        stop = folded.find(b" ", at + _BLOCK_BYTES)
+        stop = len(folded) if stop < 0 else stop
+        yield folded[at:stop].split()
+        at = stop
+
+
+def word_runs(before: list[bytes], found: list[bytes], longest: int) -> list[bytes]:
+    """All runs of 1 to ``longest`` consecutive words that end in ``found``, repeats included."""
+    both = before + found
+    return found + [b" ".join(both[i:i + n]) for n in range(2, longest + 1)
+                    for i in range(max(len(before) - n + 1, 0), len(both) - n + 1)]
 
-def word_runs(found: list[bytes], longest: int) -> list[bytes]:
-    """All runs of 1 to ``longest`` consecutive words, repeats included."""
-    return found + [b" ".join(found[i:i + n]) for n in range(2, longest + 1) for i in range(len(found) - n + 1)]
+
+def hash_batch(texts: Sequence[bytes | None], buckets: int, longest: int) -> tuple[list[int], list[np.ndarray]]:
+    """Number of words of each text, and the buckets of all its word runs.
+
+    Word runs are hashed whenever the texts at hand reach a fixed size, so memory
+    depends neither on the number of texts nor on their length.
+    """
+    n_words, found = [0] * len(texts), [[np.empty(0, np.int32)] for _ in texts]
+    waiting: list[tuple[int, list[bytes]]] = []
+    size = 0
+
+    def flush() -> None:
+        distinct = list(dict.fromkeys(chain.from_iterable(runs for _, runs in waiting)))
+        bucket = dict(zip(distinct, (crc32_all(distinct) % buckets).tolist(), strict=True))
+        for row, runs in waiting:
+            found[row].append(np.fromiter(map(bucket.__getitem__, runs), np.int32, len(runs)))
+        waiting.clear()
+
+    for row, text in enumerate(texts):
+        before: list[bytes] = []
+        for words in word_blocks(text):
+            n_words[row] += len(words)
+            waiting.append((row, word_runs(before, words, longest)))
+            before = (before + words)[-(longest - 1):] if longest > 1 else []
+            size += min(len(text), _BLOCK_BYTES)
+            if size >= _BLOCK_BYTES:
+                flush()
+                size = 0
+    flush()
+    return n_words, [np.concatenate(parts) for parts in found]
 
 
 def hash_texts(texts: DataFrame, id_col: Column, text_col: str, buckets: int, longest: int) -> DataFrame:
     """``id``, ``n_words`` and the bucket of every word run (``buckets``) of each whole text; a null text has none."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [words(text) for text in batch["text"]]
-            runs = [word_runs(w, longest) for w in found]
-            distinct = list(dict.fromkeys(chain.from_iterable(runs)))
-            bucket = dict(zip(distinct, (crc32_all(distinct) % buckets).tolist(), strict=True))
-            yield pd.DataFrame({"id": batch["id"], "n_words": [len(w) for w in found],
-                                "buckets": [np.fromiter(map(bucket.__getitem__, r), np.int32, len(r)) for r in runs]})
+            n_words, found = hash_batch(batch["text"].tolist(), buckets, longest)
+            yield pd.DataFrame({"id": batch["id"], "n_words": n_words, "buckets": found})
 
     rows = texts.select(id_col.cast("string").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     return rows.mapInPandas(hashed, "id string, n_words long, buckets array<int>")

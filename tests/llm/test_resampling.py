@@ -37,8 +37,9 @@ def plainly(documents, target, percent, longest, buckets, least, seed):
     return sorted((tuple(r[:5]) for r in rows), key=str)
 
 
-@pytest.mark.parametrize("longest", [1, 3])
-def test_equals_plain_counts(spark, documents, longest):
+@pytest.mark.parametrize(("longest", "block"), [(1, 1 << 20), (3, 1 << 20), (3, 50)])
+def test_equals_plain_counts(spark, documents, monkeypatch, longest, block):
+    monkeypatch.setattr(resampling, "_BLOCK_BYTES", block)
     target = ["The ship, the WATER and the night.", None, "", "ÄRGER house 12 house"]
     table = spark.createDataFrame([(t, 1) for t in target], "text string, rank int")
     found = resampling.resample(documents, "doc_id", "text", table, "text", percent=30, longest=longest, buckets=500)
@@ -52,6 +53,17 @@ def test_checksums_equal_zlib():
     assert resampling.crc32_all([]).tolist() == []
 
 
+@pytest.mark.parametrize("longest", [1, 2, 4])
+def test_blocks_do_not_change_the_word_runs(monkeypatch, longest):
+    text = " ".join(f"w{i % 7}" * (1 + i % 3) for i in range(200)).encode()
+    whole = resampling.hash_batch([None, text, b"", b"one"], 1000, longest)
+    monkeypatch.setattr(resampling, "_BLOCK_BYTES", 9)
+    cut = resampling.hash_batch([None, text, b"", b"one"], 1000, longest)
+    assert whole[0] == cut[0] == [0, 200, 0, 1]
+    assert [sorted(b) for b in whole[1]] == [sorted(b) for b in cut[1]]
+    assert [len(b) for b in whole[1]] == [0, sum(200 - n for n in range(longest)), 0, 1]
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert resampling.resample(none, "doc_id", "text", none, "text").count() == 0
