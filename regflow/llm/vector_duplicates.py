@@ -30,8 +30,9 @@ SAMPLE_ROWS = 10_000
 # The grid is chosen so that a cell holds about this many vectors, within limits.
 ROWS_PER_CELL = 1024
 MOST_ENTRIES = 256
-# Fuller cells are split into blocks, and visitors are compared in groups: together they bound a task's memory.
+# Fuller cells are split into blocks of residents and of visitors, so that no task has more to compare.
 BLOCK_ROWS = 4096
+VISITOR_BLOCK_ROWS = 16384
 _VISITORS_AT_ONCE = 512
 MAX_BROADCAST_ROWS = 100_000
 
@@ -165,20 +166,23 @@ def find_links(vectors: DataFrame, index: MultiIndex, threshold: float) -> DataF
     label = vectors.schema["label"].dataType.simpleString()
     columns = f"id long, label {label}, vector {kind}, copies long"
     placed = stage(vectors.mapInPandas(place, f"{columns}, home int, visits array<int>"), "multi-index")
-    full = stage(placed.groupBy("label", F.col("home").alias("cell")).agg(F.count("*").alias("n"))
-                 .where(F.col("n") > BLOCK_ROWS)
-                 .select("label", "cell", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "full-cells")
+    sizes = placed.select("label", F.explode("visits").alias("cell"), "home").groupBy("label", "cell").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK_ROWS).cast("int").alias("blocks"),
+        F.ceil(F.count("*") / VISITOR_BLOCK_ROWS).cast("int").alias("visitor_blocks"))
+    full = stage(sizes.where("blocks > 1 or visitor_blocks > 1"), "full-cells")
     if full.count() <= MAX_BROADCAST_ROWS:
         full = F.broadcast(full)
 
     def dealt(rows: DataFrame, cell: Column, visitor: bool) -> DataFrame:
-        rows = rows.withColumn("cell", cell).join(full, ["label", "cell"], "left")
-        blocks = F.coalesce("blocks", F.lit(1))
-        block = F.explode(F.sequence(F.lit(0), blocks - 1)) if visitor else F.pmod(F.xxhash64("id"), blocks).cast("int")
-        return rows.select("label", "cell", block.alias("block"), F.lit(visitor).alias("visitor"), "id", "vector",
-                           "copies", "home", "visits" if not visitor else F.array().cast("array<int>").alias("visits"))
-
-    tile = ["label", "cell", "block"]
+        """Rows with their own block of a cell, and one copy for each block of the other side."""
+        own, other = ("visitor_blocks", "blocks")[::1 if visitor else -1]
+        rows = rows.withColumn("cell", cell).join(full, ["label", "cell"], "left").withColumns({
+            own: F.pmod(F.xxhash64("id"), F.greatest(own, F.lit(1))).cast("int"),
+            other: F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))})
+        return rows.select(*tile, F.lit(visitor).alias("visitor"), "id", "vector", "copies", "home",
+                           F.array().cast("array<int>").alias("visits") if visitor else "visits")
+
+    tile = ["label", "cell", "blocks", "visitor_blocks"]
     both = dealt(placed, F.col("home"), False).unionByName(dealt(placed, F.explode("visits"), True))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -38,6 +38,7 @@ def groups():
 def test_finds_the_links(spark, monkeypatch, groups, per_cell, block):
     monkeypatch.setattr(vector_duplicates, "ROWS_PER_CELL", per_cell)
     monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_duplicates, "VISITOR_BLOCK_ROWS", 2 * block)
     monkeypatch.setattr(vector_duplicates, "_VISITORS_AT_ONCE", 50)
     vectors, labels = groups
     odd = [(5000, None, 1), (5001, [0.0] * 16, 1), (5002, [None] * 16, 1), (5003, [math.nan] * 16, 1),
