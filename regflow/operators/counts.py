@@ -61,8 +61,10 @@ def _pane_seconds(window_seconds: int, slide_seconds: int) -> int:
     return math.gcd(int(window_seconds), int(slide_seconds))
 
 
-def _windows_of_panes(panes: DataFrame, keys: list[str], aggs: list[Column],
-                      window_seconds: int, slide_seconds: int) -> DataFrame:
+def windows_of_panes(panes: DataFrame, keys: list[str], aggs: list[Column],
+                     window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                     slide_seconds: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
+    """Sliding windows over rows counted per ``pane`` (its start time) and ``keys``."""
     w = F.window("pane", f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
     out = panes.groupBy(w.alias("w"), *keys).agg(*aggs)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -79,7 +81,7 @@ def sliding_counts(regs: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS
     pane = _pane_seconds(window_seconds, slide_seconds)
     panes = (regs.groupBy(bin_start(time_col, pane).alias("pane"), key)
              .agg(F.count(F.lit(1)).alias("n")))
-    return _windows_of_panes(panes, [key], [F.sum("n").alias("registrations")],
+    return windows_of_panes(panes, [key], [F.sum("n").alias("registrations")],
                              window_seconds, slide_seconds)
 
 
@@ -98,7 +100,7 @@ def approx_distinct_in_windows(regs: DataFrame, value_col: str = "field_0",
     v = F.col(value_col)
     panes = (regs.groupBy(bin_start(time_col, pane).alias("pane"), key)
              .agg(F.hll_sketch_agg(F.when(v != "", v), lg_config_k).alias("sketch")))
-    out = _windows_of_panes(panes, [key], [F.hll_union_agg("sketch").alias("sketch")],
+    out = windows_of_panes(panes, [key], [F.hll_union_agg("sketch").alias("sketch")],
                             window_seconds, slide_seconds)
     return out.select("window_start", "window_end", key,
                       F.hll_sketch_estimate("sketch").cast("double").alias("registrants_estimate"))

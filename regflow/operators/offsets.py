@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from regflow.functions.timebins import utc_hour
 from regflow.operators.ordered import chunked_previous, chunked_prior_max, chunked_rank
+from regflow.sources.offset_store import STORE_KEY
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
-STORE_KEY = ["groupid", "topic", "partition"]
 PARTITION_KEY = ["topic", "partition"]
 
 # Intake cap of a consumer: records per second per partition and batch interval.

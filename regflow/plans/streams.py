@@ -27,6 +27,7 @@ from regflow.operators.publishing import publish_new_lines, publish_plan, topic_
 from regflow.operators.registrants import load_registrants, read_registrants
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
+from regflow.sources.offset_store import OffsetStore
 from regflow.sources.storage import VersionedTable, merge_append, path_exists
 from regflow.sources.tables import read_table
 from regflow.sources.topics import read_archive_stream, write_file_topic
@@ -208,18 +209,22 @@ def registrant_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def consumer_groups_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each consumer group read when all of them ran to the end of their topics.
 
-    The batches' commits are stored as one log; applied in batch order, they
-    bring the groups' shared offset store up to date in a single merge.
+    What every batch of every group reads is worked out in one pass over the
+    archive.  The batches' positions are then committed to the groups' shared
+    store one batch after the other, as running consumers do.
     """
     root = new_work_dir(spark, "consumer-groups")
-    store = VersionedTable(f"{root}/offset_store")
-    store.write(read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY), 0)
+    store = OffsetStore(f"{root}/offset_store")
+    store.seed(read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY))
     batches = offsets.group_batches(read_table(spark, base_dir, "group_subscriptions"), store.read(spark),
                                     read_table(spark, base_dir, "topic_records"))
-    batches.write.parquet(f"{root}/commits")
-    commits = spark.read.schema(batches.schema).parquet(f"{root}/commits")
-    store.write(offsets.offset_upsert(store.read(spark), commits.withColumnRenamed("batch_no", "commit_id")), 1)
-    return commits.groupBy(*offsets.STORE_KEY).agg(
+    batches.write.parquet(f"{root}/batches")
+    batches = spark.read.schema(batches.schema).parquet(f"{root}/batches")
+    # One row per batch with the positions it commits, as many as partitions were read.
+    positions = F.collect_list(F.struct("topic", "partition", "until_offset")).alias("positions")
+    for batch in batches.groupBy("batch_no", "groupid").agg(positions).orderBy("batch_no", "groupid").toLocalIterator():
+        store.commit(spark, [(batch.groupid, *position) for position in batch.positions])
+    return batches.groupBy(*offsets.STORE_KEY).agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
         F.sum("records").alias("records"), F.count(F.lit(1)).alias("batches"))
 
@@ -280,7 +285,7 @@ def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_
     """Run the group's live consumer on Kafka with its stored settings.
 
     Options come from :func:`group_kafka_options`; the group's batch interval
-    is the totals trigger and twice it the window trigger.  Only the first
+    is the trigger.  Only the first
     start uses the plan: afterwards the checkpoint decides where reading
     continues.
     """
@@ -291,5 +296,4 @@ def start_group_consumer_on_kafka(spark: SparkSession, base_dir: str, bootstrap_
                         F.col("timestampType").alias("timestamp_type"), "key", "value")
     store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
     run_consumer(stream, ConsumerOutputs(work_dir), groupid, initial_store=store, unique_source=True,
-                 totals_trigger=f"{int(settings['batch_seconds'])} seconds",
-                 windows_trigger=f"{2 * int(settings['batch_seconds'])} seconds")
+                 trigger=f"{int(settings['batch_seconds'])} seconds")

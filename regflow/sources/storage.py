@@ -3,6 +3,7 @@
 * :class:`BatchTable` keeps one folder per micro-batch (``batch_id=N``).  A
   retried batch overwrites its own folder, so a stream sink written with it is
   exactly-once.  Readers take the latest batch or the latest row per key.
+* :class:`CountTable` keeps counts that micro-batches add to.
 * :class:`VersionedTable` keeps whole versions of a small table (``version=N``)
   for atomic replace-style merges, such as the offset store.  A version
   becomes visible only once Spark's job commit has written it completely.
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with all its content, unless it exists: of several writers at once, one gets ``True``.
+
+    This relies on a file system on which renaming never replaces a file, as
+    HDFS; local disks link the finished file instead.
+    """
+    sc = spark.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    target, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}"))
+    fs = target.getFileSystem(conf)
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    if fs.getUri().getScheme() != "file":
+        if not fs.exists(target) and fs.rename(draft, target):
+            return True
+        fs.delete(draft, False)
+        return False
+    try:
+        os.link(draft.toUri().getPath(), target.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(draft, False)
+
+
+def next_number(exists: Callable[[int], bool]) -> int:
+    """The first missing number of a series without gaps, found in few looks however long the series is."""
+    beyond = 1
+    while exists(beyond - 1):
+        beyond *= 2
+    return bisect_left(range(beyond), True, key=lambda n: not exists(n))
+
+
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers N of sub-folders ``<prefix>=N`` of ``path`` holding a ``_SUCCESS`` marker."""
     pattern = re.compile(rf"^{re.escape(prefix)}=(\d+)$")
@@ -137,6 +177,44 @@ class BatchTable:
         return done[-1]
 
 
+class CountTable:
+    """Counts that a stream's micro-batches add to, one folder of increments per batch.
+
+    Every :attr:`FOLD`-th batch also stores the sum of all before it, so reading
+    the current counts never takes more than that many small folders.  Batches
+    are numbered from 0 without gaps; a retried one rewrites its own folders.
+    """
+
+    FOLD = 50
+
+    def __init__(self, path: str, keys: str):
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def batches(self, spark: SparkSession) -> range:
+        """Numbers of the batches added so far."""
+        return range(next_number(lambda n: path_exists(spark, f"{self.path}/batch_id={n}/_SUCCESS")))
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The keys and their count ``n`` after all batches, or after those numbered below ``before``."""
+        done = len(self.batches(spark)) if before is None else before
+        return self._sum(spark, done - done % self.FOLD, done)
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add the increments of one batch, which have the table's keys and ``n``."""
+        counts.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if (batch_id + 1) % self.FOLD == 0:
+            folded = self._sum(counts.sparkSession, batch_id + 1 - self.FOLD, batch_id + 1)
+            folded.write.mode("overwrite").parquet(f"{self.path}/whole={batch_id + 1}")
+
+    def _sum(self, spark: SparkSession, whole: int, done: int) -> DataFrame:
+        """The whole table stored before batch ``whole``, and the increments from there up to batch ``done``."""
+        paths = [f"{self.path}/whole={whole}"] * (whole > 0) + [f"{self.path}/batch_id={n}" for n in range(whole, done)]
+        schema = f"{self.keys}, n long"
+        rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        return rows.groupBy(*rows.columns[:-1]).agg(F.sum("n").alias("n"))
+
+
 class VersionedTable:
     """Whole-table versions ``version=N``; the highest committed version is current."""
 

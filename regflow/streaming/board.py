@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regflow.functions.timebins import bin_end
 from regflow.sources.storage import VersionedTable
-from regflow.streaming.consumer import TOTALS_TRIGGER, labelled, queries_started, without_redeliveries
+from regflow.streaming.consumer import TRIGGER, labelled, queries_started, without_redeliveries
 
 PANE_SECONDS = 6
 _STATE = "channel string, pane_end timestamp, n bigint"
@@ -25,7 +25,7 @@ def _in_last_minute(as_of: Column) -> Column:
     return F.col("pane_end") > as_of - F.expr("interval 60 seconds")
 
 
-def start_channel_board(messages: DataFrame, work_dir: str, trigger: str = TOTALS_TRIGGER,
+def start_channel_board(messages: DataFrame, work_dir: str, trigger: str = TRIGGER,
                         unique_source: bool = False) -> StreamingQuery:
     """Keep the board under ``work_dir`` current until the returned query is stopped.
 

@@ -1,54 +1,51 @@
 """The registration consumer on Structured Streaming.
 
-One source of topic messages fans out into two streaming queries, each with
-its own checkpoint:
-
-* **totals and offsets** (every 3 s): a complete-mode count per ``(topic,
-  partition, channel)`` holding the record count and the highest offset read.
-  Each micro-batch writes the running totals, and only after that
-  writes the next offset of every partition that advanced into the offset
-  store.  Totals and stored offsets come from the same checkpointed state, so
-  after a restart they continue together.
-* **sliding windows** (every 6 s): an update-mode count per 60-second window
-  sliding by 6 seconds and channel; each micro-batch writes the windows it
-  changed.
+One streaming query reads the topic.  Each micro-batch is read, parsed and freed
+of redelivered messages once and counted once, per partition, channel and
+6-second pane; these few rows then feed every output:
+
+* **running totals** per ``(topic, partition, channel)``,
+* **sliding windows** of 60 seconds every 6 seconds: the batch writes the
+  current count of every window it changed,
+* **offsets**: last, the next offset of every partition read in the batch goes
+  to the group's offset store, which many consumers can share.
 
 Messages are (topic, partition, offset); a message delivered twice counts
-once, however late the copy arrives: the state keeps the key of every message
-read.  A source that delivers each offset once, as one Kafka query does, needs
-no such state (``unique_source=True``).
-Invalid messages count nowhere but still advance offsets.
-
-Optional queries on the same source keep every invalid message
-(:func:`start_quarantine`), estimate distinct registrants per window
-(:func:`run_distinct_estimates`) or print each batch (:func:`start_console`).
-
-All sinks are idempotent (:class:`~regflow.sources.storage.BatchTable`,
-:class:`~regflow.sources.storage.VersionedTable`): a retried micro-batch
-rewrites its own output.
+once, however late the copy arrives (see :mod:`regflow.streaming.redelivery`).
+A source that delivers each offset once, as one Kafka query does, needs
+no state for that (``unique_source=True``).
+Invalid messages count nowhere but still advance offsets; the batch can set
+them aside as well.
+
+Another query on the same source estimates distinct registrants per window
+(:func:`run_distinct_estimates`), or prints each batch (:func:`start_console`).
+
+All outputs are idempotent: a retried micro-batch rewrites its own rows, and
+a restart continues from the query's checkpoint.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from regflow.functions.records import decode_utf8, with_registration
-from regflow.sources.storage import BatchTable, VersionedTable
+from regflow.functions.timebins import bin_start
+from regflow.operators.counts import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS, windows_of_panes
+from regflow.sources.offset_store import OffsetStore
+from regflow.sources.storage import BatchTable, CountTable
 from regflow.sources.topics import MESSAGE_KEY
+from regflow.streaming.redelivery import drop_redeliveries
 
-# How long windows over arrival time wait for a slow task's records.
-ARRIVAL_DELAY = "1 minute"
-TOTALS_TRIGGER = "3 seconds"
+TRIGGER = "3 seconds"
 WINDOWS_TRIGGER = "6 seconds"
-STORE_KEY = ["groupid", "topic", "partition"]
-
-TOTALS_SCHEMA = "topic string, partition int, channel string, total bigint"
-WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, channel string, registrations bigint"
-STORE_SCHEMA = "groupid string, topic string, partition int, until_offset bigint"
+# How late a message may be for the console preview.
+PREVIEW_LATENESS = "10 minutes"
 
 
 def default_state_partitions(spark: SparkSession) -> int | None:
@@ -99,42 +96,27 @@ def labelled(messages: DataFrame, columns=("channel",)) -> DataFrame:
     return with_registration(messages, decode_utf8("value"), list(columns), keep=[*MESSAGE_KEY, "timestamp"])
 
 
-def without_redeliveries(stream: DataFrame, event_watermark: str | None = None, keep_ingest_time: bool = False,
+def without_redeliveries(stream: DataFrame, event_watermark: str | None = None,
                          unique_source: bool = False) -> DataFrame:
     """Drop repeated ``(topic, partition, offset)``.
 
-    By default every message's key stays in the state, so a copy is found
-    however late it arrives and no record is ever late.  With
-    ``unique_source`` the source itself never repeats an offset and nothing
-    is kept.  With ``event_watermark`` the stream is watermarked on its
-    ``timestamp``, which bounds the state: repeats of a message share its
-    timestamp, so they are still found, and records later than the watermark
-    are dropped.
-
-    ``keep_ingest_time`` keeps the ingest time as column ``ingested`` for
-    windows over arrival time (see :func:`window_counts`).
+    By default a bitmap of the offsets seen finds a copy however late it
+    arrives, and no record is ever late.  With ``unique_source`` the source
+    itself never repeats an offset and nothing is kept.  With
+    ``event_watermark`` the stream is watermarked on its ``timestamp``:
+    repeats of a message share its timestamp, so they are still found, and
+    records later than the watermark are dropped.
     """
     if event_watermark:
         return stream.withWatermark("timestamp", event_watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    if keep_ingest_time:
-        stream = stream.withColumn("ingested", F.current_timestamp()).withWatermark("ingested", ARRIVAL_DELAY)
-    return stream if unique_source else stream.dropDuplicates(MESSAGE_KEY)
-
-
-def window_counts(stream: DataFrame, window_seconds: int = 60, slide_seconds: int = 6,
-                  time_col: str = "timestamp") -> DataFrame:
-    """Streaming count per sliding window and channel of valid records.
-
-    ``time_col`` is the message ``timestamp`` (event time) or ``ingested``
-    (arrival time, as a processing-time consumer counts).  When the stream is
-    watermarked on that column (see :func:`without_redeliveries`) the window
-    state is bounded: windows older than the watermark are finalised and
-    dropped from state.  Arrival time never goes back, so windows over it
-    lose no record.  Event-time windows without a watermark stay updatable
-    forever.
-    """
+    return stream if unique_source else drop_redeliveries(stream)
+
+
+def window_counts(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                  slide_seconds: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
+    """Streaming count per sliding window and channel of valid records, for a stream watermarked on ``timestamp``."""
     valid = stream.where(F.col("channel").isNotNull())
-    w = F.window(time_col, f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
+    w = F.window("timestamp", f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
     counted = valid.groupBy(w.alias("w"), "channel").agg(F.count(F.lit(1)).alias("registrations"))
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "channel", "registrations")
@@ -179,45 +161,35 @@ def run_distinct_estimates(messages: DataFrame, outputs: "ConsumerOutputs", late
         q.awaitTermination()
 
 
-def partition_progress(stream: DataFrame) -> DataFrame:
-    """Streaming record count and highest offset per partition and channel.
-
-    ``in_batch`` tells whether the current micro-batch added to the row; its
-    time is the same for all its records, and for a retry of it.
-    """
-    counted = stream.withColumn("read_at", F.current_timestamp()).groupBy("topic", "partition", "channel").agg(
-        F.count(F.lit(1)).alias("n"), F.max("offset").alias("last_offset"), F.max("read_at").alias("read_at"))
-    return counted.withColumn("in_batch", F.col("read_at") == F.current_timestamp()).drop("read_at")
-
-
 @dataclass
 class ConsumerOutputs:
-    """Where one consumer keeps its checkpoints and results."""
+    """Where one consumer keeps its checkpoint and results."""
 
     work_dir: str
 
     @property
-    def totals(self) -> BatchTable:
-        return BatchTable(f"{self.work_dir}/totals")
+    def totals(self) -> CountTable:
+        """Valid records so far per topic partition and channel."""
+        return CountTable(f"{self.work_dir}/totals", "topic string, partition int, channel string")
+
+    @property
+    def panes(self) -> CountTable:
+        """Valid records per 6-second pane and channel, from which any window's count is summed."""
+        return CountTable(f"{self.work_dir}/panes", "pane timestamp, channel string")
 
     @property
     def windows(self) -> BatchTable:
+        """What each micro-batch reported: the current count of every window it changed."""
         return BatchTable(f"{self.work_dir}/windows")
 
     @property
-    def offsets(self) -> VersionedTable:
-        return VersionedTable(f"{self.work_dir}/offset_store")
+    def offsets(self) -> OffsetStore:
+        return OffsetStore(f"{self.work_dir}/offset_store")
 
     @property
     def estimates(self) -> BatchTable:
         return BatchTable(f"{self.work_dir}/estimates")
 
-    def final_estimates(self, spark: SparkSession) -> DataFrame:
-        out = self.estimates.latest_per_key(
-            spark, ["window_start", "channel"], ["window_end", "registrants_estimate"],
-            "window_start timestamp, window_end timestamp, channel string, registrants_estimate double")
-        return out.select("window_start", "window_end", "channel", "registrants_estimate")
-
     @property
     def quarantine(self) -> BatchTable:
         return BatchTable(f"{self.work_dir}/quarantine")
@@ -229,114 +201,32 @@ class ConsumerOutputs:
     def checkpoint(self, name: str) -> str:
         return f"{self.work_dir}/checkpoints/{name}"
 
+    def final_estimates(self, spark: SparkSession) -> DataFrame:
+        out = self.estimates.latest_per_key(
+            spark, ["window_start", "channel"], ["window_end", "registrants_estimate"],
+            "window_start timestamp, window_end timestamp, channel string, registrants_estimate double")
+        return out.select("window_start", "window_end", "channel", "registrants_estimate")
+
     def final_totals(self, spark: SparkSession) -> DataFrame:
         return self.partition_totals(spark).groupBy("channel").agg(F.sum("total").alias("total"))
 
     def partition_totals(self, spark: SparkSession) -> DataFrame:
         """Valid records so far per topic partition and channel."""
-        return self.totals.latest(spark, TOTALS_SCHEMA).select("topic", "partition", "channel", "total")
+        return self.totals.read(spark).withColumnRenamed("n", "total")
 
     def final_windows(self, spark: SparkSession) -> DataFrame:
-        out = self.windows.latest_per_key(spark, ["window_start", "channel"],
-                                          ["window_end", "registrations"], WINDOWS_SCHEMA)
-        return out.select("window_start", "window_end", "channel", "registrations")
-
-
-def commit_offsets(spark: SparkSession, store: VersionedTable, groupid: str,
-                   progress: DataFrame, batch_id: int) -> None:
-    """Replace the group's offsets for the partitions in ``progress``; other rows stay.
-
-    ``progress`` has ``topic, partition, until_offset`` of the partitions read
-    in the batch, so a position that someone reset stays while its partition
-    is idle.  The new store is
-    written as version ``batch_id + 1`` from the last version before it, so a
-    retried batch produces the same version again.  Failures raise.
-    """
-    current = store.read(spark, before=batch_id + 1)
-    updates = progress.select(F.lit(groupid).alias("groupid"), "topic", "partition", "until_offset")
-    changed = updates.join(current, [*STORE_KEY, "until_offset"], "left_anti")
-    kept = current.join(changed.select(*STORE_KEY), STORE_KEY, "left_anti")
-    store.write(kept.unionByName(changed), batch_id + 1)
-
-
-def seed_offset_store(store: VersionedTable, initial: DataFrame) -> None:
-    """Write the starting offset store as version 0."""
-    store.write(initial.select("groupid", "topic", "partition", "until_offset"), 0)
-
-
-def start_totals_and_offsets(stream: DataFrame, outputs: ConsumerOutputs, groupid: str | None,
-                             trigger: dict | None = None):
-    """Start the totals query; each batch writes totals, then commits offsets.
-
-    With ``groupid=None`` no offsets are committed.
-    """
-    spark = stream.sparkSession
-    progress = partition_progress(stream)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            totals = batch.where(F.col("channel").isNotNull())
-            outputs.totals.write(totals.select("topic", "partition", "channel", F.col("n").alias("total")), batch_id)
-            if groupid is not None:
-                offsets = (batch.groupBy("topic", "partition")
-                           .agg((F.max("last_offset") + 1).alias("until_offset"), F.max("in_batch").alias("in_batch"))
-                           .where("in_batch").drop("in_batch"))
-                commit_offsets(spark, outputs.offsets, groupid, offsets, batch_id)
-        finally:
-            batch.unpersist()
-
-    return (progress.writeStream.outputMode("complete").foreachBatch(per_batch)
-            .option("checkpointLocation", outputs.checkpoint("totals"))
-            .trigger(**(trigger or {"processingTime": TOTALS_TRIGGER})).start())
-
-
-def start_windows(stream: DataFrame, outputs: ConsumerOutputs, trigger: dict | None = None,
-                  preview_rows: int = 0, time_col: str = "timestamp"):
-    """Start the sliding-window query; each batch writes the windows it changed.
-
-    With ``preview_rows`` each batch also prints that many of its rows for a
-    person watching the stream.
-    """
-    counts = window_counts(stream, time_col=time_col)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if not preview_rows:
-            outputs.windows.write(batch, batch_id)
-            return
-        batch = batch.persist()
-        try:
-            outputs.windows.write(batch, batch_id)
-            print_preview(batch, batch_id, preview_rows, outputs)
-        finally:
-            batch.unpersist()
-
-    return (counts.writeStream.outputMode("update").foreachBatch(per_batch)
-            .option("checkpointLocation", outputs.checkpoint("windows"))
-            .trigger(**(trigger or {"processingTime": WINDOWS_TRIGGER})).start())
+        return _windows(self.panes.read(spark))
 
 
-def start_quarantine(messages: DataFrame, outputs: ConsumerOutputs, trigger: dict | None = None,
-                     unique_source: bool = False):
-    """Start a query that sets every invalid message aside with its reason.
+def _windows(panes: DataFrame) -> DataFrame:
+    return windows_of_panes(panes, ["channel"], [F.sum("n").alias("registrations")])
 
-    Each micro-batch writes its invalid messages (raw value, ``null_value`` or
-    ``field_count`` and the field count) into its own ``batch_id`` folder of
-    the quarantine table, so a retried batch rewrites the same rows.
-    """
-    parsed = with_registration(messages, decode_utf8("value"), ["valid", "field_count", "null_value"],
-                               keep=[*MESSAGE_KEY, "timestamp", "value"])
-    bad = without_redeliveries(parsed.where(~F.col("valid")), unique_source=unique_source).select(
-        *MESSAGE_KEY,
-        F.when(F.col("null_value"), "null_value").otherwise("field_count").alias("reason"),
-        "field_count", "value")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        outputs.quarantine.write(batch, batch_id)
 
-    return (bad.writeStream.outputMode("append").foreachBatch(per_batch)
-            .option("checkpointLocation", outputs.checkpoint("quarantine"))
-            .trigger(**(trigger or {"processingTime": TOTALS_TRIGGER})).start())
+def changed_windows(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Current count of every window that newly ``added`` panes fall into; ``earlier`` holds the panes before them."""
+    both = earlier.withColumn("new", F.lit(False)).unionByName(added.withColumn("new", F.lit(True)))
+    windows = windows_of_panes(both, ["channel"], [F.sum("n").alias("registrations"), F.max("new").alias("new")])
+    return windows.where("new").drop("new")
 
 
 def print_preview(batch: DataFrame, batch_id: int, rows: int, outputs: ConsumerOutputs) -> None:
@@ -357,14 +247,15 @@ def print_preview(batch: DataFrame, batch_id: int, rows: int, outputs: ConsumerO
 
 
 def start_console(stream: DataFrame, checkpoint: str, rows: int = 10,
-                  trigger: str = WINDOWS_TRIGGER):
+                  trigger: str = WINDOWS_TRIGGER) -> StreamingQuery:
     """Print the sliding window counts of each micro-batch on the console.
 
     Spark's console sink prints at most ``rows`` rows per batch (only those
     reach the driver), in no particular order; it is for a person watching a
-    live stream.  :func:`print_preview` does the same and also keeps the rows.
+    live stream, so records later than :data:`PREVIEW_LATENESS` are left out.
+    :func:`print_preview` prints a consumer's own counts and also keeps the rows.
     """
-    counts = window_counts(without_redeliveries(labelled(stream)))
+    counts = window_counts(without_redeliveries(labelled(stream), event_watermark=PREVIEW_LATENESS))
     return (counts.writeStream.format("console").outputMode("update")
             .option("numRows", int(rows)).option("truncate", "false")
             .option("checkpointLocation", checkpoint)
@@ -386,74 +277,111 @@ def resume_from(messages: DataFrame, starts: DataFrame, broadcast: bool = False)
         "start_offset")
 
 
+@dataclass
+class BatchWriter:
+    """Writes everything one consumer derives from a micro-batch; called by the streaming query for each one."""
+
+    outputs: ConsumerOutputs
+    groupid: str | None
+    store: OffsetStore
+    totals: bool
+    windows: bool
+    preview_rows: int
+    quarantine: bool
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist() if self.quarantine else batch
+        # All other outputs follow from these few rows, so the batch is read once.
+        counted = batch.groupBy("topic", "partition", "channel", bin_start("counted_at", DEFAULT_SLIDE_SECONDS).alias("pane")) \
+            .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last_offset")).persist()
+        try:
+            if self.quarantine:
+                self.set_aside(batch, batch_id)
+            # One row per partition read, as few as a consumer's own list of them.
+            read = counted.groupBy("topic", "partition").agg(
+                (F.max("last_offset") + 1).alias("until_offset"), F.min("pane").alias("first"), F.max("pane").alias("last")).collect()
+            valid = counted.where(F.col("channel").isNotNull())
+            if self.totals:
+                self.outputs.totals.add(valid.groupBy("topic", "partition", "channel").agg(F.sum("n").alias("n")), batch_id)
+            if self.windows:
+                span = (min(r.first for r in read), max(r.last for r in read)) if read else None
+                self.write_windows(valid.groupBy("pane", "channel").agg(F.sum("n").alias("n")), span, batch_id)
+            if self.groupid is not None and read:
+                # The next offset of every partition read; the others keep what is stored for them.
+                self.store.commit(batch.sparkSession, [(self.groupid, r.topic, r.partition, r.until_offset) for r in read])
+        finally:
+            counted.unpersist()
+            batch.unpersist()
+
+    def set_aside(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch's invalid messages with the reason and their raw value."""
+        bad = batch.where(~F.col("valid"))
+        reason = F.when(F.col("null_value"), "null_value").otherwise("field_count").alias("reason")
+        self.outputs.quarantine.write(bad.select(*MESSAGE_KEY, reason, "field_count", "value"), batch_id)
+
+    def write_windows(self, panes: DataFrame, span: tuple[datetime, datetime] | None, batch_id: int) -> None:
+        """Add the batch's panes, which lie in ``span``, and report the windows they change."""
+        spark = panes.sparkSession
+        earlier = self.outputs.panes.read(spark, before=batch_id)
+        if span:
+            reach = F.expr(f"interval {DEFAULT_WINDOW_SECONDS} seconds")
+            earlier = earlier.where(F.col("pane").between(F.lit(span[0]) - reach, F.lit(span[1]) + reach))
+        self.outputs.panes.add(panes, batch_id)
+        changed = changed_windows(earlier, panes)
+        self.outputs.windows.write(changed, batch_id)
+        if self.preview_rows:
+            written = spark.read.schema(changed.schema).parquet(f"{self.outputs.windows.path}/batch_id={batch_id}")
+            print_preview(written, batch_id, self.preview_rows, self.outputs)
+
+
+def start_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | None, trigger: dict,
+                   store: OffsetStore | None = None, unique_source: bool = False, totals: bool = True, windows: bool = True,
+                   event_watermark: str | None = None, preview_rows: int = 0, window_time: str = "event",
+                   quarantine: bool = False) -> StreamingQuery:
+    """Start the consumer's query; see :func:`run_consumer`."""
+    if window_time not in ("event", "arrival"):
+        raise ValueError("window_time is 'event' or 'arrival'")
+    if window_time == "arrival" and event_watermark:
+        raise ValueError("arrival-time windows have no late records, so they take no event watermark")
+    parsed = ["channel", *(["valid", "null_value", "field_count"] if quarantine else [])]
+    stream = with_registration(messages, decode_utf8("value"), parsed,
+                               keep=[*MESSAGE_KEY, "timestamp", *(["value"] if quarantine else [])])
+    if quarantine:
+        stream = stream.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+    stream = without_redeliveries(stream, event_watermark, unique_source)
+    # The arrival time is that of the micro-batch, the same when it is retried.
+    stream = stream.withColumn("counted_at", F.col("timestamp") if window_time == "event" else F.current_timestamp())
+    writer = BatchWriter(outputs, groupid, store or outputs.offsets, totals, windows, preview_rows, quarantine)
+    return (stream.writeStream.outputMode("append").foreachBatch(writer)
+            .option("checkpointLocation", outputs.checkpoint("consumer")).trigger(**trigger).start())
+
+
 def run_consumer(messages: DataFrame, outputs: ConsumerOutputs, groupid: str | None,
-                 initial_store: DataFrame | None = None, available_now: bool = False,
-                 unique_source: bool = False, totals: bool = True, windows: bool = True,
-                 event_watermark: str | None = None, preview_rows: int = 0,
-                 totals_trigger: str = TOTALS_TRIGGER, windows_trigger: str = WINDOWS_TRIGGER,
-                 window_time: str = "event", quarantine: bool = False,
-                 state_partitions: int | None = None) -> None:
+                 initial_store: DataFrame | None = None, available_now: bool = False, trigger: str = TRIGGER,
+                 state_partitions: int | None = None, **options) -> None:
     """Run the consumer on a streaming source of messages.
 
+    ``groupid`` names the group whose offsets are committed, to its own store
+    (started from ``initial_store``) or to a shared ``store``; without it none are.
+    ``totals`` and ``windows`` can be switched off, ``quarantine=True`` keeps
+    every invalid message, and ``preview_rows`` prints that many of each batch's windows.
+
     ``window_time="arrival"`` counts windows over the time messages are
-    consumed, as a processing-time consumer does: an ingest-time watermark then
-    bounds the window state, and no record is ever late.  The default
-    ``"event"`` counts over message timestamps.  ``quarantine=True`` adds a
-    third query that keeps every invalid message (see :func:`start_quarantine`).
+    consumed, as a processing-time consumer does; the default ``"event"``
+    counts over message timestamps.  ``event_watermark`` drops messages later than that.
 
     ``unique_source=True`` says that the source delivers each offset once, so
-    no keys are kept to find copies.  ``state_partitions`` fixes how many parts the streaming state is split
-    into when the queries first start (the session's cores by default).
+    no offsets are kept to find copies.  ``state_partitions`` fixes how many parts that state is split
+    into when the query first starts (the session's cores by default).
 
     ``available_now`` processes what is available and returns (backfills,
-    tests, scheduled runs); otherwise this call returns once any of its queries
-    is stopped, stops the others, and raises if one failed.  Running
-    again on the same ``outputs`` resumes from the checkpoints.
+    tests, scheduled runs); otherwise this call returns once the query is
+    stopped, and raises if it failed.  Running again on the same ``outputs``
+    resumes from the checkpoint.
     """
-    spark = messages.sparkSession
-    if totals and groupid is not None and not outputs.offsets.versions(spark):
-        if initial_store is None:
-            initial_store = spark.createDataFrame([], STORE_SCHEMA)
-        seed_offset_store(outputs.offsets, initial_store)
-    if window_time not in ("event", "arrival"):
-        raise ValueError("window_time is 'event' or 'arrival'")
-    arrival = window_time == "arrival"
-    if arrival and event_watermark:
-        raise ValueError("arrival-time windows use the ingest watermark, not an event watermark")
-    stream = without_redeliveries(labelled(messages), event_watermark, arrival, unique_source)
-    trig_totals = {"availableNow": True} if available_now else {"processingTime": totals_trigger}
-    trig_windows = {"availableNow": True} if available_now else {"processingTime": windows_trigger}
-    with queries_started(spark, available_now, state_partitions):
-        queries = _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
-                                 trig_totals, trig_windows, preview_rows, arrival, unique_source)
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    else:
-        _wait_for_first(queries)
-
-
-def _wait_for_first(queries) -> None:
-    """Return once one of ``queries`` ends, with the others stopped; a failed one raises."""
-    try:
-        while all(q.isActive for q in queries):
-            queries[0].awaitTermination(1)
-        for q in queries:
-            if q.exception():
-                raise q.exception()
-    finally:
-        for q in queries:
-            q.stop()
-
-
-def _start_queries(messages, stream, outputs, groupid, totals, windows, quarantine,
-                   trig_totals, trig_windows, preview_rows, arrival, unique_source):
-    queries = []
-    if totals:
-        queries.append(start_totals_and_offsets(stream, outputs, groupid, trig_totals))
-    if windows:
-        queries.append(start_windows(stream, outputs, trig_windows, preview_rows,
-                                     time_col="ingested" if arrival else "timestamp"))
-    if quarantine:
-        queries.append(start_quarantine(messages, outputs, trig_totals, unique_source))
-    return queries
+    if initial_store is not None:
+        outputs.offsets.seed(initial_store)
+    with queries_started(messages.sparkSession, available_now, state_partitions):
+        query = start_consumer(messages, outputs, groupid,
+                               {"availableNow": True} if available_now else {"processingTime": trigger}, **options)
+    query.awaitTermination()

@@ -6,11 +6,13 @@ import datetime as dt
 import tempfile
 import threading
 import time
+from pathlib import Path
 
 from regflow.operators import counts, records
+from regflow.sources.storage import CountTable
 from regflow.sources.topics import MESSAGE_SCHEMA, read_archive_stream, write_file_topic
 from regflow.streaming.board import read_channel_board, start_channel_board
-from regflow.streaming.consumer import ConsumerOutputs, run_consumer
+from regflow.streaming.consumer import ConsumerOutputs, run_consumer, start_consumer
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 GROUP = "g1"
@@ -160,9 +162,7 @@ def test_a_reset_of_an_idle_partition_survives_the_next_batch(spark):
     folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     _land(spark, folder, BATCHES[:1])
     out = _run(spark, folder, work)
-    store = out.offsets.read(spark)
-    reset = store.selectExpr("groupid", "topic", "partition", "if(partition = 1, 0L, until_offset) as until_offset")
-    out.offsets.write(spark.createDataFrame(reset.collect(), store.schema), out.offsets.versions(spark)[-1])
+    out.offsets.commit(spark, [(GROUP, "register_topic", 1, 0)])
     _land(spark, folder, [[(0, 2, 8, "u4\t3\tt")]])
     _run(spark, folder, work)
     assert {r.partition: r.until_offset for r in out.offsets.read(spark).collect()} == {0: 3, 1: 0}
@@ -174,7 +174,7 @@ def test_a_live_run_goes_on_until_a_query_is_stopped(spark):
     _run(spark, folder, tempfile.mkdtemp())  # an earlier stream that has ended
     out = ConsumerOutputs(work)
     live = threading.Thread(target=run_consumer, args=(read_archive_stream(spark, folder), out, GROUP),
-                            kwargs={"totals_trigger": "1 second", "windows_trigger": "1 second"})
+                            kwargs={"trigger": "1 second"})
     live.start()
 
     def wait_for(totals):
@@ -196,6 +196,41 @@ def test_a_live_run_goes_on_until_a_query_is_stopped(spark):
     assert not live.is_alive() and not spark.streams.active
 
 
+def test_one_read_of_each_batch_feeds_all_outputs(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark, folder, BATCHES)
+    out = ConsumerOutputs(work)
+    query = start_consumer(read_archive_stream(spark, folder, max_files_per_trigger=1), out, GROUP, {"availableNow": True},
+                           quarantine=True)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(b) for b in BATCHES]
+    assert out.totals.batches(spark) == out.panes.batches(spark) == range(3) and out.offsets.commits(spark) == 3
+
+
+def test_folded_counts_equal_all_batches(spark, monkeypatch):
+    monkeypatch.setattr(CountTable, "FOLD", 2)
+    table = CountTable(tempfile.mkdtemp(), "channel string")
+    assert table.read(spark).count() == 0
+    for n in range(5):
+        for _ in range(2):  # a retried batch adds nothing
+            table.add(spark.createDataFrame([("PC", n), ("APP", 1)], "channel string, n long"), n)
+    assert {tuple(r) for r in table.read(spark).collect()} == {("PC", 10), ("APP", 5)}
+    assert {tuple(r) for r in table.read(spark, before=3).collect()} == {("PC", 3), ("APP", 3)}
+
+
+def test_a_gapless_million_messages_take_little_state(spark):
+    folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    messages = spark.range(1_000_000).selectExpr(
+        "'register_topic' as topic", "int(id % 4) as partition", "id div 4 as offset",
+        "timestamp'2026-03-02' as timestamp", "0 as timestamp_type", "cast(null as binary) as key", "cast('u\t1\tt' as binary) as value")
+    messages.write.mode("append").parquet(folder)
+    _run(spark, folder, work, windows=False)
+    state = sum(f.stat().st_size for f in Path(work, "checkpoints/consumer/state").rglob("*") if f.is_file())
+    assert state < 1_000_000
+    messages.where("id % 1000 = 7").write.mode("append").parquet(folder)
+    assert _totals(_run(spark, folder, work, windows=False), spark) == {"PC": 1_000_000}
+
+
 def test_board_continues_after_a_stop(spark):
     folder, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     for rows in BATCHES:  # the last batch repeats an earlier message and holds a late one
