@@ -8,11 +8,14 @@ key lets Spark read only the stored partitions the new rows fall into.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.functions.timebins import utc_date
 from regflow.operators.records import malformed_quarantine, registration_table
+from regflow.sources.compaction import ListedTable
 from regflow.sources.storage import merge_append
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
@@ -63,3 +66,17 @@ def build_registration_tables(spark: SparkSession, messages: DataFrame, registra
     merge_append(spark, regs, registrations_path, ["date", *MESSAGE_KEY], ["date"])
     bad = malformed_quarantine(messages)
     merge_append(spark, bad, quarantine_path, MESSAGE_KEY, ["topic"])
+
+
+def small_file_archive(path: str) -> ListedTable:
+    """The message archive at ``path`` as a table that short batches append to and whose files can be merged."""
+    return ListedTable(path, ARCHIVE_SCHEMA, ["topic", "date"], ["partition", "offset"])
+
+
+def archive_files(spark: SparkSession, archive: ListedTable) -> DataFrame:
+    """Number of data files per ``topic`` and ``date``."""
+    rows = []
+    for part, loads in archive.files(spark).items():
+        topic, date = (unquote(value.partition("=")[2]) for value in part.split("/"))
+        rows.append((topic, date, sum(n for n, _ in loads.values())))
+    return spark.createDataFrame(rows, "topic string, date string, files long").withColumn("date", F.col("date").cast("date"))

@@ -14,14 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regflow.functions.timebins import utc_date
 from regflow.operators import offsets, records
 from regflow.operators.archive import (
+    ARCHIVE_COLUMNS,
     ARCHIVE_SCHEMA,
     QUARANTINE_SCHEMA,
     REGISTRATIONS_SCHEMA,
+    archive_files,
     archive_upsert,
     build_registration_tables,
     read_stored,
+    small_file_archive,
 )
 from regflow.operators.publishing import publish_new_lines, publish_plan, topic_messages
 from regflow.operators.registrants import load_registrants, read_registrants
@@ -30,7 +34,7 @@ from regflow.session import new_work_dir
 from regflow.sources.offset_store import OffsetStore
 from regflow.sources.storage import VersionedTable, merge_append, path_exists
 from regflow.sources.tables import read_table
-from regflow.sources.topics import read_archive_stream, write_file_topic
+from regflow.sources.topics import distinct_messages, read_archive_stream, write_file_topic
 from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
 
 # Resume plans larger than this are not broadcast into the stream join.
@@ -161,6 +165,20 @@ def topic_archive_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value", "date")
 
 
+def archive_compaction(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Data files per topic and date before and after merging an archive that short batches have written."""
+    archive = small_file_archive(new_work_dir(spark, "small-files"))
+    messages = distinct_messages(read_table(spark, base_dir, "topic_records").select(*ARCHIVE_COLUMNS)) \
+        .withColumn("date", utc_date("timestamp"))
+    for n in range(batches):
+        archive.append(messages.where(F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(batches)) == n))
+    before = archive_files(spark, archive).withColumnRenamed("files", "files_before")
+    archive.compact(spark)
+    after = archive_files(spark, archive).withColumnRenamed("files", "files_after")
+    counted = archive.read(spark).groupBy("topic", "date").agg(F.count("*").alias("messages"))
+    return counted.join(before, ["topic", "date"]).join(after, ["topic", "date"])
+
+
 def registration_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The registrations table after building it twice (the quarantine is beside it)."""
     root = new_work_dir(spark, "registration-tables")
