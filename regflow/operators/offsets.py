@@ -187,22 +187,25 @@ def group_batches(subscriptions: DataFrame, store: DataFrame, messages: DataFram
         F.count(F.lit(1)).alias("records"))
 
 
-def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str,
-                        unique: bool = False) -> DataFrame:
-    """Messages the group has not consumed yet, from each partition's start.
+def switch_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str) -> DataFrame:
+    """Where a group goes on in each partition of a topic: ``topic``, ``partition`` and ``start_offset``.
 
     A stored offset is used when it lies within the partition's retained range;
-    otherwise (no row, null or out of range) the partition is read from its
-    earliest message.
+    otherwise (no row, null or out of range) it is the earliest message.
     """
-    msgs = messages.where(F.col("topic") == F.lit(topic))
-    bounds = partition_bounds(msgs)
+    bounds = partition_bounds(messages.where(F.col("topic") == F.lit(topic)))
     stored = offset_lookup(store, groupid, [topic])
-    starts = bounds.join(stored, PARTITION_KEY, "left").select(
+    return bounds.join(stored, PARTITION_KEY, "left").select(
         *PARTITION_KEY,
         F.when(F.col("until_offset").between(F.col("first_offset"), F.col("next_offset")),
                F.col("until_offset")).otherwise(F.col("first_offset")).alias("start_offset"))
-    kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(starts, PARTITION_KEY)
+
+
+def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, topic: str,
+                        unique: bool = False) -> DataFrame:
+    """Messages the group has not consumed yet, from each partition's start (see :func:`switch_offsets`)."""
+    msgs = messages.where(F.col("topic") == F.lit(topic))
+    kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(switch_offsets(msgs, store, groupid, topic), PARTITION_KEY)
     kept = kept.where(F.col("offset") >= F.col("start_offset"))
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 

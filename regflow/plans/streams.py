@@ -36,6 +36,7 @@ from regflow.sources.storage import VersionedTable, merge_append, path_exists
 from regflow.sources.tables import read_table
 from regflow.sources.topics import distinct_messages, read_archive_stream, write_file_topic
 from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
+from regflow.streaming.silences import read_silences, start_silence_watch
 
 # Resume plans larger than this are not broadcast into the stream join.
 MAX_BROADCAST_PLAN_ROWS = 1_000_000
@@ -155,6 +156,31 @@ def registration_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.final_totals(spark)
 
 
+def seeded_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live running totals that start from the archive's counts up to the test group's stored offsets."""
+    work = new_work_dir(spark, "seeded-totals")
+    messages = read_table(spark, base_dir, "topic_records").where(F.col("topic") == REGISTRATION_TOPIC)
+    offsets.switch_offsets(messages, read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY),
+                           TEST_GROUP, REGISTRATION_TOPIC).write.parquet(f"{work}/switch")
+    switch = spark.read.parquet(f"{work}/switch")
+    history = records.registrations(messages.join(switch, offsets.PARTITION_KEY).where("offset < start_offset"), ["channel"])
+    out = ConsumerOutputs(work)
+    out.totals.seed(history.groupBy("topic", "partition", "channel").agg(F.count("*").alias("n")))
+    live = resume_from(archive_stream(spark, base_dir, [REGISTRATION_TOPIC]), switch,
+                       broadcast=switch.count() <= MAX_BROADCAST_PLAN_ROWS)
+    run_consumer(live, out, None, available_now=True, windows=False)
+    before = out.totals.seeded(spark).groupBy("channel").agg(F.sum("n").alias("history"))
+    counted = out.final_totals(spark).join(before, "channel", "left").withColumn("history", F.coalesce("history", F.lit(0)))
+    return counted.select("channel", "history", (F.col("total") - F.col("history")).alias("live"), "total")
+
+
+def silent_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every time a topic partition received nothing for a minute or more, and which are still silent."""
+    work = new_work_dir(spark, "silences")
+    start_silence_watch(archive_stream(spark, base_dir), work, {"availableNow": True}).awaitTermination()
+    return read_silences(spark, work)
+
+
 def topic_archive_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive after loading the messages twice: one row per message."""
     path = f"{new_work_dir(spark, 'topic-archive')}/archive"

@@ -200,6 +200,15 @@ class CountTable:
         done = len(self.batches(spark)) if before is None else before
         return self._sum(spark, done - done % self.FOLD, done)
 
+    def seed(self, counts: DataFrame) -> None:
+        """Start from these counts, unless the table has been started."""
+        if not path_exists(counts.sparkSession, f"{self.path}/whole=0/_SUCCESS"):
+            counts.write.mode("overwrite").parquet(f"{self.path}/whole=0")
+
+    def seeded(self, spark: SparkSession) -> DataFrame:
+        """The counts that the table was started from."""
+        return self._sum(spark, 0, 0)
+
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Add the increments of one batch, which have the table's keys and ``n``."""
         counts.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
@@ -209,7 +218,8 @@ class CountTable:
 
     def _sum(self, spark: SparkSession, whole: int, done: int) -> DataFrame:
         """The whole table stored before batch ``whole``, and the increments from there up to batch ``done``."""
-        paths = [f"{self.path}/whole={whole}"] * (whole > 0) + [f"{self.path}/batch_id={n}" for n in range(whole, done)]
+        started = whole > 0 or path_exists(spark, f"{self.path}/whole=0/_SUCCESS")
+        paths = [f"{self.path}/whole={whole}"] * started + [f"{self.path}/batch_id={n}" for n in range(whole, done)]
         schema = f"{self.keys}, n long"
         rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
         return rows.groupBy(*rows.columns[:-1]).agg(F.sum("n").alias("n"))

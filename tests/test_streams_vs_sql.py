@@ -13,6 +13,7 @@ JOBS = [
     "running_totals_stream", "sliding_counts_stream", "offset_commit_per_batch",
     "registration_stream_job", "topic_archive_upsert", "registration_table_build",
     "register_log_publish", "topic_publish", "registrant_table_build", "consumer_groups_run",
+    "seeded_running_totals", "silent_partitions",
 ]
 
 
