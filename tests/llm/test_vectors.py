@@ -53,6 +53,17 @@ def test_coded_search_finds_nearly_all(table, vectors):
     assert len(found) == len(expected) and len(found & expected) >= 0.97 * len(expected)
 
 
+def test_codes_leave_few_rows_to_score_exactly():
+    rows = np.random.default_rng(7).standard_normal((8000, 64))
+    queries = rows[:100]
+    near, error = ann.estimate((queries @ ann.rotation(64, 0)).astype(np.float32), *ann.encode(rows, 0))
+    exact = queries @ rows.T
+    np.fill_diagonal(exact, -np.inf)
+    kth = np.sort(exact, axis=1)[:, -20:][:, :1]
+    reranked = near + np.linalg.norm(queries, axis=1)[:, None] * error >= kth
+    assert reranked.mean() < 0.05 and reranked[exact >= kth].mean() > 0.95
+
+
 def test_large_components_stay_exact(spark):
     big = 2.0 ** 30
     rows = spark.createDataFrame([(0, [big, 1.0]), (1, [big, 1.0]), (2, [big, 2.0])], "id long, vector array<double>")
