@@ -32,7 +32,8 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string,
 def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Merge raw messages into the archive at ``path``, partitioned by topic and date."""
     rows = distinct_messages(messages.select(*ARCHIVE_COLUMNS)).withColumn("date", utc_date("timestamp"))
-    merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"])
+    merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"],
+                 source=messages.select("topic", utc_date("timestamp").alias("date")))
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -63,9 +64,10 @@ def build_registration_tables(spark: SparkSession, messages: DataFrame, registra
     key, so building again from the same messages adds nothing.
     """
     regs = registration_table(messages).withColumn("date", utc_date("event_time"))
-    merge_append(spark, regs, registrations_path, ["date", *MESSAGE_KEY], ["date"])
+    source = messages.select("topic", utc_date("timestamp").alias("date"))
+    merge_append(spark, regs, registrations_path, ["date", *MESSAGE_KEY], ["date"], source)
     bad = malformed_quarantine(messages)
-    merge_append(spark, bad, quarantine_path, MESSAGE_KEY, ["topic"])
+    merge_append(spark, bad, quarantine_path, MESSAGE_KEY, ["topic"], source)
 
 
 def small_file_archive(path: str) -> ListedTable:

@@ -10,12 +10,12 @@ computed in line-number chunks, so no task ever holds a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.records import decode_utf8
 from regflow.operators.ordered import chunked_rank
-from regflow.sources.storage import path_exists
+from regflow.sources.storage import VersionedTable, next_number, path_exists
 
 DEFAULT_TOPIC = "register_topic"
 DEFAULT_PARTITIONS = 10
@@ -59,28 +59,49 @@ def publish_plan(lines: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int =
                            F.encode(F.col(line_col), "UTF-8").alias("value"))
 
 
+def published_marks(spark: SparkSession, topic_dir: str) -> tuple[int, DataFrame]:
+    """Number of loads in a file-backed topic, and each log file's last published line and number of published lines.
+
+    The marks are stored after every load, one row per file.  If a run stopped
+    before it stored them, they are made up for from its load alone.
+    """
+    loads = next_number(lambda n: path_exists(spark, f"{topic_dir}/load={n}/_SUCCESS"))
+    stored = VersionedTable(f"{topic_dir}_marks")
+    known = next_number(lambda n: path_exists(spark, f"{stored.path}/version={n}/_SUCCESS"))
+    if not known:
+        stored.write(spark.createDataFrame([], "log_file string, last_line long, lines long"), 0)
+    for load in range(max(known - 1, 0), loads):
+        sent = spark.read.schema("log_file string, line_no long").parquet(f"{topic_dir}/load={load}") \
+            .select("log_file", F.col("line_no").alias("last_line"), F.lit(1).cast("long").alias("lines"))
+        stored.write(stored.read(spark, before=load + 1).unionByName(sent).groupBy("log_file").agg(
+            F.max("last_line").alias("last_line"), F.sum("lines").alias("lines")), load + 1)
+    return loads, stored.read(spark, before=loads + 1)
+
+
 def publish_new_lines(lines: DataFrame, topic_dir: str, topic: str = DEFAULT_TOPIC,
                       partitions: int = DEFAULT_PARTITIONS, start: int = DEFAULT_START_PARTITION,
                       line_col: str = "line") -> None:
     """Append the lines that a file-backed topic does not hold yet, each as one keyless message.
 
-    The turn of partitions and their offsets go on where the last run ended.
-    The messages keep ``log_file`` and ``line_no``, by which a rerun knows them.
-    All of a run's messages appear at once; a failed run publishes none.
+    New are the lines after each file's last published one, so files may grow
+    and new files appear; the topic itself is not read.  The turn of partitions
+    and their offsets go on where the last run ended.  All of a run's messages
+    appear at once, in a folder of their own; a failed run publishes none.
     """
-    spark, sent = lines.sparkSession, 0
-    if path_exists(spark, topic_dir):
-        published = spark.read.schema("log_file string, line_no long").parquet(topic_dir)
-        sent = published.count()
-        lines = lines.join(published, ["log_file", "line_no"], "left_anti")
+    spark = lines.sparkSession
+    load, marks = published_marks(spark, topic_dir)
+    sent = marks.agg(F.sum("lines")).first()[0] or 0
+    new = lines.join(marks.select("log_file", "last_line"), "log_file", "left") \
+        .where("last_line is null or line_no > last_line").drop("last_line")
     turn = F.col("position") + F.lit(sent)
-    line_positions(lines).select(
+    line_positions(new).select(
         "log_file", "line_no", F.lit(topic).alias("topic"),
         F.pmod(turn + F.lit(start), F.lit(partitions)).cast("int").alias("partition"),
         F.floor(turn / F.lit(partitions)).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"), F.encode(F.col(line_col), "UTF-8").alias("value"),
-    ).write.mode("append").parquet(topic_dir)
+    ).write.mode("overwrite").parquet(f"{topic_dir}/load={load}")
+    published_marks(spark, topic_dir)
 
 
 def publish_reconciliation(lines: DataFrame, messages: DataFrame, topic: str = DEFAULT_TOPIC,

@@ -221,7 +221,7 @@ def write_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = read_table(spark, base_dir, "topic_records")
     for _ in range(2):
         merge_append(spark, records.malformed_quarantine(msgs), path, ["topic", "partition", "offset"],
-                     ["topic"])
+                     ["topic"], source=msgs.select("topic"))
     return read_stored(spark, path, QUARANTINE_SCHEMA).select(
         "topic", "partition", "offset", "reason", "field_count", "value")
 

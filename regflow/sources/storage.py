@@ -258,21 +258,26 @@ class VersionedTable:
 def touched_partitions(rows: DataFrame, stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``stored`` without the partitions that hold none of the ``partition_by`` values of ``rows``.
 
-    The values are read first, so the scan is given a plain filter and lists
-    only the folders it needs.
+    The values are read first, all in one pass, so the scan is given a plain
+    filter and lists only the folders it needs.
     """
+    if not partition_by:
+        return stored
+    found = rows.agg(*[F.collect_set(name).alias(name) for name in partition_by],
+                     *[F.max(F.col(name).isNull()).alias(f"{name}_null") for name in partition_by]).first()
     for name in partition_by:
-        values = [row[0] for row in rows.select(name).distinct().collect()]
-        known = [v for v in values if v is not None]
-        touched = F.col(name).isin(known)
-        stored = stored.where(touched | F.col(name).isNull() if len(known) < len(values) else touched)
+        touched = F.col(name).isin(found[name])
+        stored = stored.where(touched | F.col(name).isNull() if found[f"{name}_null"] else touched)
     return stored
 
 
 def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-                 partition_by: Sequence[str] = ()) -> None:
+                 partition_by: Sequence[str] = (), source: DataFrame | None = None) -> None:
     """Append the rows whose key is not yet in the table at ``path``.
 
+    ``source`` may name what ``rows`` are made from, with at least their
+    ``partition_by`` columns and values: looking these up there spares the work that leads to ``rows``.
+
     Only the stored partitions that the new rows touch are read: their
     ``partition_by`` values, as few as the table's folders, filter the stored
     side.  Spark's job commit makes the
@@ -284,7 +289,7 @@ def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence
         # The rows' schema also reads a table whose earlier loads were empty
         # (such a table has no data files to take a schema from).
         stored = spark.read.schema(rows.schema).parquet(path)
-        stored = touched_partitions(rows, stored, partition_by).select(*keys)
+        stored = touched_partitions(rows if source is None else source, stored, partition_by).select(*keys)
         new = rows.join(stored, keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators.publishing import publish_new_lines
 from regflow.operators.registrants import load_registrants, read_registrants
+from regflow.sources.storage import merge_append
 
 
 def test_registrants_do_not_depend_on_portions(spark, data_root):
@@ -31,3 +32,13 @@ def test_published_lines_continue_in_turn(spark):
         publish_new_lines(lines, topic, partitions=5)
     rows = spark.read.parquet(topic).orderBy("log_file", "line_no").collect()
     assert [(r.partition, r.offset) for r in rows] == [((2 + i) % 5, i // 5) for i in range(12)]
+
+
+def test_partitions_are_looked_up_in_the_source(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id long, topic string")
+    for _ in range(2):
+        merge_append(spark, rows, path, ["id"], ["topic"], source=rows.select("topic"))
+    merge_append(spark, rows.where("id = 3"), path, ["id"], ["topic"])
+    merge_append(spark, rows.where("false"), path, ["id"], ["topic"])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
