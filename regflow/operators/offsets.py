@@ -15,13 +15,14 @@ the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regflow.functions.records import CHANNEL_CODES, OTHER_CHANNEL
 from regflow.functions.timebins import utc_hour
-from regflow.operators.ordered import chunked_previous, chunked_prior_max, chunked_rank
+from regflow.operators.ordered import chunked_previous, chunked_prior_max, chunked_rank, chunked_running_sum
 from regflow.sources.offset_store import STORE_KEY
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
@@ -210,6 +211,43 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 
 
+def double_counted(commits: DataFrame, regs: DataFrame) -> DataFrame:
+    """Registrations that a group's totals counted more than once because its position moved back.
+
+    Both tables are of one topic.  A write above the group's previous one in the partition has
+    read the offsets in between.  Per ``groupid`` and ``channel``:
+    ``registrations`` read at least once, ``counted`` with all repeated
+    readings, and ``repeated``, those read more than once.
+
+    Records are never paired with readings.  How often an offset was read only
+    changes where a reading starts or ends, so the number of records below
+    each such edge is enough to sum up everything in between.
+    """
+    group, place = ["groupid", "partition"], ["partition", "edge"]
+    writes = chunked_previous(commits.select("commit_id", *STORE_KEY, "until_offset", "committed_at"), STORE_KEY, "commit_id",
+                              "until_offset", out="previous_offset", repeats=True)
+    ends = F.array(*[F.struct(F.col(c).alias("edge"), F.lit(step).alias("step"))
+                     for c, step in (("previous_offset", 1), ("until_offset", -1))])
+    edges = (writes.where("until_offset > previous_offset").select(*group, F.explode(ends).alias("end"))
+             .groupBy(*group, F.col("end.edge").alias("edge")).agg(F.sum("end.step").alias("step")))
+    times = chunked_running_sum(edges, group, "edge", "step", out="times")
+    channels = F.array(*map(F.lit, dict.fromkeys([*CHANNEL_CODES.values(), OTHER_CHANNEL])))
+    # On one line, the edge of an offset comes just before its record.
+    line = edges.select(*place).distinct().select("partition", F.explode(channels).alias("channel"), (F.col("edge") * 2).alias("at"),
+                                                  F.lit(0).alias("n")) \
+        .unionByName(regs.select("partition", "channel", (F.col("offset") * 2 + 1).alias("at"), F.lit(1).alias("n")))
+    below = chunked_running_sum(line, ["partition", "channel"], "at", "n", out="below").where("at % 2 = 0") \
+        .select("partition", F.expr("at div 2").alias("edge"), "channel", "below")
+    before = F.col("times") - F.col("step")
+
+    def total(read: Callable[[Column], Column]) -> Column:
+        return F.sum(F.col("below") * (read(before) - read(F.col("times")))).cast("long")
+
+    return times.join(below, place).groupBy("groupid", "channel").agg(
+        total(lambda n: (n >= 1).cast("int")).alias("registrations"), total(lambda n: n).alias("counted"),
+        total(lambda n: (n >= 2).cast("int")).alias("repeated")).where("registrations > 0")
+
+
 def commit_lag(commits: DataFrame, messages: DataFrame, chunk_seconds: int = 600) -> DataFrame:
     """For every offset write: messages that had arrived by its time but were unread.
 

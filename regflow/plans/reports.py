@@ -232,6 +232,12 @@ def commit_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return offsets.commit_lag(read_table(spark, base_dir, "offset_commits"), _messages(spark, base_dir))
 
 
+def double_counted_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group and channel, registrations that were counted again after the group's position moved back."""
+    commits = read_table(spark, base_dir, "offset_commits").where(F.col("topic") == REGISTRATION_TOPIC)
+    return offsets.double_counted(commits, _registrations(spark, base_dir, ["channel"], keep=()))
+
+
 def commit_lag_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst and mean lag of each group's offset writes per UTC hour."""
     return offsets.commit_lag_by_hour(commit_lag(spark, base_dir))
