@@ -1,0 +1,4 @@
+SELECT "partition" AS source_partition, "offset" AS source_offset,
+       CASE WHEN field_0 <> '' THEN encode(field_0) END AS "key",
+       encode(field_0 || chr(9) || channel || chr(9) || field_2) AS "value"
+FROM regs

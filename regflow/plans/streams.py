@@ -27,6 +27,8 @@ from regflow.operators.archive import (
     read_stored,
     small_file_archive,
 )
+from regflow.operators.channel_history import load_channel_history, read_channel_history
+from regflow.operators.migration import migrate_topics, migrated_positions
 from regflow.operators.publishing import publish_new_lines, publish_plan, topic_messages
 from regflow.operators.registrants import load_registrants, read_registrants
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
@@ -36,6 +38,7 @@ from regflow.sources.storage import VersionedTable, merge_append, path_exists
 from regflow.sources.tables import read_table
 from regflow.sources.topics import distinct_messages, read_archive_stream, write_file_topic
 from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
+from regflow.streaming.republish import Republisher
 from regflow.streaming.silences import read_silences, start_silence_watch
 
 # Resume plans larger than this are not broadcast into the stream join.
@@ -250,6 +253,30 @@ def registrant_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_registrants(spark, path)
 
 
+def registrant_channel_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The channel history after loading every other message, and then all of them."""
+    path = new_work_dir(spark, "channel-history")
+    msgs = read_table(spark, base_dir, "topic_records").where(F.col("topic") == REGISTRATION_TOPIC)
+    for portion in (msgs.where("offset % 2 = 1"), msgs):
+        load_channel_history(spark, portion, path)
+    return read_channel_history(spark, path)
+
+
+def topic_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every consumer position before and after all topics moved to a new cluster."""
+    path = new_work_dir(spark, "topic-migration")
+    store = read_table(spark, base_dir, "offset_store").dropDuplicates(offsets.STORE_KEY)
+    migrate_topics(read_table(spark, base_dir, "topic_records"), store, path)
+    return migrated_positions(store, path)
+
+
+def labelled_topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled topic after every message of the registration topic was passed on."""
+    out = Republisher(new_work_dir(spark, "labelled-topic"))
+    out.start(archive_stream(spark, base_dir, [REGISTRATION_TOPIC]), {"availableNow": True}).awaitTermination()
+    return out.read(spark, out.labelled)
+
+
 def consumer_groups_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each consumer group read when all of them ran to the end of their topics.
 

@@ -116,8 +116,8 @@ class BatchTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def batches(self, spark: SparkSession) -> list[int]:
         return committed_children(spark, self.path, "batch_id")

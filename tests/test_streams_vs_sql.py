@@ -14,6 +14,7 @@ JOBS = [
     "registration_stream_job", "topic_archive_upsert", "registration_table_build",
     "register_log_publish", "topic_publish", "registrant_table_build", "consumer_groups_run",
     "seeded_running_totals", "silent_partitions",
+    "registrant_channel_history", "topic_migration",
 ]
 
 
@@ -37,3 +38,12 @@ def test_job_matches_sql(spark, tables, name):
 def test_table_writers_match_sql(spark, tables, name, oracle):
     base, con = tables
     assert_same(getattr(streams, name)(spark, base), con, oracles.oracle_sql(oracle))
+
+
+def test_labelled_topic_matches_sql(spark, tables):
+    base, con = tables
+    sent = streams.labelled_topic_publish(spark, base)
+    assert sent.where("partition not between 0 and 9").count() == 0
+    assert sent.where("key is not null").groupBy("key").agg({"partition": "min"}).count() == \
+        sent.where("key is not null").select("key", "partition").distinct().count()
+    assert_same(sent.drop("partition"), con, oracles.oracle_sql("labelled_topic_publish"))
