@@ -31,6 +31,7 @@ from regflow.operators.channel_history import load_channel_history, read_channel
 from regflow.operators.migration import migrate_topics, migrated_positions
 from regflow.operators.publishing import publish_new_lines, publish_plan, topic_messages
 from regflow.operators.registrants import load_registrants, read_registrants
+from regflow.operators.rotation import publish_rotated_lines
 from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
 from regflow.sources.offset_store import OffsetStore
@@ -321,6 +322,14 @@ def register_log_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(topic_dir).select("log_file", "line_no", "topic", "partition", "key", "value")
 
 
+def rotated_log_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines that two runs published from rotated log files, without those copied from the day before."""
+    topic_dir = f"{new_work_dir(spark, 'rotated-logs')}/register_topic"
+    for _ in range(2):
+        publish_rotated_lines(read_table(spark, base_dir, "register_lines"), topic_dir)
+    return spark.read.parquet(topic_dir).select("log_file", "line_no", "value")
+
+
 def topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every log line handed to a file-backed topic as a keyless message."""
     topic_dir = f"{new_work_dir(spark, 'topic-publish')}/register_topic"

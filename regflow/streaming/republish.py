@@ -40,6 +40,15 @@ def labelled_messages(messages: DataFrame) -> DataFrame:
                          F.when(F.col("valid"), line).otherwise(F.col("value")).alias("value"))
 
 
+# What the labelled topic holds, apart from the choice of partition, in DuckDB's SQL after the reports' shared steps.
+LABELLED_TOPIC_SQL = """
+SELECT "partition" AS source_partition, "offset" AS source_offset,
+       CASE WHEN field_0 <> '' THEN encode(field_0) END AS "key",
+       encode(field_0 || chr(9) || channel || chr(9) || field_2) AS "value"
+FROM regs
+"""
+
+
 @dataclass
 class Republisher:
     """The labelled topic and the topic of invalid messages under one folder, and the checkpoint between them."""

@@ -31,6 +31,6 @@ def test_report_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", ["running_totals_stream", "sliding_counts_stream", "topic_archive_upsert",
                                   "registration_table_build", "write_quarantine", "topic_publish",
                                   "registrant_table_build", "consumer_groups_run",
-                                  "registrant_channel_history", "topic_migration", "labelled_topic_publish"])
+                                  "registrant_channel_history", "topic_migration", "rotated_log_publish", "labelled_topic_publish"])
 def test_job_on_empty_tables(spark, empty_dir, name):
     assert getattr(streams, name)(spark, empty_dir).count() == 0

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from regflow.plans import oracles, streams
+from regflow.streaming.republish import LABELLED_TOPIC_SQL
 from tests.compare import assert_same, duck_connection
 
 JOBS = [
@@ -14,7 +15,7 @@ JOBS = [
     "registration_stream_job", "topic_archive_upsert", "registration_table_build",
     "register_log_publish", "topic_publish", "registrant_table_build", "consumer_groups_run",
     "seeded_running_totals", "silent_partitions",
-    "registrant_channel_history", "topic_migration",
+    "registrant_channel_history", "topic_migration", "rotated_log_publish",
 ]
 
 
@@ -46,4 +47,4 @@ def test_labelled_topic_matches_sql(spark, tables):
     assert sent.where("partition not between 0 and 9").count() == 0
     assert sent.where("key is not null").groupBy("key").agg({"partition": "min"}).count() == \
         sent.where("key is not null").select("key", "partition").distinct().count()
-    assert_same(sent.drop("partition"), con, oracles.oracle_sql("labelled_topic_publish"))
+    assert_same(sent.drop("partition"), con, oracles.with_shared_ctes(LABELLED_TOPIC_SQL))
