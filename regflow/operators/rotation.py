@@ -28,20 +28,23 @@ BASES = (1_000_003, 998_244_353)
 _DATED_NAME = r"(?s)^(.*?)(\d{4}-\d{2}-\d{2})(.*)$"
 
 
-def power(base: int, exponent: Column) -> Column:
-    """``base ** exponent`` modulo :data:`PRIME`, for exponents from 0 to 2^40."""
-    out = F.lit(1).cast("long")
-    for bit in range(40):
-        factor = F.when(F.getbit(exponent, F.lit(bit)) == 1, F.lit(pow(base, 2**bit, PRIME))).otherwise(F.lit(1))
-        out = out * factor.cast("long") % PRIME
-    return out
+def power(base: int, exponent: str) -> Column:
+    """``base`` to an SQL expression's power, modulo :data:`PRIME`, for exponents from 0 to 2^40.
+
+    Each of the exponent's five bytes picks its factor from a constant table.
+    """
+    out = "1L"
+    for shift in range(0, 40, 8):
+        factors = ", ".join(f"{pow(base, digit << shift, PRIME)}L" for digit in range(256))
+        out = f"{out} * get(array({factors}), int(shiftright({exponent}, {shift}) & 255)) % {PRIME}"
+    return F.expr(out)
 
 
 def _sums(lines: DataFrame, place: str, bases: list[int]) -> DataFrame:
     """Adds ``sum_0`` and ``sum_1``: the weighted hashes of each file's lines up to ``place``, modulo :data:`PRIME`."""
     out = lines
     for n, base in enumerate(bases):
-        out = out.withColumn("term", F.col(f"hash_{n}") * power(base, F.col(place)) % PRIME)
+        out = out.withColumn("term", F.col(f"hash_{n}") * power(base, place) % PRIME)
         out = chunked_running_sum(out, ["log_file"], place, "term", out=f"sum_{n}").withColumn(f"sum_{n}", F.col(f"sum_{n}") % PRIME)
     return out
 
@@ -67,7 +70,7 @@ def copied_lines(lines: DataFrame, files: DataFrame, line_col: str = "line") ->
     old = chunked_rank(old, ["log_file"], "back").withColumn("length", F.col("rank") + 1)
     tails = _sums(old, "length", [pow(base, -1, PRIME) for base in BASES]).select(
         F.col("log_file").alias("older"), "length",
-        *[(F.col(f"sum_{n}") * power(base, F.col("length") + 1) % PRIME).alias(f"tail_{n}") for n, base in enumerate(BASES)])
+        *[(F.col(f"sum_{n}") * power(base, "length + 1") % PRIME).alias(f"tail_{n}") for n, base in enumerate(BASES)])
     return heads.join(tails, ["older", "length"]).where("sum_0 = tail_0 and sum_1 = tail_1") \
         .groupBy("log_file").agg(F.max("line_no").alias("last_copied"))
 
@@ -81,6 +84,7 @@ def publish_rotated_lines(lines: DataFrame, topic_dir: str, line_col: str = "lin
     """
     marks = published_marks(lines.sparkSession, topic_dir)[1]
     unseen = lines.select("log_file").distinct().join(marks, "log_file", "left_anti")
-    copied = materialize(copied_lines(lines, unseen, line_col))
-    own = lines.join(copied, "log_file", "left").where("last_copied is null or line_no > last_copied").drop("last_copied")
-    publish_new_lines(own, topic_dir, line_col=line_col)
+    if not unseen.isEmpty():
+        copied = materialize(copied_lines(lines, unseen, line_col))
+        lines = lines.join(copied, "log_file", "left").where("last_copied is null or line_no > last_copied").drop("last_copied")
+    publish_new_lines(lines, topic_dir, line_col=line_col)
