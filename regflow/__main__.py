@@ -26,11 +26,13 @@ REPORT_NAMES = (
     "consumer_lag",
     "daily_channel_counts",
     "distinct_registrants",
+    "double_counted_registrations",
     "hourly_hot_keys",
     "late_records",
     "log_line_validation",
     "malformed_quarantine",
     "malformed_rate",
+    "new_registrants_daily",
     "offset_continuity_check",
     "offset_lookup",
     "offset_ranges",
@@ -40,11 +42,12 @@ REPORT_NAMES = (
     "partition_balance",
     "peak_window_per_day",
     "producer_retry_duplicates",
+    "publish_delay",
     "publish_reconciliation",
     "rate_limited_batches",
     "resume_from_offsets",
-    "retry_burst_rate",
     "resume_plan",
+    "retry_burst_rate",
     "round_robin_assign",
     "running_totals",
     "salted_counts",
@@ -56,18 +59,25 @@ REPORT_NAMES = (
 )
 JOB_NAMES = (
     "approx_distinct_registrants_stream",
+    "archive_compaction",
     "console_preview",
     "consumer_groups_run",
+    "labelled_topic_publish",
     "merge_offset_store",
     "offset_commit_per_batch",
     "register_log_publish",
+    "registrant_channel_history",
     "registrant_table_build",
     "registration_stream_job",
     "registration_table_build",
+    "rotated_log_publish",
     "running_totals_stream",
+    "seeded_running_totals",
+    "silent_partitions",
     "sliding_counts_stream",
     "sliding_counts_watermarked",
     "topic_archive_upsert",
+    "topic_migration",
     "topic_publish",
     "write_quarantine",
 )
