@@ -14,4 +14,4 @@ def test_cli_runs_a_report(spark, data_root, capsys):
     out = os.path.join(tempfile.mkdtemp(), "lookup")
     assert main(["run", "offset_lookup", "--tables", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["topic", "partition", "until_offset"]
-    assert len(REPORTS) == 52
+    assert len(REPORTS) == 62
