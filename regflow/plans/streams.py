@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables, run to completion and read back.
 
 The message archive ``topic_records.parquet`` in the folder is read as a
-stream (the file source, selected by name), processed with
+stream (one file or a folder of files), processed with
 ``availableNow`` micro-batches and the job's results are returned from its
 sink tables.  Each call works in a fresh folder under the session's
 checkpoint folder, so calls do not share state.  For a live feed, pass a Kafka
@@ -36,7 +36,7 @@ from regflow.plans.reports import REGISTRATION_TOPIC, TEST_GROUP
 from regflow.session import new_work_dir
 from regflow.sources.offset_store import OffsetStore
 from regflow.sources.storage import VersionedTable, merge_append, path_exists
-from regflow.sources.tables import read_table
+from regflow.sources.tables import read_table, table_path
 from regflow.sources.topics import distinct_messages, read_archive_stream, write_file_topic
 from regflow.streaming.consumer import ConsumerOutputs, resume_from, run_consumer, run_distinct_estimates
 from regflow.streaming.republish import Republisher
@@ -48,7 +48,8 @@ MAX_BROADCAST_PLAN_ROWS = 1_000_000
 
 def archive_stream(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
     """The message archive of ``base_dir`` as a streaming source."""
-    return read_archive_stream(spark, base_dir, topics, file_name_glob="topic_records.parquet")
+    # Braces make the path a pattern; a pattern matches a table kept as one file as well as a folder of files.
+    return read_archive_stream(spark, table_path(base_dir, "{topic_records}"), topics)
 
 
 def running_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regflow.operators.ordered import chunked_prior_max
-from regflow.sources.storage import BatchTable, VersionedTable
+from regflow.sources.storage import BatchTable, VersionedTable, path_exists
 from regflow.sources.topics import MESSAGE_KEY
 from regflow.streaming.consumer import queries_started
 
@@ -71,4 +71,6 @@ def read_silences(spark: SparkSession, work_dir: str, as_of: datetime | None = N
     lasting = clocks.where(F.col("clock") + _limit(limit_seconds) <= now).select(
         "topic", "partition", F.col("clock").alias("silent_from"), F.lit(None).cast("timestamp").alias("silent_to"),
         F.lit(None).cast("long").alias("resumed_offset"))
+    if not path_exists(spark, f"{work_dir}/silences"):  # no message has arrived yet
+        return lasting
     return spark.read.schema(_SILENCES).parquet(f"{work_dir}/silences/batch_id=*").unionByName(lasting)
