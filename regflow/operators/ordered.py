@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regflow.session import deal_out
+
 _CHUNK = "_chunk"
 
 
@@ -32,7 +34,7 @@ def _with_chunk(df: DataFrame, keys: Sequence[str], pos: str, width: int, repeat
     # The joins below drop null keys and positions; dropping them here keeps both their sides alike.
     for name in [*keys, _CHUNK] if repeats else []:
         d = d.where(F.col(name).isNotNull())
-    return d.repartition(*keys, _CHUNK).distinct() if repeats else d
+    return deal_out(d, *keys, _CHUNK).distinct() if repeats else d
 
 
 def chunked_rank(df: DataFrame, keys: Sequence[str], pos: str, out: str = "rank",

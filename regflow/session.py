@@ -90,6 +90,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def deal_out(df, *columns: str):
+    """``df`` dealt out by ``columns`` over as many partitions as the session's shuffles have.
+
+    Without a number, adaptive execution merges partitions until they reach a
+    size on disk.  Hash tables and sorts of narrow rows take more than 30 times
+    that size in memory, so whatever follows works on the partitions as dealt.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
 
