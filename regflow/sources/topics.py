@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regflow.session import deal_out
+
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 # Columns of an archived message, as a stream reader receives it.
@@ -79,7 +81,7 @@ def distinct_messages(messages: DataFrame, unique: bool = False) -> DataFrame:
     """
     if unique:
         return messages
-    return messages.repartition(*MESSAGE_KEY).distinct()
+    return deal_out(messages, *MESSAGE_KEY).distinct()
 
 
 def kafka_options(bootstrap_servers: str, extra: dict[str, str] | None = None) -> dict[str, str]:

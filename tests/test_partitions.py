@@ -1,6 +1,7 @@
 """Rows that hash tables and sorts take in are spread over all of the session's partitions, however small they are on disk."""
 
 from regflow.operators.ordered import chunked_prior_max
+from regflow.sources.topics import distinct_messages
 
 
 def partitions(df):
@@ -11,3 +12,8 @@ def test_chunks_are_not_merged_into_few_tasks(spark):
     rows = spark.range(100).selectExpr("id % 20 as k", "id", "id as v")
     ahead = chunked_prior_max(rows, ["k"], "id", "v", repeats=True)
     assert partitions(ahead) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_messages_are_not_merged_into_few_tasks(spark):
+    rows = spark.range(100).selectExpr("'t' as topic", "0 as partition", "id as offset")
+    assert partitions(distinct_messages(rows.union(rows))) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
