@@ -69,14 +69,14 @@ def sliding_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliding_counts_watermarked(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
-                               messages: DataFrame | None = None) -> DataFrame:
+                               messages: DataFrame | None = None, work_dir: str | None = None) -> DataFrame:
     """Sliding windows with a lateness watermark: bounded state, late records dropped.
 
     ``messages`` is a live stream to read instead of the archive.  A record is
     late only against earlier micro-batches, so the archive read in one batch
-    drops nothing.
+    drops nothing.  Running again with the same ``work_dir`` goes on with new messages.
     """
-    out = ConsumerOutputs(new_work_dir(spark, "sliding-counts-watermarked"))
+    out = ConsumerOutputs(work_dir or new_work_dir(spark, "sliding-counts-watermarked"))
     stream = archive_stream(spark, base_dir, [REGISTRATION_TOPIC]) if messages is None else messages
     run_consumer(stream, out, None, available_now=True, totals=False, event_watermark=lateness)
     return out.final_windows(spark)
