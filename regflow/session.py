@@ -43,6 +43,12 @@ CLUSTER_CONF = {
 }
 
 
+# Compressed input for each partition of rows that are dealt out, and the most partitions
+# asked for: beyond 320 GB partitions grow instead, and Spark spills what memory cannot hold.
+PARTITION_BYTES = 16 << 20
+MAX_PARTITIONS = 20_000
+
+
 def build_session(master: str | None = None, app_name: str = "regflow",
                   conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``.
@@ -90,14 +96,36 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_bytes(df) -> int:
+    """About how many bytes the files that ``df`` reads have; 0 if it reads none or their sizes cannot be seen.
+
+    Sizes are looked up for at most 100 files, spread evenly over all of them.
+    """
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:
+        return 0  # Spark Connect: no access to the file system
+    files = df.inputFiles()
+    some = files[::-(-len(files) // 100)] if files else []
+    conf, total = sc._jsc.hadoopConfiguration(), 0
+    for name in some:
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(name))
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total * len(files) // max(len(some), 1)
+
+
 def deal_out(df, *columns: str):
-    """``df`` dealt out by ``columns`` over as many partitions as the session's shuffles have.
+    """``df`` dealt out by ``columns`` over a number of partitions that grows with the files it reads.
 
-    Without a number, adaptive execution merges partitions until they reach a
-    size on disk.  Hash tables and sorts of narrow rows take more than 30 times
-    that size in memory, so whatever follows works on the partitions as dealt.
+    There is one for every :data:`PARTITION_BYTES` of them, and at least as
+    many as the session's shuffles have.  Without a number, adaptive execution
+    merges partitions until they reach a size on disk.  Hash tables and sorts
+    of narrow rows take more than 30 times that size in memory, so whatever
+    follows works on the partitions as dealt.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(-(-input_bytes(df) // PARTITION_BYTES), MAX_PARTITIONS)
+    return df.repartition(max(least, wanted), *columns)
 
 
 def materialize(df):

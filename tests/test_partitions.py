@@ -1,5 +1,6 @@
 """Rows that hash tables and sorts take in are spread over all of the session's partitions, however small they are on disk."""
 
+from regflow import session
 from regflow.operators.ordered import chunked_prior_max
 from regflow.sources.topics import distinct_messages
 
@@ -17,3 +18,13 @@ def test_chunks_are_not_merged_into_few_tasks(spark):
 def test_messages_are_not_merged_into_few_tasks(spark):
     rows = spark.range(100).selectExpr("'t' as topic", "0 as partition", "id as offset")
     assert partitions(distinct_messages(rows.union(rows))) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_partitions_grow_with_the_files_that_are_read(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "some messages")
+    spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset").repartition(3).write.parquet(path)
+    size = sum(f.stat().st_size for f in (tmp_path / "some messages").glob("*.parquet"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // 10)
+    dealt = distinct_messages(spark.read.parquet(path))
+    assert 10 <= partitions(dealt) <= 11
+    assert dealt.count() == 1000
