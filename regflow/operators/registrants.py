@@ -13,10 +13,12 @@ are loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regflow.operators.grouping import grouped
 from regflow.operators.records import registrations
+from regflow.session import deal_out
 from regflow.sources.storage import BatchTable, VersionedTable
 from regflow.sources.topics import MESSAGE_KEY
 
@@ -24,16 +26,22 @@ _PLACE = "struct<timestamp:timestamp,partition:int,offset:bigint,channel:string>
 _STORED = f"registrant string, first {_PLACE}, latest {_PLACE}, registrations bigint"
 
 
+def _merged() -> list[Column]:
+    """The figures of a registrant from those of any parts of their registrations."""
+    return [F.min("first").alias("first"), F.max("latest").alias("latest"), F.sum("registrations").alias("registrations")]
+
+
 def count_registrants(regs: DataFrame) -> DataFrame:
     """First and latest registration and their number for each non-empty id (``field_0``) in ``regs``.
 
     Registrations are ordered by timestamp, then partition, then offset.  All
-    three figures combine before the shuffle, so an id with very many records
-    costs no more than any other.
+    three figures are made in parts, so an id with very many records does not
+    land in a single task.
     """
     place = F.struct("timestamp", "partition", "offset", "channel")
-    return regs.where("field_0 <> ''").groupBy(F.col("field_0").alias("registrant")).agg(
-        F.min(place).alias("first"), F.max(place).alias("latest"), F.count(F.lit(1)).alias("registrations"))
+    return grouped(regs.where("field_0 <> ''").withColumn("registrant", F.col("field_0")), ["registrant"],
+                   [F.min(place).alias("first"), F.max(place).alias("latest"), F.count(F.lit(1)).alias("registrations")],
+                   _merged())
 
 
 def load_registrants(spark: SparkSession, messages: DataFrame, path: str) -> None:
@@ -52,9 +60,8 @@ def load_registrants(spark: SparkSession, messages: DataFrame, path: str) -> Non
     for n in range(len(merged), len(done) + 1):
         counted = count_registrants(spark.read.schema(new.schema).parquet(f"{loads.path}/batch_id={n}"))
         if n:
-            counted = table.read(spark, before=n).unionByName(counted).groupBy("registrant").agg(
-                F.min("first").alias("first"), F.max("latest").alias("latest"),
-                F.sum("registrations").alias("registrations"))
+            both = deal_out(table.read(spark, before=n).unionByName(counted), "registrant")
+            counted = both.groupBy("registrant").agg(*_merged())
         table.write(counted, n)
 
 

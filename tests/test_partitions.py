@@ -1,6 +1,12 @@
 """Rows that hash tables and sorts take in are spread over all of the session's partitions, however small they are on disk."""
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
 from regflow import session
+from regflow.operators import registrants
 from regflow.operators.ordered import chunked_prior_max
 from regflow.sources.topics import distinct_messages
 
@@ -28,3 +34,21 @@ def test_partitions_grow_with_the_files_that_are_read(spark, tmp_path, monkeypat
     dealt = distinct_messages(spark.read.parquet(path))
     assert 10 <= partitions(dealt) <= 11
     assert dealt.count() == 1000
+
+
+REPORTS = {
+    "registrant": lambda rows: registrants.count_registrants(rows),
+}
+
+
+@pytest.mark.parametrize("key", REPORTS)
+def test_groups_are_dealt_out_over_partitions_that_grow_with_the_files(spark, tmp_path, monkeypatch, key):
+    path = str(tmp_path / "messages")
+    spark.range(1000).selectExpr(
+        "'register_topic' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as timestamp",
+        "string(id) as field_0", "'1' as code", "'PC' as channel", "binary(string(id)) as value").write.parquet(path)
+    size = sum(f.stat().st_size for f in (tmp_path / "messages").glob("*.parquet"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // 10)
+    plan = REPORTS[key](spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(rf"Exchange hashpartitioning\((?:[^()]*, )?{key.strip()}#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and min(int(n) for n in dealt) >= 10
