@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.timebins import bin_end, bin_start, utc_date, utc_hour
+from regflow.operators.grouping import grouped
 from regflow.operators.ordered import chunked_running_sum
 from regflow.session import materialize
 
@@ -159,12 +160,11 @@ def daily_distinct(regs: DataFrame, id_col: str = "field_0", time_col: str = "ti
     """Records and distinct non-empty ids per UTC day and ``key``.
 
     Counted in two explicit stages: records per ``(day, key, id)`` first
-    (combined map-side, so a hot id shrinks to one row per task), then ids
-    and records per ``(day, key)``.  That avoids the row expansion Spark uses
+    (a hot id in several parts), then ids and records per ``(day, key)``.  That avoids the row expansion Spark uses
     to mix a distinct and a plain count in one aggregate.
     """
-    per_id = (regs.groupBy(utc_date(time_col).alias("day"), key, F.col(id_col).alias("_id"))
-              .agg(F.count(F.lit(1)).alias("_n")))
+    per_id = grouped(regs.withColumn("day", utc_date(time_col)).withColumn("_id", F.col(id_col)), ["day", key, "_id"],
+                     [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("_n")])
     return per_id.groupBy("day", key).agg(
         F.sum("_n").cast("long").alias("registrations"),
         F.count(F.when(F.col("_id") != "", True)).alias("registrants"))

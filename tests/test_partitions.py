@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import session
-from regflow.operators import registrants
+from regflow.operators import counts, registrants
 from regflow.operators.ordered import chunked_prior_max
 from regflow.sources.topics import distinct_messages
 
@@ -38,6 +38,7 @@ def test_partitions_grow_with_the_files_that_are_read(spark, tmp_path, monkeypat
 
 REPORTS = {
     "registrant": lambda rows: registrants.count_registrants(rows),
+    "_id": lambda rows: counts.daily_distinct(rows),
 }
 
 
