@@ -229,17 +229,17 @@ def hourly_hot_keys(regs: DataFrame, time_col: str = "timestamp") -> DataFrame:
     and codes are not candidates but count in the hour's total.
 
     Each record is counted once under its registrant and once under its code
-    in a single aggregation, so the records are read once.  The busiest key
+    in a single aggregation, so the records are read once, and a key that fills
+    an hour is counted in several parts.  The busiest key
     (smallest key on ties) is a ``min_by`` over ``(-count, key)``, an
     ordinary aggregate that combines map-side, so a hot hour is not ranked
     in one task.
     """
     hour = utc_hour(time_col).alias("hour")
-    tagged = regs.select(hour, F.explode(F.array(
+    tagged = regs.select("*", hour, F.explode(F.array(
         F.struct(F.lit("registrant").alias("kind"), F.col("field_0").alias("k")),
-        F.struct(F.lit("code").alias("kind"), F.col("code").alias("k")))).alias("t"))
-    per_key = tagged.groupBy("hour", F.col("t.kind").alias("kind"), F.col("t.k").alias("k")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.struct(F.lit("code").alias("kind"), F.col("code").alias("k")))).alias("t")).select("*", "t.*").drop("t")
+    per_key = grouped(tagged, ["hour", "kind", "k"], [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")])
     per_hour = per_key.groupBy("hour").agg(
         F.sum(F.when(F.col("kind") == "code", F.col("n"))).cast("long").alias("registrations"),
         F.min_by(F.col("k"), F.when((F.col("kind") == "registrant") & (F.col("k") != ""),

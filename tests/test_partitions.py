@@ -39,6 +39,7 @@ def test_partitions_grow_with_the_files_that_are_read(spark, tmp_path, monkeypat
 REPORTS = {
     "registrant": lambda rows: registrants.count_registrants(rows),
     "_id": lambda rows: counts.daily_distinct(rows),
+    "k": lambda rows: counts.hourly_hot_keys(rows),
 }
 
 
