@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.records import decode_utf8
+from regflow.operators.grouping import grouped
 from regflow.operators.ordered import chunked_rank
 from regflow.sources.storage import VersionedTable, next_number, path_exists
 
@@ -108,17 +109,18 @@ def publish_reconciliation(lines: DataFrame, messages: DataFrame, topic: str = D
                            line_col: str = "line", unique: bool = False) -> DataFrame:
     """Texts whose count in the log differs from their count on the topic.
 
-    Both sides are tagged and unioned, so one aggregation by text (combined
-    map-side) replaces two aggregations and a join.
+    Both sides are tagged and unioned, so one aggregation by text replaces two
+    aggregations and a join.  ``row`` tells the rows of a frequent text apart,
+    which are counted in parts.
     """
     from regflow.sources.topics import MESSAGE_KEY, distinct_messages
 
-    log_side = lines.select(F.col(line_col).alias("text"), F.lit(1).alias("l"), F.lit(0).alias("t"))
+    log_side = lines.select(F.xxhash64(*lines.columns).alias("row"), F.col(line_col).alias("text"), F.lit(1).alias("l"), F.lit(0).alias("t"))
     msgs = messages.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
     topic_side = distinct_messages(msgs.select(*MESSAGE_KEY, decode_utf8("value").alias("text")),
                                    unique=unique)
-    topic_side = topic_side.select("text", F.lit(0).alias("l"), F.lit(1).alias("t"))
-    both = log_side.unionByName(topic_side).groupBy("text").agg(
-        F.sum("l").cast("long").alias("log_count"), F.sum("t").cast("long").alias("topic_count"))
+    topic_side = topic_side.select(F.xxhash64(*MESSAGE_KEY).alias("row"), "text", F.lit(0).alias("l"), F.lit(1).alias("t"))
+    both = grouped(log_side.unionByName(topic_side), ["text"], [F.sum("l").alias("l"), F.sum("t").alias("t")],
+                   [F.sum("l").alias("log_count"), F.sum("t").alias("topic_count")])
     return (both.where(F.col("log_count") != F.col("topic_count"))
             .withColumn("difference", F.col("topic_count") - F.col("log_count")))
