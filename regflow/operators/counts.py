@@ -203,8 +203,8 @@ def top_ids(regs: DataFrame, n: int = 20, id_col: str = "field_0") -> DataFrame:
     branches read the same unfiltered per-id aggregate, so Spark plans its
     exchange once and reuses it, and the archive is parsed once.
     """
-    per_id = regs.groupBy(F.col(id_col).alias("registrant")).agg(
-        F.count(F.lit(1)).alias("registrations"))
+    per_id = grouped(regs.withColumn("registrant", F.col(id_col)), ["registrant"],
+                     [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("registrations")])
     order = [(F.col("registrant") == "").asc(), F.col("registrations").desc(), F.col("registrant").asc()]
     top = per_id.orderBy(*order).limit(n + 1).withColumn("_total", F.lit(False))
     total = per_id.agg(F.sum("registrations").alias("registrations")).select(

@@ -39,6 +39,7 @@ def test_partitions_grow_with_the_files_that_are_read(spark, tmp_path, monkeypat
 REPORTS = {
     "registrant": lambda rows: registrants.count_registrants(rows),
     "_id": lambda rows: counts.daily_distinct(rows),
+    "registrant ": lambda rows: counts.top_ids(rows),
     "k": lambda rows: counts.hourly_hot_keys(rows),
     "text": lambda rows: publishing.publish_reconciliation(rows.select(F.col("field_0").alias("line")), rows),
 }
