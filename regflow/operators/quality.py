@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions.records import FIELD_COUNT, field_count
 from regflow.functions.timebins import micros_between, utc_hour, utc_minute
+from regflow.operators.grouping import grouped
 from regflow.operators.ordered import chunked_prior_max, chunked_running_sum
 from regflow.operators.records import parsed_messages
 from regflow.sources.topics import MESSAGE_KEY, distinct_messages
@@ -59,14 +60,14 @@ def retry_burst_rate(messages: DataFrame, unique: bool = False) -> DataFrame:
     A retry is a message whose exact value was already sent to the same
     partition at a lower offset.  Every value has one message that is no
     retry, its first, so a minute's retries are its messages with a value less
-    the values first seen in it.  Both sides are counts that combine map-side,
-    and no message is joined on its value.  Every minute with messages gets a
+    the values first seen in it.  Both sides are counts, and no message is
+    joined on its value.  Every minute with messages gets a
     row, with zero retries when there were none.
     """
     msgs = distinct_messages(messages.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique) \
         .withColumn("minute", utc_minute("timestamp"))
-    firsts = (msgs.where(F.col("value").isNotNull()).groupBy(*PARTITION_KEY, "value")
-              .agg(F.min_by("minute", "offset").alias("minute"))
+    earliest = [F.min_by("minute", "offset").alias("minute"), F.min("offset").alias("offset")]
+    firsts = (grouped(msgs.where(F.col("value").isNotNull()), [*PARTITION_KEY, "value"], earliest, earliest)
               .groupBy(*PARTITION_KEY, "minute").agg(F.count(F.lit(1)).alias("firsts")))
     per_minute = msgs.groupBy(*PARTITION_KEY, "minute").agg(
         F.count(F.lit(1)).alias("messages"), F.count("value").alias("valued"))

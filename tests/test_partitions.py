@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import session
-from regflow.operators import counts, publishing, registrants
+from regflow.operators import counts, publishing, quality, registrants
 from regflow.operators.ordered import chunked_prior_max
 from regflow.sources.topics import distinct_messages
 
@@ -42,6 +42,7 @@ REPORTS = {
     "registrant ": lambda rows: counts.top_ids(rows),
     "k": lambda rows: counts.hourly_hot_keys(rows),
     "text": lambda rows: publishing.publish_reconciliation(rows.select(F.col("field_0").alias("line")), rows),
+    "value ": lambda rows: quality.retry_burst_rate(rows),
 }
 
 
