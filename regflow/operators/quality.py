@@ -41,16 +41,17 @@ def producer_retry_duplicates(messages: DataFrame, unique: bool = False) -> Data
 
     Repeated rows are removed first by a hash exchange on the message key,
     which spreads evenly whatever the values.  The per-value aggregate is then
-    algebraic (count, min, max) and combines map-side, so a value repeated
-    very often (a stuck producer) reaches its reducer as one partial row per
-    task instead of landing in a single task.
+    algebraic (count, min, max) and made in parts, so a value repeated very
+    often (a stuck producer) does not land in a single task.
     """
     msgs = distinct_messages(messages.where(F.col("value").isNotNull())
                              .select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
-    per_value = msgs.groupBy(*PARTITION_KEY, "value").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        micros_between(F.min("timestamp"), F.max("timestamp")).alias("span_us"))
+    per_value = grouped(
+        msgs, [*PARTITION_KEY, "value"],
+        [F.count(F.lit(1)).alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high"),
+         F.min("timestamp").alias("start"), F.max("timestamp").alias("end")],
+        [F.sum("n").alias("copies"), F.min("low").alias("first_offset"), F.max("high").alias("last_offset"),
+         micros_between(F.min("start"), F.max("end")).alias("span_us")])
     return per_value.where(F.col("copies") >= 2)
 
 

@@ -42,6 +42,7 @@ REPORTS = {
     "registrant ": lambda rows: counts.top_ids(rows),
     "k": lambda rows: counts.hourly_hot_keys(rows),
     "text": lambda rows: publishing.publish_reconciliation(rows.select(F.col("field_0").alias("line")), rows),
+    "value": lambda rows: quality.producer_retry_duplicates(rows),
     "value ": lambda rows: quality.retry_burst_rate(rows),
 }
 
