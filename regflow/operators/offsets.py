@@ -7,10 +7,9 @@ spaces make different keys.
 
 Per-partition bounds (first offset, next offset) come from ``min``/``max``
 aggregates, which need no duplicate removal and combine map-side.  Tables with
-one row per partition are joined without a forced broadcast: adaptive
-execution broadcasts them when their run-time size is under the threshold and
-falls back to a shuffle join otherwise, since the partition count grows with
-the data.
+one row per partition are broadcast where they are joined to messages: a
+shuffle join would deal the messages out by partition, of which there are few,
+so that one task took in whole partitions.
 """
 
 from __future__ import annotations
@@ -180,7 +179,7 @@ def group_batches(subscriptions: DataFrame, store: DataFrame, messages: DataFram
     """
     caps = subscriptions.select("groupid", (F.col("max_rate_per_partition") * F.col("batch_seconds")).alias("cap"))
     starts = resume_plan(subscriptions, store, messages).join(caps, "groupid").select(*STORE_KEY, "start_offset", "cap")
-    unread = messages.select(*MESSAGE_KEY).join(starts, PARTITION_KEY).where("offset >= start_offset").drop("start_offset")
+    unread = messages.select(*MESSAGE_KEY).join(F.broadcast(starts), PARTITION_KEY).where("offset >= start_offset").drop("start_offset")
     ranked = chunked_rank(unread, STORE_KEY, "offset", out="rank", repeats=True)
     batch_no = F.when(F.col("cap") >= 1, F.floor(F.col("rank") / F.col("cap"))).otherwise(0).cast("long")
     return ranked.groupBy(*STORE_KEY, batch_no.alias("batch_no")).agg(
@@ -206,7 +205,8 @@ def resume_from_offsets(messages: DataFrame, store: DataFrame, groupid: str, top
                         unique: bool = False) -> DataFrame:
     """Messages the group has not consumed yet, from each partition's start (see :func:`switch_offsets`)."""
     msgs = messages.where(F.col("topic") == F.lit(topic))
-    kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(switch_offsets(msgs, store, groupid, topic), PARTITION_KEY)
+    starts = F.broadcast(switch_offsets(msgs, store, groupid, topic))
+    kept = msgs.select(*MESSAGE_KEY, "timestamp", "value").join(starts, PARTITION_KEY)
     kept = kept.where(F.col("offset") >= F.col("start_offset"))
     return distinct_messages(kept.select(*MESSAGE_KEY, "timestamp", "value"), unique=unique)
 

@@ -38,7 +38,7 @@ def _with_chunk(df: DataFrame, keys: Sequence[str], pos: str, width: int, repeat
 
 
 def chunked_rank(df: DataFrame, keys: Sequence[str], pos: str, out: str = "rank",
-                 width: int = 1 << 20, repeats: bool = False) -> DataFrame:
+                 width: int = 1 << 16, repeats: bool = False) -> DataFrame:
     """0-based position of each row among the rows of its key, ordered by ``pos``.
 
     ``pos`` must be a BIGINT that is unique within a key.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import session
-from regflow.operators import counts, publishing, quality, registrants
+from regflow.operators import counts, offsets, publishing, quality, registrants
 from regflow.operators.ordered import chunked_prior_max
 from regflow.sources.topics import distinct_messages
 
@@ -58,3 +58,22 @@ def test_groups_are_dealt_out_over_partitions_that_grow_with_the_files(spark, tm
     plan = REPORTS[key](spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(rf"Exchange hashpartitioning\((?:[^()]*, )?{key.strip()}#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert dealt and min(int(n) for n in dealt) >= 10
+
+
+def test_messages_are_not_dealt_out_by_partition_to_find_where_a_group_starts(spark, tmp_path):
+    path = str(tmp_path / "messages")
+    spark.range(100).selectExpr("'t' as topic", "0 as partition", "id as offset", "current_timestamp() as timestamp",
+                                "binary('v') as value").write.parquet(path)
+    messages = spark.read.parquet(path)
+    groups = spark.sql("select 'g' as groupid, array('t') as topics, 'earliest' as starting_offsets, "
+                       "10 as max_rate_per_partition, 1 as batch_seconds")
+    store = spark.sql("select 'g' as groupid, 't' as topic, 0 as partition, 50L as until_offset")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for read, rows in ((offsets.group_batches(groups, store, messages), 5),
+                           (offsets.resume_from_offsets(messages, store, "g", "t"), 50)):
+            assert "BroadcastHashJoin [topic" in read._jdf.queryExecution().executedPlan().toString()
+            assert read.count() == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
