@@ -2,8 +2,10 @@
 
 Messages are immutable once written, so a merge on ``(topic, partition,
 offset)`` reduces to "insert the keys not stored yet".  Tables are
-partitioned by date (and topic); including the partition columns in the merge
-key lets Spark read only the stored partitions the new rows fall into.
+partitioned by date (and topic), and only the stored partitions that the new
+rows fall into are read.  The merge key is the one by which repeated messages
+were removed, so the new rows stay dealt out as they are, over partitions that
+grow with the input.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string,
 def archive_upsert(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Merge raw messages into the archive at ``path``, partitioned by topic and date."""
     rows = distinct_messages(messages.select(*ARCHIVE_COLUMNS)).withColumn("date", utc_date("timestamp"))
-    merge_append(spark, rows, path, ["topic", "date", "partition", "offset"], ["topic", "date"],
+    merge_append(spark, rows, path, MESSAGE_KEY, ["topic", "date"],
                  source=messages.select("topic", utc_date("timestamp").alias("date")))
 
 
@@ -65,7 +67,7 @@ def build_registration_tables(spark: SparkSession, messages: DataFrame, registra
     """
     regs = registration_table(messages).withColumn("date", utc_date("event_time"))
     source = messages.select("topic", utc_date("timestamp").alias("date"))
-    merge_append(spark, regs, registrations_path, ["date", *MESSAGE_KEY], ["date"], source)
+    merge_append(spark, regs, registrations_path, MESSAGE_KEY, ["date"], source)
     bad = malformed_quarantine(messages)
     merge_append(spark, bad, quarantine_path, MESSAGE_KEY, ["topic"], source)
 

@@ -273,25 +273,31 @@ def touched_partitions(rows: DataFrame, stored: DataFrame, partition_by: Sequenc
 
 def merge_append(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
                  partition_by: Sequence[str] = (), source: DataFrame | None = None) -> None:
-    """Append the rows whose key is not yet in the table at ``path``.
+    """Append the rows whose key is not yet in the table at ``path``; see :func:`unstored`."""
+    writer = unstored(spark, rows, path, keys, partition_by, source).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def unstored(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
+             partition_by: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
+    """The rows whose key is not yet in the table at ``path``.
 
     ``source`` may name what ``rows`` are made from, with at least their
     ``partition_by`` columns and values: looking these up there spares the work that leads to ``rows``.
 
     Only the stored partitions that the new rows touch are read: their
     ``partition_by`` values, as few as the table's folders, filter the stored
-    side.  Spark's job commit makes the
+    side.  Spark's job commit makes an
     append all-or-nothing, so a failed run can simply be repeated.
+    Rows already dealt out by exactly ``keys`` are not shuffled again.
     """
     keys = list(keys)
-    new = rows
-    if path_exists(spark, path):
-        # The rows' schema also reads a table whose earlier loads were empty
-        # (such a table has no data files to take a schema from).
-        stored = spark.read.schema(rows.schema).parquet(path)
-        stored = touched_partitions(rows if source is None else source, stored, partition_by).select(*keys)
-        new = rows.join(stored, keys, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not path_exists(spark, path):
+        return rows
+    # The rows' schema also reads a table whose earlier loads were empty
+    # (such a table has no data files to take a schema from).
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = touched_partitions(rows if source is None else source, stored, partition_by).select(*keys)
+    return rows.join(stored, keys, "left_anti")

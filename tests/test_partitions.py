@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import session
-from regflow.operators import counts, offsets, publishing, quality, registrants
+from regflow.operators import archive, counts, offsets, publishing, quality, registrants
 from regflow.operators.ordered import chunked_prior_max
+from regflow.sources.storage import unstored
 from regflow.sources.topics import distinct_messages
 
 
@@ -15,6 +16,17 @@ def partitions(df):
     return df.rdd.getNumPartitions()
 
 
+@pytest.fixture
+def large_joins(spark):
+    """Join as with tables that are too large to be broadcast unasked."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
 def test_chunks_are_not_merged_into_few_tasks(spark):
     rows = spark.range(100).selectExpr("id % 20 as k", "id", "id as v")
     ahead = chunked_prior_max(rows, ["k"], "id", "v", repeats=True)
@@ -60,7 +72,7 @@ def test_groups_are_dealt_out_over_partitions_that_grow_with_the_files(spark, tm
     assert dealt and min(int(n) for n in dealt) >= 10
 
 
-def test_messages_are_not_dealt_out_by_partition_to_find_where_a_group_starts(spark, tmp_path):
+def test_messages_are_not_dealt_out_by_partition_to_find_where_a_group_starts(spark, tmp_path, large_joins):
     path = str(tmp_path / "messages")
     spark.range(100).selectExpr("'t' as topic", "0 as partition", "id as offset", "current_timestamp() as timestamp",
                                 "binary('v') as value").write.parquet(path)
@@ -68,12 +80,28 @@ def test_messages_are_not_dealt_out_by_partition_to_find_where_a_group_starts(sp
     groups = spark.sql("select 'g' as groupid, array('t') as topics, 'earliest' as starting_offsets, "
                        "10 as max_rate_per_partition, 1 as batch_seconds")
     store = spark.sql("select 'g' as groupid, 't' as topic, 0 as partition, 50L as until_offset")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for read, rows in ((offsets.group_batches(groups, store, messages), 5),
-                           (offsets.resume_from_offsets(messages, store, "g", "t"), 50)):
-            assert "BroadcastHashJoin [topic" in read._jdf.queryExecution().executedPlan().toString()
-            assert read.count() == rows
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for read, rows in ((offsets.group_batches(groups, store, messages), 5),
+                       (offsets.resume_from_offsets(messages, store, "g", "t"), 50)):
+        assert "BroadcastHashJoin [topic" in read._jdf.queryExecution().executedPlan().toString()
+        assert read.count() == rows
+
+
+@pytest.fixture
+def registered(spark, tmp_path, monkeypatch):
+    """Made-up registrations in files large enough for ten partitions."""
+    spark.range(1000).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as timestamp", "0 as timestamp_type",
+        "binary(null) as key", "binary(concat(id, '\\t1\\tx')) as value").write.parquet(str(tmp_path / "messages"))
+    size = sum(f.stat().st_size for f in (tmp_path / "messages").glob("*.parquet"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // 10)
+    return spark.read.parquet(str(tmp_path / "messages"))
+
+
+def test_repeated_loads_keep_partitions_that_grow_with_the_files(spark, tmp_path, monkeypatch, large_joins, registered):
+    tables = [str(tmp_path / name) for name in ("registrations", "quarantine")]
+    archive.build_registration_tables(spark, registered, *tables)
+    new = []
+    monkeypatch.setattr(archive, "merge_append", lambda *load: new.append(unstored(*load)))
+    archive.build_registration_tables(spark, registered, *tables)
+    assert [rows.count() for rows in new] == [0, 0]
+    assert partitions(new[0]) >= 10
