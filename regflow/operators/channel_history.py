@@ -57,7 +57,9 @@ def channel_periods(runs: DataFrame) -> DataFrame:
     minutes = minutes.withColumn("continues", continues)
     before = F.sum(F.col("runs") - F.col("continues")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     shift = minutes.select("registrant", "minute", (F.coalesce(before, F.lit(0)) - F.col("continues")).alias("shift"))
-    placed = runs.join(shift, ["registrant", "minute"]).withColumn("period_no", F.col("run") + F.col("shift"))
+    # Most registrants have a single minute, whose runs keep their numbers.
+    placed = runs.join(shift.where("shift <> 0"), ["registrant", "minute"], "left") \
+        .withColumn("period_no", F.col("run") + F.coalesce("shift", F.lit(0)))
     # Every run also tells the period before its own when that one ended.
     own = F.struct("period_no", "channel", "valid_from", F.lit(None).cast("timestamp").alias("valid_to"), "registrations")
     previous = F.struct((F.col("period_no") - 1).alias("period_no"), F.lit(None).cast("string").alias("channel"),
@@ -82,7 +84,8 @@ def load_channel_history(spark: SparkSession, messages: DataFrame, path: str) ->
     if done:
         stored = touched_partitions(messages.select(utc_date("timestamp").alias("day")),
                                     _batches(spark, loads, _REGISTRATIONS, done), ["day"])
-        new = new.join(stored.select("day", *MESSAGE_KEY), ["day", *MESSAGE_KEY], "left_anti")
+        # By the key that repeats were removed by, so the new rows are not shuffled again.
+        new = new.join(stored.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     loads.write(new, done, partition_by=["day"])
     for n in range(len(runs.batches(spark)), done + 1):
         counted = _batches(spark, loads, _REGISTRATIONS, n + 1)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regflow import session
-from regflow.operators import archive, counts, offsets, publishing, quality, registrants
+from regflow.operators import archive, channel_history, counts, offsets, publishing, quality, registrants
 from regflow.operators.ordered import chunked_prior_max
-from regflow.sources.storage import unstored
+from regflow.sources.storage import BatchTable, unstored
 from regflow.sources.topics import distinct_messages
 
 
@@ -105,3 +105,19 @@ def test_repeated_loads_keep_partitions_that_grow_with_the_files(spark, tmp_path
     archive.build_registration_tables(spark, registered, *tables)
     assert [rows.count() for rows in new] == [0, 0]
     assert partitions(new[0]) >= 10
+
+
+def test_repeated_history_loads_do_not_shuffle_new_rows_again(spark, tmp_path, monkeypatch, large_joins, registered):
+    dealt = []
+
+    class Watched(BatchTable):
+        def write(self, df, *args, **options):
+            if self.path.endswith("loads"):
+                dealt.append(partitions(df))
+            super().write(df, *args, **options)
+
+    monkeypatch.setattr(channel_history, "BatchTable", Watched)
+    for portion in (registered.where("offset % 2 = 1"), registered):
+        channel_history.load_channel_history(spark, portion, str(tmp_path / "history"))
+    assert len(dealt) == 2 and min(dealt) >= 10
+    assert channel_history.read_channel_history(spark, str(tmp_path / "history")).count() == 1000
