@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regflow.functions.timebins import bin_end, bin_start, utc_date, utc_hour
 from regflow.operators.grouping import grouped
 from regflow.operators.ordered import chunked_running_sum
-from regflow.session import materialize
+from regflow.session import deal_out, materialize
 
 DEFAULT_BATCH_SECONDS = 3
 DEFAULT_WINDOW_SECONDS = 60
@@ -99,11 +99,13 @@ def approx_distinct_in_windows(regs: DataFrame, value_col: str = "field_0",
     """
     pane = _pane_seconds(window_seconds, slide_seconds)
     v = F.col(value_col)
-    panes = (regs.groupBy(bin_start(time_col, pane).alias("pane"), key)
-             .agg(F.hll_sketch_agg(F.when(v != "", v), lg_config_k).alias("sketch")))
-    out = windows_of_panes(panes, [key], [F.hll_union_agg("sketch").alias("sketch")],
-                            window_seconds, slide_seconds)
-    return out.select("window_start", "window_end", key,
+    ids = regs.select(bin_start(time_col, pane).alias("pane"), key, F.when(v != "", v).alias("_id"))
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    panes = grouped(ids, ["pane", key], [F.hll_sketch_agg("_id", lg_config_k).alias("sketch")], [merged])
+    w = F.window("pane", f"{int(window_seconds)} seconds", f"{int(slide_seconds)} seconds")
+    # Sketches take up to 16 KB each, so windows too are dealt out over partitions that grow with the input.
+    out = deal_out(panes.select(w.alias("w"), key, "sketch"), "w", key).groupBy("w", key).agg(merged)
+    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key,
                       F.hll_sketch_estimate("sketch").cast("double").alias("registrants_estimate"))
 
 

@@ -55,6 +55,7 @@ REPORTS = {
     "k": lambda rows: counts.hourly_hot_keys(rows),
     "text": lambda rows: publishing.publish_reconciliation(rows.select(F.col("field_0").alias("line")), rows),
     "value": lambda rows: quality.producer_retry_duplicates(rows),
+    "channel": lambda rows: counts.approx_distinct_in_windows(rows),
     "value ": lambda rows: quality.retry_burst_rate(rows),
 }
 
